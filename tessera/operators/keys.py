@@ -1,21 +1,17 @@
-"""Gap-free surrogate keys 1..N in a sort order, computed without one global task.
+"""Global positions (surrogate keys, prefix counts) computed without one global task.
 
-``row_number()`` over an un-partitioned window moves every row to a single
-task. Instead the rows are cut into order-preserving range buckets whose
-boundaries are sampled once and fixed as literals, so a row's bucket is a pure
-function of its values and a recomputation after a lost executor lands every
-row in the same bucket again:
+``row_number()`` or a running sum over an un-partitioned window moves every
+row to a single task. Instead the rows are cut into order-preserving range
+buckets whose boundaries are sampled once and fixed as literals, so a row's
+bucket is a pure function of its values and a recomputation after a lost
+executor lands every row in the same bucket again:
 
 1. count the rows and choose the bucket count;
 2. sample the sort key and pick bucket boundaries (a bounded, small sample);
-3. count rows per bucket (partial aggregation; one row per bucket) and turn
-   the counts into starting offsets;
-4. number rows within each bucket with a window partitioned by bucket and add
-   the bucket's offset.
-
-The sort must be total for keys to be reproducible, so callers pass every
-output column after the business order; rows equal in all columns are
-interchangeable.
+3. total the rows (or weights) per bucket with partial aggregation, one row
+   per bucket, and turn the totals into starting offsets;
+4. number rows (or sum weights) within each bucket with a window partitioned
+   by bucket and add the bucket's offset.
 """
 
 from __future__ import annotations
@@ -29,9 +25,10 @@ from pyspark.sql import functions as F
 from tessera.session import checkpoint_dir, shuffle_partitions
 
 MAX_BUCKETS = 4096
+SAMPLE_PER_BUCKET = 64
 
 
-def _sort_struct(df: DataFrame, order_cols: Sequence[str]) -> Column:
+def _sort_struct(order_cols: Sequence[str]) -> Column:
     """Ascending, NULLs-last order over ``order_cols`` as one comparable struct."""
     parts = []
     for i, c in enumerate(order_cols):
@@ -59,56 +56,100 @@ def _bucket_expr(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
     )
 
 
-def surrogate_keys(
+def range_buckets(
     df: DataFrame,
     order_cols: Sequence[str],
-    name: str,
     rows_per_bucket: int = 2_000_000,
     min_buckets: int | None = None,
-    materialize: bool = True,
     seed: int = 17,
-) -> DataFrame:
-    """Add ``name``: 1..N following ``order_cols`` ascending with NULLs last.
+) -> Column:
+    """An int column: the row's order-preserving range bucket, 0..B-1.
 
-    ``materialize`` checkpoints the input to the shared checkpoint folder
-    first, so an expensive input plan (joins) is computed once rather than
-    once per pass.
+    Boundaries are sampled once from ``df`` and embedded as literals. Rows
+    equal in every ``order_cols`` value always share a bucket.
     """
-    spark = df.sparkSession
-    if materialize:
-        checkpoint_dir(spark)
-        df = df.checkpoint(eager=True)
     n = df.count()
     if min_buckets is None:
-        min_buckets = shuffle_partitions(spark)
+        min_buckets = shuffle_partitions(df.sparkSession)
     buckets = max(1, min(MAX_BUCKETS, max(min_buckets, math.ceil(n / rows_per_bucket))))
     buckets = min(buckets, max(1, n // 4))
-    key = _sort_struct(df, order_cols)
-
-    if buckets > 1:
-        per_bucket_sample = 64
-        fraction = min(1.0, buckets * per_bucket_sample / max(n, 1))
-        sample = (
-            df.select(key.alias("k")).sample(withReplacement=False, fraction=fraction, seed=seed)
-            .orderBy("k")
-            .collect()
-        )
-        picks = [sample[(len(sample) * i) // buckets]["k"] for i in range(1, buckets)] if sample else []
-        bounds = [_boundary_literal(r, df, order_cols) for r in picks]
-        bucket = _bucket_expr(key, bounds, 0, len(bounds)) if bounds else F.lit(0)
-    else:
-        bucket = F.lit(0)
-
-    with_bucket = df.withColumn("_bucket", bucket.cast("int"))
-    counts = dict(
-        (r["_bucket"], r["count"]) for r in with_bucket.groupBy("_bucket").count().collect()
+    if buckets <= 1:
+        return F.lit(0)
+    key = _sort_struct(order_cols)
+    fraction = min(1.0, buckets * SAMPLE_PER_BUCKET / max(n, 1))
+    sample = (
+        df.select(key.alias("k")).sample(withReplacement=False, fraction=fraction, seed=seed)
+        .orderBy("k")
+        .collect()
     )
+    if not sample:
+        return F.lit(0)
+    picks = [sample[(len(sample) * i) // buckets]["k"] for i in range(1, buckets)]
+    bounds = [_boundary_literal(r, df, order_cols) for r in picks]
+    return _bucket_expr(key, bounds, 0, len(bounds)).cast("int")
+
+
+def _offsets(df_with_bucket: DataFrame, weight: Column) -> Column:
+    """Per-bucket starting offsets as a literal array lookup (B small numbers)."""
+    totals = {
+        r["_bucket"]: r["_total"] or 0
+        for r in df_with_bucket.groupBy("_bucket").agg(F.sum(weight).alias("_total")).collect()
+    }
     offsets, running = [], 0
-    for b in range(max(counts.keys(), default=0) + 1):
+    for b in range(max(totals.keys(), default=0) + 1):
         offsets.append(running)
-        running += counts.get(b, 0)
-    offset = F.element_at(F.lit(offsets).cast("array<bigint>"), F.col("_bucket") + 1)
+        running += totals.get(b, 0)
+    return F.element_at(F.lit(offsets).cast("array<bigint>"), F.col("_bucket") + 1)
+
+
+def surrogate_keys(
+    df: DataFrame,
+    order_cols: Sequence[str],
+    name: str,
+    rows_per_bucket: int = 2_000_000,
+    min_buckets: int | None = None,
+    materialize: bool = True,
+) -> DataFrame:
+    """Add ``name``: 1..N following ``order_cols`` ascending with NULLs last.
 
+    The order should be total (pass every output column after the business
+    order) so keys are reproducible; rows equal in all columns are
+    interchangeable. ``materialize`` checkpoints the input to the shared
+    checkpoint folder first, so an expensive input plan (joins) is computed
+    once rather than once per pass.
+    """
+    if materialize:
+        checkpoint_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
+    with_bucket = df.withColumn("_bucket", range_buckets(df, order_cols, rows_per_bucket, min_buckets))
+    offset = _offsets(with_bucket, F.lit(1))
     w = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
-    numbered = with_bucket.withColumn(name, (offset + F.row_number().over(w)).cast("bigint"))
-    return numbered.drop("_bucket")
+    return with_bucket.withColumn(name, (offset + F.row_number().over(w)).cast("bigint")).drop("_bucket")
+
+
+def rows_strictly_before(df: DataFrame, value_col: str, name: str) -> DataFrame:
+    """Add ``name``: how many rows of ``df`` have a strictly smaller ``value_col``.
+
+    NULL values are not counted and get NULL. Works on the histogram of
+    distinct values (one partial aggregation), numbers it with range buckets
+    and joins the result back on the value.
+    """
+    hist = (
+        df.where(F.col(value_col).isNotNull())
+        .groupBy(value_col)
+        .agg(F.count(F.lit(1)).alias("_cnt"))
+    )
+    checkpoint_dir(df.sparkSession)
+    hist = hist.checkpoint(eager=True)
+    with_bucket = hist.withColumn("_bucket", range_buckets(hist, [value_col]))
+    offset = _offsets(with_bucket, F.col("_cnt"))
+    w = (
+        Window.partitionBy("_bucket")
+        .orderBy(F.col(value_col).asc())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    before = with_bucket.select(
+        F.col(value_col),
+        (offset + F.coalesce(F.sum("_cnt").over(w), F.lit(0))).cast("bigint").alias(name),
+    )
+    return df.join(before, value_col, "left")
