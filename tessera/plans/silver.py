@@ -133,16 +133,24 @@ FROM crm_prd_info
 
 
 # -- sales --------------------------------------------------------------------
-def clean_sales(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, as_written: bool = False) -> DataFrame:
+def clean_sales(
+    raw: DataFrame,
+    as_of: dt.datetime | None = DEFAULT_AS_OF,
+    as_written: bool = False,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """Convert integer dates and repair amount and price, all in one projection.
 
     Dates bind by name. ``as_written=True`` reproduces the older load: ship
     and due dates swapped, and an impossible eight-digit date aborts the job.
+    ``keep`` columns pass through first; ``as_of=None`` omits the audit column.
     """
     to_date = dates.int_to_date_strict if as_written else dates.int_to_date
     ship_src, due_src = ("sls_due_dt", "sls_ship_dt") if as_written else ("sls_ship_dt", "sls_due_dt")
     amount, qty, price = "sls_sales", "sls_quantity", "sls_price"
+    stamp = [_stamp(as_of)] if as_of is not None else []
     return raw.select(
+        *[F.col(c) for c in keep],
         F.col("sls_ord_num"),
         F.col("sls_prd_key"),
         F.col("sls_cust_id"),
@@ -152,7 +160,7 @@ def clean_sales(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, as_written:
         measures.repair_amount(amount, qty, price).cast("int").alias("sls_sales"),
         F.col(qty),
         measures.repair_price(amount, qty, price).cast("int").alias("sls_price"),
-        _stamp(as_of),
+        *stamp,
     )
 
 
