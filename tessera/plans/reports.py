@@ -245,6 +245,15 @@ FROM g GROUP BY sls_cust_id HAVING count(*) >= 2
 """
 
 
+def rfm_measures(sales: DataFrame, as_of_date: dt.date = AS_OF_DATE) -> DataFrame:
+    """Per buying customer: days since the last order, distinct orders, total spend."""
+    return _buying(sales).groupBy(F.col("sls_cust_id").alias("customer_id")).agg(
+        F.datediff(F.lit(as_of_date), F.max("sls_order_dt")).cast("int").alias("recency_days"),
+        F.count_distinct(order_key()).alias("frequency"),
+        F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("bigint").alias("monetary"),
+    )
+
+
 def build_rfm(sales: DataFrame, as_of_date: dt.date = AS_OF_DATE) -> DataFrame:
     """Recency, frequency and monetary value per buying customer, scored 1 to 5.
 
@@ -252,12 +261,7 @@ def build_rfm(sales: DataFrame, as_of_date: dt.date = AS_OF_DATE) -> DataFrame:
     are strictly worse; ranks come from a distributed prefix count over the
     measure's value histogram, never from one global window.
     """
-    s = _buying(sales)
-    per = s.groupBy(F.col("sls_cust_id").alias("customer_id")).agg(
-        F.datediff(F.lit(as_of_date), F.max("sls_order_dt")).cast("int").alias("recency_days"),
-        F.count_distinct(order_key()).alias("frequency"),
-        F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("bigint").alias("monetary"),
-    )
+    per = rfm_measures(sales, as_of_date)
     checkpoint_dir(per.sparkSession)
     per = per.checkpoint(eager=True)
     n = per.count()

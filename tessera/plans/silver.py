@@ -37,19 +37,22 @@ def _stamp(as_of: dt.datetime):
 
 
 # -- customers ----------------------------------------------------------------
-def clean_customer_columns(df: DataFrame) -> list:
-    """Cleansing projections of one raw customer row (names, codes)."""
+def clean_customer_attributes() -> list:
+    """Cleansing projections of a customer's key, names and codes."""
     return [
-        F.col("cst_id"),
         F.col("cst_key"),
         text.trim_spaces("cst_firstname").alias("cst_firstname"),
         text.trim_spaces("cst_lastname").alias("cst_lastname"),
         text.decode_codes("cst_marital_status", MARITAL_STATUS).alias("cst_marital_status"),
         text.decode_codes("cst_gndr", GENDER).alias("cst_gndr"),
-        F.col("cst_create_date"),
     ]
 
 
+def clean_customer_columns(df: DataFrame) -> list:
+    """Cleansing projections of one raw customer row (id, attributes, date)."""
+    return [F.col("cst_id"), *clean_customer_attributes(), F.col("cst_create_date")]
+
+
 def clean_customers(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """One latest row per non-NULL ``cst_id`` (NULL date counts latest), cleaned."""
     keyed = raw.where(F.col("cst_id").isNotNull())

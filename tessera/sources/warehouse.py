@@ -117,7 +117,7 @@ class Warehouse:
 
     def _register(self, layer: str, name: str, path: str) -> None:
         spark = self.spark
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
         qualified = f"`{layer}`.`{name}`"
         if spark.catalog.tableExists(f"{layer}.{name}"):
             spark.sql(f"DROP TABLE {qualified}")
