@@ -12,6 +12,10 @@ executor lands every row in the same bucket again:
    per bucket, and turn the totals into starting offsets;
 4. number rows (or sum weights) within each bucket with a window partitioned
    by bucket and add the bucket's offset.
+
+The bucket count grows with the input (``rows_per_bucket`` rows per bucket),
+so each window task holds a bounded share. An input counted at no more than
+``rows_per_bucket`` rows is a single bucket and skips steps 2 and 3.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_dir, shuffle_partitions
+from tessera.session import checkpoint_dir
 
 MAX_BUCKETS = 4096
 SAMPLE_PER_BUCKET = 64
@@ -60,21 +64,20 @@ def range_buckets(
     df: DataFrame,
     order_cols: Sequence[str],
     rows_per_bucket: int = 2_000_000,
-    min_buckets: int | None = None,
+    min_buckets: int = 1,
     seed: int = 17,
-) -> Column:
-    """An int column: the row's order-preserving range bucket, 0..B-1.
+) -> tuple[Column, int]:
+    """An int column giving the row's order-preserving range bucket, and the count.
 
     Boundaries are sampled once from ``df`` and embedded as literals. Rows
-    equal in every ``order_cols`` value always share a bucket.
+    equal in every ``order_cols`` value always share a bucket. An input of at
+    most ``rows_per_bucket`` rows (counted first) is one bucket.
     """
     n = df.count()
-    if min_buckets is None:
-        min_buckets = shuffle_partitions(df.sparkSession)
     buckets = max(1, min(MAX_BUCKETS, max(min_buckets, math.ceil(n / rows_per_bucket))))
     buckets = min(buckets, max(1, n // 4))
     if buckets <= 1:
-        return F.lit(0)
+        return F.lit(0), 1
     key = _sort_struct(order_cols)
     fraction = min(1.0, buckets * SAMPLE_PER_BUCKET / max(n, 1))
     sample = (
@@ -83,14 +86,16 @@ def range_buckets(
         .collect()
     )
     if not sample:
-        return F.lit(0)
+        return F.lit(0), 1
     picks = [sample[(len(sample) * i) // buckets]["k"] for i in range(1, buckets)]
     bounds = [_boundary_literal(r, df, order_cols) for r in picks]
-    return _bucket_expr(key, bounds, 0, len(bounds)).cast("int")
+    return _bucket_expr(key, bounds, 0, len(bounds)).cast("int"), buckets
 
 
-def _offsets(df_with_bucket: DataFrame, weight: Column) -> Column:
+def _offsets(df_with_bucket: DataFrame, weight: Column, buckets: int) -> Column:
     """Per-bucket starting offsets as a literal array lookup (B small numbers)."""
+    if buckets == 1:
+        return F.lit(0).cast("bigint")
     totals = {
         r["_bucket"]: r["_total"] or 0
         for r in df_with_bucket.groupBy("_bucket").agg(F.sum(weight).alias("_total")).collect()
@@ -107,7 +112,7 @@ def surrogate_keys(
     order_cols: Sequence[str],
     name: str,
     rows_per_bucket: int = 2_000_000,
-    min_buckets: int | None = None,
+    min_buckets: int = 1,
     materialize: bool = True,
 ) -> DataFrame:
     """Add ``name``: 1..N following ``order_cols`` ascending with NULLs last.
@@ -121,13 +126,16 @@ def surrogate_keys(
     if materialize:
         checkpoint_dir(df.sparkSession)
         df = df.checkpoint(eager=True)
-    with_bucket = df.withColumn("_bucket", range_buckets(df, order_cols, rows_per_bucket, min_buckets))
-    offset = _offsets(with_bucket, F.lit(1))
+    bucket, buckets = range_buckets(df, order_cols, rows_per_bucket, min_buckets)
+    with_bucket = df.withColumn("_bucket", bucket)
+    offset = _offsets(with_bucket, F.lit(1), buckets)
     w = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
     return with_bucket.withColumn(name, (offset + F.row_number().over(w)).cast("bigint")).drop("_bucket")
 
 
-def rows_strictly_before(df: DataFrame, value_col: str, name: str) -> DataFrame:
+def rows_strictly_before(
+    df: DataFrame, value_col: str, name: str, rows_per_bucket: int = 2_000_000, min_buckets: int = 1
+) -> DataFrame:
     """Add ``name``: how many rows of ``df`` have a strictly smaller ``value_col``.
 
     NULL values are not counted and get NULL. Works on the histogram of
@@ -141,8 +149,9 @@ def rows_strictly_before(df: DataFrame, value_col: str, name: str) -> DataFrame:
     )
     checkpoint_dir(df.sparkSession)
     hist = hist.checkpoint(eager=True)
-    with_bucket = hist.withColumn("_bucket", range_buckets(hist, [value_col]))
-    offset = _offsets(with_bucket, F.col("_cnt"))
+    bucket, buckets = range_buckets(hist, [value_col], rows_per_bucket, min_buckets)
+    with_bucket = hist.withColumn("_bucket", bucket)
+    offset = _offsets(with_bucket, F.col("_cnt"), buckets)
     w = (
         Window.partitionBy("_bucket")
         .orderBy(F.col(value_col).asc())

@@ -49,11 +49,19 @@ def first_landings(lines: DataFrame) -> DataFrame:
     )
 
 
-def _parse(line: Column, expected_fields: int):
-    text_line = csv.strip_final_cr(line)
-    fields = csv.split_fields(text_line)
-    count_ok = F.size(fields) == expected_fields
-    return fields, count_ok
+def _split_stage(lines: DataFrame, expected_fields: int) -> DataFrame:
+    """Split each line once and unquote each field once, in their own projections.
+
+    Every later check refers to these columns, so the regular-expression split
+    runs once per line instead of once per reference.
+    """
+    split = lines.select("*", csv.split_fields(csv.strip_final_cr(F.col("line"))).alias("_fields"))
+    return split.select(
+        *lines.columns,
+        F.size("_fields").alias("_nf"),
+        (F.trim(csv.strip_final_cr(F.col("line"))) == "").alias("_blank"),
+        *[csv.field(F.col("_fields"), i).alias(f"_v{i}") for i in range(expected_fields)],
+    )
 
 
 def _reasons(checks: Sequence[tuple[str, Column]]) -> Column:
@@ -64,6 +72,13 @@ def _reasons(checks: Sequence[tuple[str, Column]]) -> Column:
     return expr
 
 
+def _finish(typed: DataFrame, keep: list[str], names: list[str], checks: list[str]) -> DataFrame:
+    reason = F.when(F.col("_blank"), F.lit("blank_line")).otherwise(
+        _reasons([(c.removeprefix("_ok_"), F.col(c)) for c in checks])
+    )
+    return typed.select(*keep, *names, reason.alias("reject_reason"))
+
+
 def parse_sales_lines(lines: DataFrame) -> DataFrame:
     """Typed sales fields plus ``reject_reason`` (NULL for accepted lines).
 
@@ -71,20 +86,18 @@ def parse_sales_lines(lines: DataFrame) -> DataFrame:
     3 to 9 are empty or an optional minus sign and digits within 32-bit range
     (the customer id within 64-bit). Text fields keep spaces and case.
     """
-    fields, count_ok = _parse(F.col("line"), SALES_FIELDS)
-    values = [csv.field(fields, i) for i in range(SALES_FIELDS)]
-    typed, checks = [], [("field_count", count_ok)]
+    staged = _split_stage(lines, SALES_FIELDS)
+    typed_cols, ok_cols = [], [(F.col("_nf") == SALES_FIELDS).alias("_ok_field_count")]
     for i, name in enumerate(SALES_EXTRACT_COLUMNS):
         if i < 2:
-            typed.append(values[i].alias(name))
+            typed_cols.append(F.col(f"_v{i}").alias(name))
             continue
-        value, ok = csv.integer_or_reject(values[i], 64 if name == "sls_cust_id" else 32)
-        typed.append(value.alias(name))
-        checks.append((f"bad_{name}", ok))
-    reason = F.when(F.trim(csv.strip_final_cr(F.col("line"))) == "", F.lit("blank_line")).otherwise(
-        _reasons(checks)
-    )
-    return lines.select("*", *typed, reason.alias("reject_reason"))
+        value, ok = csv.integer_or_reject(F.col(f"_v{i}"), 64 if name == "sls_cust_id" else 32)
+        typed_cols.append(value.alias(name))
+        ok_cols.append(ok.alias(f"_ok_bad_{name}"))
+    typed = staged.select(*lines.columns, "_blank", *typed_cols, *ok_cols)
+    checks = ["_ok_field_count"] + [f"_ok_bad_{n}" for n in SALES_EXTRACT_COLUMNS[2:]]
+    return _finish(typed, lines.columns, SALES_EXTRACT_COLUMNS, checks)
 
 
 def parse_customer_lines(lines: DataFrame) -> DataFrame:
@@ -93,23 +106,22 @@ def parse_customer_lines(lines: DataFrame) -> DataFrame:
     Seven fields: a non-empty digit id within 64-bit, five text fields, and a
     ``YYYY-MM-DD`` or empty date.
     """
-    fields, count_ok = _parse(F.col("line"), CUSTOMER_FIELDS)
-    values = [csv.field(fields, i) for i in range(CUSTOMER_FIELDS)]
-    raw_id = values[0]
+    staged = _split_stage(lines, CUSTOMER_FIELDS)
+    raw_id = F.col("_v0")
     cst_id = F.when(raw_id.rlike(r"^[0-9]+$"), raw_id.try_cast("bigint"))
-    created, created_ok = csv.iso_date_or_reject(values[6])
-    checks = [
-        ("field_count", count_ok),
-        ("bad_cst_id", cst_id.isNotNull()),
-        ("bad_cst_create_date", created_ok),
-    ]
-    typed = [cst_id.alias("cst_id")]
-    typed += [values[i].alias(CUSTOMER_EXTRACT_COLUMNS[i]) for i in range(1, 6)]
-    typed.append(created.alias("cst_create_date"))
-    reason = F.when(F.trim(csv.strip_final_cr(F.col("line"))) == "", F.lit("blank_line")).otherwise(
-        _reasons(checks)
+    created, created_ok = csv.iso_date_or_reject(F.col("_v6"))
+    typed = staged.select(
+        *lines.columns,
+        "_blank",
+        cst_id.alias("cst_id"),
+        *[F.col(f"_v{i}").alias(CUSTOMER_EXTRACT_COLUMNS[i]) for i in range(1, 6)],
+        created.alias("cst_create_date"),
+        (F.col("_nf") == CUSTOMER_FIELDS).alias("_ok_field_count"),
+        cst_id.isNotNull().alias("_ok_bad_cst_id"),
+        created_ok.alias("_ok_bad_cst_create_date"),
     )
-    return lines.select("*", *typed, reason.alias("reject_reason"))
+    checks = ["_ok_field_count", "_ok_bad_cst_id", "_ok_bad_cst_create_date"]
+    return _finish(typed, lines.columns, CUSTOMER_EXTRACT_COLUMNS, checks)
 
 
 def header_ok(line: Column, columns: Sequence[str]) -> Column:

@@ -239,11 +239,13 @@ def test_surrogate_keys_equal_global_row_number(spark, n, buckets):
     assert ks == list(range(1, n + 1))
 
 
-def test_rows_strictly_before_brute_force(spark):
+@pytest.mark.parametrize("buckets", [1, 6])
+def test_rows_strictly_before_brute_force(spark, buckets):
     rng = random.Random(5)
     vals = [rng.choice([None, *range(-20, 40)]) for _ in range(3000)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id long, v int")
-    got = {r.id: r.before for r in rows_strictly_before(df, "v", "before").collect()}
+    ranked = rows_strictly_before(df, "v", "before", rows_per_bucket=10, min_buckets=buckets)
+    got = {r.id: r.before for r in ranked.collect()}
     present = [v for v in vals if v is not None]
     for i, v in enumerate(vals):
         assert got[i] == (None if v is None else sum(1 for u in present if u < v))
