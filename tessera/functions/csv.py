@@ -25,8 +25,13 @@ def strip_final_cr(line: ColumnOrName) -> Column:
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """The line's raw fields as an array, quotes still in place."""
-    return F.split(col(line), _FIELD_SEPARATOR, -1)
+    """The line's raw fields as an array, quotes still in place.
+
+    Lines without a double quote split on every comma; only lines holding a
+    quote need the quote-aware pattern.
+    """
+    line = col(line)
+    return F.when(line.contains('"'), F.split(line, _FIELD_SEPARATOR, -1)).otherwise(F.split(line, ",", -1))
 
 
 def unquote(field: Column) -> Column:
@@ -42,6 +47,17 @@ def field(fields: Column, index: int) -> Column:
     return unquote(F.get(fields, index))
 
 
+def parse_fields(line: ColumnOrName) -> Column:
+    """All unquoted field values of a line (one split, then a per-element map)."""
+    return F.transform(split_fields(strip_final_cr(line)), unquote)
+
+
+def integer_text_ok(value: Column, bits: int = 32) -> Column:
+    """True for NULL (an empty field) or integer text within ``bits``-bit range."""
+    target = "int" if bits == 32 else "bigint"
+    return value.isNull() | (is_integer_text(value) & value.try_cast(target).isNotNull())
+
+
 def is_integer_text(value: Column) -> Column:
     """True for an optional minus sign followed by digits."""
     return value.rlike(r"^-?[0-9]+$")

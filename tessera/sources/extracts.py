@@ -49,34 +49,8 @@ def first_landings(lines: DataFrame) -> DataFrame:
     )
 
 
-def _split_stage(lines: DataFrame, expected_fields: int) -> DataFrame:
-    """Split each line once and unquote each field once, in their own projections.
-
-    Every later check refers to these columns, so the regular-expression split
-    runs once per line instead of once per reference.
-    """
-    split = lines.select("*", csv.split_fields(csv.strip_final_cr(F.col("line"))).alias("_fields"))
-    return split.select(
-        *lines.columns,
-        F.size("_fields").alias("_nf"),
-        (F.trim(csv.strip_final_cr(F.col("line"))) == "").alias("_blank"),
-        *[csv.field(F.col("_fields"), i).alias(f"_v{i}") for i in range(expected_fields)],
-    )
-
-
-def _reasons(checks: Sequence[tuple[str, Column]]) -> Column:
-    """The first failing check's name, NULL when every check passes."""
-    expr = None
-    for name, ok in checks:
-        expr = F.when(~ok, F.lit(name)) if expr is None else expr.when(~ok, F.lit(name))
-    return expr
-
-
-def _finish(typed: DataFrame, keep: list[str], names: list[str], checks: list[str]) -> DataFrame:
-    reason = F.when(F.col("_blank"), F.lit("blank_line")).otherwise(
-        _reasons([(c.removeprefix("_ok_"), F.col(c)) for c in checks])
-    )
-    return typed.select(*keep, *names, reason.alias("reject_reason"))
+def _blank(line: Column) -> Column:
+    return F.trim(csv.strip_final_cr(line)) == ""
 
 
 def parse_sales_lines(lines: DataFrame) -> DataFrame:
@@ -85,19 +59,38 @@ def parse_sales_lines(lines: DataFrame) -> DataFrame:
     Accepted lines have exactly nine fields; an empty field is NULL; fields
     3 to 9 are empty or an optional minus sign and digits within 32-bit range
     (the customer id within 64-bit). Text fields keep spaces and case.
+
+    The line is split once into an array of values; validity is one
+    higher-order check over that array, so a filter on the outcome stays a
+    small expression wherever the optimizer places it.
     """
-    staged = _split_stage(lines, SALES_FIELDS)
-    typed_cols, ok_cols = [], [(F.col("_nf") == SALES_FIELDS).alias("_ok_field_count")]
+    vals = lines.select("*", csv.parse_fields(F.col("line")).alias("_vals"))
+    v = F.col("_vals")
+    # One pass over the fields: text fields always pass, the customer id is
+    # 64-bit, the other numbers 32-bit. 0 when every field passes.
+    flags = F.transform(
+        v,
+        lambda x, i: F.when(i < 2, F.lit(True))
+        .when(i == 2, csv.integer_text_ok(x, 64))
+        .otherwise(csv.integer_text_ok(x, 32)),
+    )
+    checked = vals.select(
+        "*",
+        F.when(F.size(v) == SALES_FIELDS, F.array_position(flags, False)).alias("_bad_at"),
+    )
+    names = F.array(*[F.lit(f"bad_{n}") for n in SALES_EXTRACT_COLUMNS])
+    reason = (
+        F.when(_blank(F.col("line")), F.lit("blank_line"))
+        .when(F.col("_bad_at").isNull(), F.lit("field_count"))
+        .when(F.col("_bad_at") > 0, F.element_at(names, F.col("_bad_at").cast("int")))
+    )
+    typed = []
     for i, name in enumerate(SALES_EXTRACT_COLUMNS):
-        if i < 2:
-            typed_cols.append(F.col(f"_v{i}").alias(name))
-            continue
-        value, ok = csv.integer_or_reject(F.col(f"_v{i}"), 64 if name == "sls_cust_id" else 32)
-        typed_cols.append(value.alias(name))
-        ok_cols.append(ok.alias(f"_ok_bad_{name}"))
-    typed = staged.select(*lines.columns, "_blank", *typed_cols, *ok_cols)
-    checks = ["_ok_field_count"] + [f"_ok_bad_{n}" for n in SALES_EXTRACT_COLUMNS[2:]]
-    return _finish(typed, lines.columns, SALES_EXTRACT_COLUMNS, checks)
+        value = F.get(v, i)
+        if i >= 2:
+            value = F.when(csv.is_integer_text(value), value.try_cast("bigint" if i == 2 else "int"))
+        typed.append(value.alias(name))
+    return checked.select(*lines.columns, *typed, reason.alias("reject_reason"))
 
 
 def parse_customer_lines(lines: DataFrame) -> DataFrame:
@@ -106,22 +99,24 @@ def parse_customer_lines(lines: DataFrame) -> DataFrame:
     Seven fields: a non-empty digit id within 64-bit, five text fields, and a
     ``YYYY-MM-DD`` or empty date.
     """
-    staged = _split_stage(lines, CUSTOMER_FIELDS)
-    raw_id = F.col("_v0")
+    vals = lines.select("*", csv.parse_fields(F.col("line")).alias("_vals"))
+    v = F.col("_vals")
+    raw_id = F.get(v, 0)
     cst_id = F.when(raw_id.rlike(r"^[0-9]+$"), raw_id.try_cast("bigint"))
-    created, created_ok = csv.iso_date_or_reject(F.col("_v6"))
-    typed = staged.select(
+    created, created_ok = csv.iso_date_or_reject(F.get(v, 6))
+    reason = (
+        F.when(_blank(F.col("line")), F.lit("blank_line"))
+        .when(F.size(v) != CUSTOMER_FIELDS, F.lit("field_count"))
+        .when(cst_id.isNull(), F.lit("bad_cst_id"))
+        .when(~created_ok, F.lit("bad_cst_create_date"))
+    )
+    return vals.select(
         *lines.columns,
-        "_blank",
         cst_id.alias("cst_id"),
-        *[F.col(f"_v{i}").alias(CUSTOMER_EXTRACT_COLUMNS[i]) for i in range(1, 6)],
+        *[F.get(v, i).alias(CUSTOMER_EXTRACT_COLUMNS[i]) for i in range(1, 6)],
         created.alias("cst_create_date"),
-        (F.col("_nf") == CUSTOMER_FIELDS).alias("_ok_field_count"),
-        cst_id.isNotNull().alias("_ok_bad_cst_id"),
-        created_ok.alias("_ok_bad_cst_create_date"),
+        reason.alias("reject_reason"),
     )
-    checks = ["_ok_field_count", "_ok_bad_cst_id", "_ok_bad_cst_create_date"]
-    return _finish(typed, lines.columns, CUSTOMER_EXTRACT_COLUMNS, checks)
 
 
 def header_ok(line: Column, columns: Sequence[str]) -> Column:
