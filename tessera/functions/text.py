@@ -114,6 +114,13 @@ def strip_separators(c: ColumnOrName, separator: str = "-") -> Column:
     return F.replace(col(c), F.lit(separator), F.lit(""))
 
 
+def resolve_precedence(primary: ColumnOrName, fallback: ColumnOrName, unknown: str, default: str = "N/A") -> Column:
+    """An attribute held by two systems: ``primary`` unless it equals ``unknown``,
+    then ``fallback``, then ``default``. A NULL primary also falls through."""
+    primary = col(primary)
+    return F.when(primary != unknown, primary).otherwise(F.coalesce(col(fallback), F.lit(default)))
+
+
 def char_length(c: ColumnOrName) -> Column:
     """Length in Unicode code points."""
     return F.char_length(col(c))

@@ -9,8 +9,8 @@ the smallest id of each component.
 
 Every round is a pair of aggregations and joins with partial aggregation (a
 link value shared by very many ids is reduced inside each task), and its
-result is checkpointed to the shared checkpoint folder so lineage stays one
-round long and a lost executor only recomputes the last round.
+result is written to the shared checkpoint folder so lineage stays one round
+long and a lost executor only recomputes the last round.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_dir
+from tessera.session import materialize
 
 
 def connected_components(edges: DataFrame, node: str, link: str) -> DataFrame:
@@ -27,13 +27,11 @@ def connected_components(edges: DataFrame, node: str, link: str) -> DataFrame:
     ``edges`` holds ``node`` (orderable ids) and ``link`` columns; rows with a
     NULL link still introduce their node, as a component of its own.
     """
-    checkpoint_dir(edges.sparkSession)
     nodes = edges.where(F.col(node).isNotNull()).select(node).distinct()
-    links = (
-        edges.where(F.col(node).isNotNull() & F.col(link).isNotNull()).select(node, link).distinct()
-        .checkpoint(eager=True)
+    links = materialize(
+        edges.where(F.col(node).isNotNull() & F.col(link).isNotNull()).select(node, link).distinct(), "graph-links"
     )
-    labels = nodes.select(F.col(node), F.col(node).alias("component")).checkpoint(eager=True)
+    labels = materialize(nodes.select(F.col(node), F.col(node).alias("component")), "graph-labels")
     while True:
         link_label = (
             links.join(labels, node)
@@ -45,14 +43,13 @@ def connected_components(edges: DataFrame, node: str, link: str) -> DataFrame:
             .groupBy(node)
             .agg(F.min("_via").alias("_via"))
         )
-        updated = (
-            labels.join(proposed, node, "left")
-            .select(
+        updated = materialize(
+            labels.join(proposed, node, "left").select(
                 F.col(node),
                 F.least(F.col("component"), F.coalesce(F.col("_via"), F.col("component"))).alias("component"),
-                (F.col("_via") < F.col("component")).alias("_changed"),
-            )
-            .checkpoint(eager=True)
+                F.coalesce(F.col("_via") < F.col("component"), F.lit(False)).alias("_changed"),
+            ),
+            "graph-labels",
         )
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")

@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_dir
+from tessera.session import materialize
 
 MAX_BUCKETS = 4096
 SAMPLE_PER_BUCKET = 64
@@ -113,19 +113,18 @@ def surrogate_keys(
     name: str,
     rows_per_bucket: int = 2_000_000,
     min_buckets: int = 1,
-    materialize: bool = True,
+    materialize_input: bool = True,
 ) -> DataFrame:
     """Add ``name``: 1..N following ``order_cols`` ascending with NULLs last.
 
     The order should be total (pass every output column after the business
     order) so keys are reproducible; rows equal in all columns are
-    interchangeable. ``materialize`` checkpoints the input to the shared
+    interchangeable. ``materialize_input`` writes the input to the shared
     checkpoint folder first, so an expensive input plan (joins) is computed
     once rather than once per pass.
     """
-    if materialize:
-        checkpoint_dir(df.sparkSession)
-        df = df.checkpoint(eager=True)
+    if materialize_input:
+        df = materialize(df, "keys-input")
     bucket, buckets = range_buckets(df, order_cols, rows_per_bucket, min_buckets)
     with_bucket = df.withColumn("_bucket", bucket)
     offset = _offsets(with_bucket, F.lit(1), buckets)
@@ -147,8 +146,7 @@ def rows_strictly_before(
         .groupBy(value_col)
         .agg(F.count(F.lit(1)).alias("_cnt"))
     )
-    checkpoint_dir(df.sparkSession)
-    hist = hist.checkpoint(eager=True)
+    hist = materialize(hist, "value-histogram")
     bucket, buckets = range_buckets(hist, [value_col], rows_per_bucket, min_buckets)
     with_bucket = hist.withColumn("_bucket", bucket)
     offset = _offsets(with_bucket, F.col("_cnt"), buckets)

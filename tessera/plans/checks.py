@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions import dates, measures, text
 from tessera.operators import quality
 from tessera.operators.lookup import broadcast_if_small
+from tessera.operators.relational import filter_in_list, preview_rows, sort_rows
 from tessera.operators.versions import next_start_minus_day_ts, rank_by_recency
 from tessera.plans import gold, silver
 from tessera.schemas import BRONZE, DEFAULT_AS_OF, TEXT_LIMIT
@@ -187,7 +188,7 @@ def implausible_birthdates(
     az = read_bronze(spark, source_dir, "erp_cust_az12")
     b = F.col("bdate")
     bad = (b < F.lit(earliest)) | (b.cast("timestamp_ntz") > F.lit(as_of).cast("timestamp_ntz"))
-    return az.where(bad).select("cid", "bdate").orderBy(b.desc())
+    return sort_rows(az.where(bad).select("cid", "bdate"), "bdate", descending=True)
 
 
 IMPLAUSIBLE_BIRTHDATES_SQL = """
@@ -618,7 +619,7 @@ DATA_QUALITY_SCORECARD_SQL = _scorecard_sql()
 # -- spot checks and inspection ------------------------------------------------
 def customer_rows_for_ids(spark: SparkSession, source_dir: str, ids: Sequence[int] = tuple(SPOT_CHECK_IDS)) -> DataFrame:
     """Every raw CRM customer row of the given ids (filter pushed to the scan)."""
-    return read_bronze(spark, source_dir, "crm_cust_info").where(F.col("cst_id").isin(list(ids)))
+    return filter_in_list(read_bronze(spark, source_dir, "crm_cust_info"), "cst_id", ids)
 
 
 CUSTOMER_ROWS_FOR_IDS_SQL = "SELECT * FROM crm_cust_info WHERE cst_id IN (1000000, 1000001)"
@@ -628,7 +629,7 @@ def preview_silver_customers(
     spark: SparkSession, source_dir: str, n: int = PREVIEW_ROWS, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Any ``n`` rows of the cleansed customer table."""
-    return silver.silver_customers(spark, source_dir, as_of).limit(n)
+    return preview_rows(silver.silver_customers(spark, source_dir, as_of), n)
 
 
 def customer_version_ranks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tessera.functions import dates
 from tessera.plans import gold, silver
 from tessera.plans.reports import build_monthly_sales_by_category, build_order_summary
 from tessera.schemas import DEFAULT_AS_OF
-from tessera.session import checkpoint_dir
+from tessera.session import materialize
 
 DISTINCT_RSD = 0.01
 QUANTILES = [0.5, 0.9, 0.99]
@@ -66,10 +66,10 @@ def heavy_hitter_products(
     row per task.
     """
     s = silver.silver_sales(spark, source_dir, as_of).where(F.col("sls_prd_key").isNotNull())
-    checkpoint_dir(spark)
-    counts = s.groupBy(F.col("sls_prd_key").alias("product_number")).agg(
-        F.count(F.lit(1)).alias("lines_estimate")
-    ).checkpoint(eager=True)
+    counts = materialize(
+        s.groupBy(F.col("sls_prd_key").alias("product_number")).agg(F.count(F.lit(1)).alias("lines_estimate")),
+        "product-line-counts",
+    )
     total = counts.agg(F.sum("lines_estimate")).first()[0] or 0
     return counts.where(F.col("lines_estimate") >= F.lit(share * total)).select(
         "product_number", "lines_estimate",

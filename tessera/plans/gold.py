@@ -15,8 +15,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions import text
 from tessera.operators.keys import surrogate_keys
 from tessera.operators.lookup import broadcast_if_small, left_lookup
+from tessera.operators.relational import current_versions, project_rename
 from tessera.plans import silver
 from tessera.schemas import DEFAULT_AS_OF
 
@@ -44,8 +46,7 @@ def customer_gender(crm: str, erp: str, as_written: bool = False):
     ``NA``, which the cleaned CRM gender never holds, so the ERP value was
     never used.
     """
-    unknown = "NA" if as_written else "N/A"
-    return F.when(F.col(crm) != unknown, F.col(crm)).otherwise(F.coalesce(F.col(erp), F.lit("N/A")))
+    return text.resolve_precedence(crm, erp, unknown="NA" if as_written else "N/A")
 
 
 def build_dim_customers(
@@ -80,19 +81,19 @@ def _with_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions (open-ended derived range) with their category."""
-    current = products.where(F.col("prd_end_dt").isNull())
-    projected = _with_categories(current, categories).select(
-        F.col("prd_id").alias("product_id"),
-        F.col("prd_key").alias("product_number"),
-        F.col("prd_nm").alias("product_name"),
-        F.col("cat_id").alias("category_id"),
-        F.col("cat").alias("category"),
-        F.col("subcat").alias("subcategory"),
-        F.col("maintenance"),
-        F.col("prd_cost").alias("cost"),
-        F.col("prd_line").alias("product_line"),
-        F.col("prd_start_dt").alias("start_date"),
-    )
+    current = current_versions(products, "prd_end_dt")
+    projected = project_rename(_with_categories(current, categories), {
+        "prd_id": "product_id",
+        "prd_key": "product_number",
+        "prd_nm": "product_name",
+        "cat_id": "category_id",
+        "cat": "category",
+        "subcat": "subcategory",
+        "maintenance": "maintenance",
+        "prd_cost": "cost",
+        "prd_line": "product_line",
+        "prd_start_dt": "start_date",
+    })
     keyed = surrogate_keys(projected, PRODUCT_KEY_ORDER, "product_key")
     return keyed.select("product_key", *PRODUCT_COLUMNS)
 

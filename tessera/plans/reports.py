@@ -20,7 +20,7 @@ from tessera.operators.lookup import broadcast_if_small
 from tessera.operators.versions import version_window
 from tessera.plans import gold, silver
 from tessera.schemas import DEFAULT_AS_OF
-from tessera.session import checkpoint_dir
+from tessera.session import materialize
 from tessera.sources.tables import read_bronze
 
 AS_OF_DATE = DEFAULT_AS_OF.date()
@@ -262,8 +262,7 @@ def build_rfm(sales: DataFrame, as_of_date: dt.date = AS_OF_DATE) -> DataFrame:
     measure's value histogram, never from one global window.
     """
     per = rfm_measures(sales, as_of_date)
-    checkpoint_dir(per.sparkSession)
-    per = per.checkpoint(eager=True)
+    per = materialize(per, "rfm-measures")
     n = per.count()
     scored = per.withColumn("_neg_recency", -F.col("recency_days"))
     # Worse recency is a larger number of days: rank on the negated value.

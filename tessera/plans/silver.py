@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import dates, measures, text
+from tessera.operators.relational import drop_null_keys
 from tessera.operators.versions import keep_latest, next_start_minus_day
 from tessera.schemas import DEFAULT_AS_OF
 from tessera.sources.tables import read_bronze
@@ -55,7 +56,7 @@ def clean_customer_columns(df: DataFrame) -> list:
 
 def clean_customers(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """One latest row per non-NULL ``cst_id`` (NULL date counts latest), cleaned."""
-    keyed = raw.where(F.col("cst_id").isNotNull())
+    keyed = drop_null_keys(raw, ["cst_id"])
     latest = keep_latest(keyed, ["cst_id"], "cst_create_date")
     return latest.select(*clean_customer_columns(latest), _stamp(as_of))
 

@@ -73,6 +73,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{base}/{purpose}-{uuid.uuid4().hex}"
 
 
+def materialize(df, purpose: str = "stage"):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts lineage like a checkpoint, survives lost executors, and gives
+    the planner real file sizes and column statistics for later joins.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession, default: int = 8) -> int:
     """The configured shuffle partition count as an int."""
     value = spark.conf.get("spark.sql.shuffle.partitions", str(default))

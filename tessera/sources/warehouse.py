@@ -1,6 +1,7 @@
 """The warehouse's table store: full refreshes as immutable, versioned folders.
 
-Every write of a table goes to a new folder ``<root>/<layer>/<table>/v=<run>``.
+Every write of a table goes to a new folder ``<root>/<layer>/<table>/v=<id>``,
+where ids sort by the time of the write.
 Spark's job commit writes ``_SUCCESS`` only when all tasks have finished, so a
 version without it is incomplete and never read. The current contents of a
 table are its newest committed version, and a write that fails half-way leaves
@@ -50,10 +51,9 @@ def check_text_limit(df: DataFrame, limit: int = TEXT_LIMIT) -> dict[str, int]:
 class Warehouse:
     """Layered tables under one root folder (a shared, durable location)."""
 
-    def __init__(self, spark: SparkSession, root: str, run_id: str | None = None, register: bool = True):
+    def __init__(self, spark: SparkSession, root: str, register: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.run_id = run_id or new_run_id()
         self.register = register
 
     # -- paths ---------------------------------------------------------------
@@ -83,6 +83,21 @@ class Warehouse:
         versions = self.committed_versions(layer, name)
         return versions[-1] if versions else None
 
+    def committed_increments(self, layer: str, name: str) -> list[str]:
+        """Committed appended increments written after the current version."""
+        current = self.current_path(layer, name)
+        if current is None:
+            return []
+        base = current.rsplit("/", 1)[-1].removeprefix("v=")
+        fs, hpath, jvm = self._fs(self.table_dir(layer, name))
+        found = []
+        for status in fs.listStatus(hpath):
+            p = status.getPath()
+            if status.isDirectory() and p.getName().startswith("a=") and p.getName()[2:] > base:
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
+                    found.append(p.toString())
+        return sorted(found)
+
     # -- writes --------------------------------------------------------------
     def full_refresh(
         self,
@@ -106,7 +121,7 @@ class Warehouse:
             bad = {c: n for c, n in check_text_limit(df, text_limit).items() if n}
             if bad:
                 raise TextLimitError(f"{layer}.{name}: values over {text_limit} characters in {bad}")
-        path = f"{self.table_dir(layer, name)}/v={self.run_id}"
+        path = f"{self.table_dir(layer, name)}/v={new_run_id()}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -115,6 +130,29 @@ class Warehouse:
             self._register(layer, name, path)
         return path
 
+    def declare(self, layer: str, name: str, schema: T.StructType) -> str:
+        """Create a table with a declared schema and no rows."""
+        empty = self.spark.createDataFrame([], schema)
+        return self.full_refresh(empty, layer, name, schema)
+
+    def append(self, df: DataFrame, layer: str, name: str) -> str:
+        """Add rows to a table as a new committed increment.
+
+        Columns bind by name; table columns missing from ``df`` are NULL. The
+        increment is written under a new run id, after the current version.
+        """
+        current = self.current_path(layer, name)
+        if current is None:
+            raise FileNotFoundError(f"{layer}.{name} must exist before rows are appended")
+        schema = self.spark.read.parquet(current).schema
+        aligned = df.select(*[
+            (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ])
+        path = f"{self.table_dir(layer, name)}/a={new_run_id()}"
+        aligned.write.mode("errorifexists").parquet(path)
+        return path
+
     def _register(self, layer: str, name: str, path: str) -> None:
         spark = self.spark
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
@@ -126,11 +164,14 @@ class Warehouse:
 
     # -- reads ---------------------------------------------------------------
     def read(self, layer: str, name: str) -> DataFrame:
-        """Current contents of a table (its newest committed version)."""
+        """Current contents: the newest committed version plus later increments."""
         path = self.current_path(layer, name)
         if path is None:
             raise FileNotFoundError(f"no committed version of {layer}.{name} under {self.root}")
-        return self.spark.read.parquet(path)
+        base = self.spark.read.parquet(path)
+        for inc in self.committed_increments(layer, name):
+            base = base.unionByName(self.spark.read.schema(base.schema).parquet(inc))
+        return base
 
     def publish_view(self, df: DataFrame, name: str) -> None:
         """Publish a query as a temporary view, recomputed on each read."""
