@@ -163,3 +163,23 @@ def test_merge_is_idempotent(spark):
     twice = landing.apply_customer_changes(once, changes)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     assert once.where(F.col("cst_id").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_quarantines_hold_every_rejected_line(spark, sf):
+    rows = _rows(sf)
+    accepted = {(r[0], r[1]) for r in expected_sales(rows)}
+    first = _first_landings(rows)
+    want_sales = {
+        (f, n) for (f, n) in first if f.startswith("crm/sales_details_") and n > 1 and (f, n) not in accepted
+    }
+    got_sales = {(r.file_name, r.line_no) for r in landing.sales_extract_rejects(spark, data_dir(sf)).collect()}
+    assert got_sales == want_sales
+    want_cust = sorted(
+        (r["file_name"], r["line_no"], r["landed_at"]) for r in rows
+        if r["file_name"].startswith("crm/cust_info_") and r["line_no"] > 1 and not _customer_ok(r["line"])
+    )
+    got_cust = sorted(
+        (r.file_name, r.line_no, r.landed_at) for r in landing.customer_change_rejects(spark, data_dir(sf)).collect()
+    )
+    assert got_cust == want_cust
