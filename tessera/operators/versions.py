@@ -1,12 +1,18 @@
-"""Operators over versioned entities: latest row, recency ranks, validity ranges."""
+"""Operators over versioned entities: latest row, recency ranks, validity ranges.
+
+Ranks and neighbouring versions go through ``operators.grouped``, so a key
+with a very large number of rows is split over many tasks instead of one.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.grouped import Asc, with_neighbour_value, with_position
+
 
 def _nulls_latest_key(order_col: str, tiebreak: Sequence[str]) -> Column:
     """A struct ordering rows so that the greatest is the latest.
@@ -56,52 +62,49 @@ def rank_by_recency(
     """
     if tiebreak is None:
         tiebreak = [c for c in df.columns if c not in keys and c != order_col]
-    w = Window.partitionBy(*keys).orderBy(
-        F.col(order_col).desc_nulls_first(), *[F.col(c).desc_nulls_last() for c in tiebreak]
-    )
-    return df.withColumn(name, F.row_number().over(w).cast("int"))
+    # The reverse of: date descending NULLs first, tie-breakers descending NULLs last.
+    oldest_first = [Asc(order_col), *[Asc(c, nulls_first=True) for c in tiebreak]]
+    ranked = with_position(df, keys, oldest_first, name, reverse=True)
+    return ranked.withColumn(name, F.col(name).cast("int"))
 
 
-def version_window(keys: Sequence[str], start_col: str, tiebreak: Sequence[str]):
-    """Versions of one key ordered by start ascending, NULL starts last."""
-    return Window.partitionBy(*keys).orderBy(
-        F.col(start_col).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tiebreak]
-    )
-
+def version_order(start_col: str, tiebreak: Sequence[str]) -> list[Asc]:
+    """Versions ordered by start ascending, NULL starts last, then tie-breakers."""
+    return [Asc(start_col), *[Asc(c) for c in tiebreak]]
 
-def next_start_minus_day(keys: Sequence[str], start_col: str, tiebreak: Sequence[str]) -> Column:
-    """End date of a version: the day before the next version starts.
 
-    NULL for the last version, or when the next version has no start.
-    """
-    w = version_window(keys, start_col, tiebreak)
-    return F.date_sub(F.lead(F.col(start_col)).over(w).cast("date"), 1)
+def with_next_start(
+    df: DataFrame, keys: Sequence[str], start_col: str, tiebreak: Sequence[str], name: str = "_next_start"
+) -> DataFrame:
+    """Add the next version's start (NULL for the last version)."""
+    return with_neighbour_value(df, keys, version_order(start_col, tiebreak), start_col, name, step=1)
 
 
-def next_start_minus_day_ts(keys: Sequence[str], start_col: str, tiebreak: Sequence[str]) -> Column:
-    """As ``next_start_minus_day`` but as a timestamp exactly one day earlier."""
-    w = version_window(keys, start_col, tiebreak)
-    return F.lead(F.col(start_col)).over(w) - F.expr("INTERVAL 1 DAY")
+def end_from_next_start(next_start: str = "_next_start") -> Column:
+    """End date of a version: the day before the next version starts."""
+    return F.date_sub(F.col(next_start).cast("date"), 1)
 
 
-def previous_value(keys: Sequence[str], start_col: str, tiebreak: Sequence[str], value: str) -> Column:
-    """The previous version's ``value`` in start order."""
-    w = version_window(keys, start_col, tiebreak)
-    return F.lag(F.col(value)).over(w)
+def end_from_next_start_ts(next_start: str = "_next_start") -> Column:
+    """As ``end_from_next_start`` but a timestamp exactly one day earlier."""
+    return F.col(next_start) - F.expr("INTERVAL 1 DAY")
 
 
-def validity_ranges(
-    df: DataFrame,
-    keys: Sequence[str],
-    date_col: str,
-    version_name: str = "version_no",
+def with_previous_value(
+    df: DataFrame, keys: Sequence[str], start_col: str, tiebreak: Sequence[str], value: str, name: str
 ) -> DataFrame:
+    """Add the previous version's ``value`` in start order (NULL for the first)."""
+    return with_neighbour_value(df, keys, version_order(start_col, tiebreak), value, name, step=-1)
+
+
+def with_validity_ranges(df: DataFrame, keys: Sequence[str], date_col: str, version_name: str = "version_no") -> DataFrame:
     """Type-2 ranges over one row per (key, date): number, valid_from/to, is_current."""
-    w = Window.partitionBy(*keys).orderBy(F.col(date_col).asc())
-    nxt = F.lead(F.col(date_col)).over(w)
+    numbered = with_position(df, keys, [Asc(date_col)], version_name)
+    with_next = with_neighbour_value(numbered, keys, [Asc(date_col)], date_col, "_next")
     return (
-        df.withColumn(version_name, F.row_number().over(w).cast("int"))
+        with_next.withColumn(version_name, F.col(version_name).cast("int"))
         .withColumn("valid_from", F.col(date_col))
-        .withColumn("valid_to", F.date_sub(nxt, 1))
-        .withColumn("is_current", nxt.isNull())
+        .withColumn("valid_to", F.date_sub(F.col("_next"), 1))
+        .withColumn("is_current", F.col("_next").isNull())
+        .drop("_next")
     )

@@ -17,7 +17,7 @@ from tessera.functions import dates, measures, text
 from tessera.operators import quality
 from tessera.operators.lookup import broadcast_if_small
 from tessera.operators.relational import filter_in_list, preview_rows, sort_rows
-from tessera.operators.versions import next_start_minus_day_ts, rank_by_recency
+from tessera.operators.versions import end_from_next_start_ts, rank_by_recency, with_next_start
 from tessera.plans import gold, silver
 from tessera.schemas import BRONZE, DEFAULT_AS_OF, TEXT_LIMIT
 from tessera.sources.tables import read_bronze
@@ -207,11 +207,11 @@ def product_validity_check(spark: SparkSession, source_dir: str, keys: Sequence[
     prd = read_bronze(spark, source_dir, "crm_prd_info")
     if keys is not None:
         prd = prd.where(F.col("prd_key").isin(list(keys)))
-    derived = next_start_minus_day_ts(["prd_key"], "prd_start_dt", silver.PRODUCT_VERSION_TIEBREAK)
+    prd = with_next_start(prd, ["prd_key"], "prd_start_dt", silver.PRODUCT_VERSION_TIEBREAK)
     start, end = F.col("prd_start_dt"), F.col("prd_end_dt")
     return prd.select(
         "prd_id", "prd_key", "prd_start_dt", "prd_end_dt",
-        derived.alias("derived_end"),
+        end_from_next_start_ts().alias("derived_end"),
         F.coalesce(end < start, F.lit(False)).alias("stored_end_before_start"),
     )
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import connected_components
+from tessera.operators.versions import with_validity_ranges
 from tessera.plans import silver
 from tessera.plans.reports import rfm_measures
 from tessera.schemas import DEFAULT_AS_OF
@@ -61,16 +62,8 @@ def _one_row_per_version(raw: DataFrame) -> DataFrame:
 
 
 def _ranges(versions: DataFrame) -> DataFrame:
-    w = Window.partitionBy("cst_id").orderBy("valid_from")
-    nxt = F.lead("valid_from").over(w)
-    return versions.select(
-        "cst_id",
-        F.row_number().over(w).cast("int").alias("version_no"),
-        "valid_from",
-        F.date_sub(nxt, 1).alias("valid_to"),
-        nxt.isNull().alias("is_current"),
-        *HISTORY_ATTRIBUTES,
-    )
+    ranged = with_validity_ranges(versions, ["cst_id"], "valid_from")
+    return ranged.select(*HISTORY_COLUMNS)
 
 
 def build_customer_history(raw: DataFrame) -> DataFrame:

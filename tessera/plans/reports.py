@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tessera.functions import dates
 from tessera.operators.keys import rows_strictly_before
 from tessera.operators.lookup import broadcast_if_small
-from tessera.operators.versions import version_window
+from tessera.operators.grouped import Asc, with_neighbour_value, with_position
+from tessera.operators.versions import version_order
 from tessera.plans import gold, silver
 from tessera.schemas import DEFAULT_AS_OF
 from tessera.session import materialize
@@ -219,8 +220,8 @@ def repeat_purchase_gaps(spark: SparkSession, source_dir: str, as_of: dt.datetim
     """
     s = _buying(silver.silver_sales(spark, source_dir, as_of))
     days = s.select("sls_cust_id", "sls_order_dt").distinct()
-    w = Window.partitionBy("sls_cust_id").orderBy("sls_order_dt")
-    gaps = days.withColumn("_gap", F.datediff("sls_order_dt", F.lag("sls_order_dt").over(w)))
+    prev = with_neighbour_value(days, ["sls_cust_id"], [Asc("sls_order_dt")], "sls_order_dt", "_prev", step=-1)
+    gaps = prev.withColumn("_gap", F.datediff("sls_order_dt", "_prev"))
     return (
         gaps.groupBy(F.col("sls_cust_id").alias("customer_id"))
         .agg(
@@ -636,17 +637,19 @@ SELECT *, CASE WHEN sum(revenue) OVER () != 0 THEN revenue / sum(revenue) OVER (
 # -- products -------------------------------------------------------------------
 def product_cost_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cost change from each product version to the next."""
-    prd = read_bronze(spark, source_dir, "crm_prd_info")
-    w = version_window(["prd_key"], "prd_start_dt", silver.PRODUCT_VERSION_TIEBREAK)
-    cost = F.coalesce(F.col("prd_cost"), F.lit(0)).cast("int")
-    v = prd.select(
+    prd = read_bronze(spark, source_dir, "crm_prd_info").withColumn(
+        "_cost", F.coalesce(F.col("prd_cost"), F.lit(0)).cast("int")
+    )
+    order = version_order("prd_start_dt", silver.PRODUCT_VERSION_TIEBREAK)
+    numbered = with_position(prd, ["prd_key"], order, "_pos")
+    with_prev = with_neighbour_value(numbered, ["prd_key"], order, "_cost", "prev_cost", step=-1)
+    v = with_prev.where(F.col("_pos") > 1).select(
         F.substring("prd_key", 7, 2147483647).alias("_short"),
         "prd_id",
         F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
-        cost.alias("cost"),
-        F.lag(cost).over(w).alias("prev_cost"),
-        F.row_number().over(w).alias("_pos"),
-    ).where(F.col("_pos") > 1)
+        F.col("_cost").alias("cost"),
+        "prev_cost",
+    )
     change = F.col("cost") - F.col("prev_cost")
     return v.select(
         F.col("_short").alias("prd_key"), "prd_id", "prd_start_dt", "cost", "prev_cost",

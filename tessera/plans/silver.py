@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import dates, measures, text
 from tessera.operators.relational import drop_null_keys
-from tessera.operators.versions import keep_latest, next_start_minus_day
+from tessera.operators.versions import end_from_next_start, keep_latest, with_next_start
 from tessera.schemas import DEFAULT_AS_OF
 from tessera.sources.tables import read_bronze
 
@@ -99,8 +99,8 @@ def clean_products(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFr
     window runs in the same projection that shortens the key; the stored end
     date is ignored.
     """
-    end = next_start_minus_day(["prd_key"], "prd_start_dt", PRODUCT_VERSION_TIEBREAK)
-    return raw.select(
+    dated = with_next_start(raw, ["prd_key"], "prd_start_dt", PRODUCT_VERSION_TIEBREAK)
+    return dated.select(
         F.col("prd_id"),
         text.key_prefix("prd_key", 5).alias("cat_id"),
         text.key_suffix("prd_key", 7).alias("prd_key"),
@@ -108,7 +108,7 @@ def clean_products(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFr
         F.coalesce(F.col("prd_cost"), F.lit(0)).cast("int").alias("prd_cost"),
         text.decode_codes("prd_line", PRODUCT_LINE).alias("prd_line"),
         dates.timestamp_to_date("prd_start_dt").alias("prd_start_dt"),
-        end.alias("prd_end_dt"),
+        end_from_next_start().alias("prd_end_dt"),
         _stamp(as_of),
     )
 

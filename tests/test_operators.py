@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions import dates, measures, text
 from tessera.operators.graph import connected_components
 from tessera.operators.keys import rows_strictly_before, surrogate_keys
-from tessera.operators.versions import keep_latest, next_start_minus_day, rank_by_recency
+from tessera.operators.versions import end_from_next_start, keep_latest, rank_by_recency, with_next_start
 from tessera.plans import gold, silver
 from tessera.schemas import BRONZE
 
@@ -162,7 +162,8 @@ def test_end_dates_from_next_start(spark):
             ("B", 3, D(2020, 1, 1)), ("B", 4, D(2020, 1, 1)),
             ("C", 5, D(2020, 1, 1)), ("C", 6, None)]
     df = spark.createDataFrame(rows, "k string, id long, s date")
-    got = {r["id"]: r["e"] for r in df.select("id", next_start_minus_day(["k"], "s", ["id"]).alias("e")).collect()}
+    dated = with_next_start(df, ["k"], "s", ["id"])
+    got = {r["id"]: r["e"] for r in dated.select("id", end_from_next_start().alias("e")).collect()}
     assert got == {1: D(2020, 2, 29), 2: None, 3: D(2019, 12, 31), 4: None, 5: None, 6: None}
 
 
