@@ -98,8 +98,14 @@ def refresh_warehouse(
 
 
 def write_fact_partitioned(fact: DataFrame, wh: Warehouse) -> str:
-    """Store the fact as Parquet partitioned by order year, as a new version."""
-    with_year = fact.withColumn("order_year", F.year("order_date").cast("int"))
+    """Store the fact as Parquet partitioned by order year, as a new version.
+
+    The rebalance hint lets adaptive execution cut the rows into evenly sized
+    write tasks per year: a year holding a large share of the rows is split
+    over several files and small years are merged, instead of every task
+    writing a small file for every year.
+    """
+    with_year = fact.withColumn("order_year", F.year("order_date").cast("int")).hint("rebalance", "order_year")
     return wh.full_refresh(with_year, "gold", "fact_sales_by_year", partition_by=["order_year"])
 
 
