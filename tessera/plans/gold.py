@@ -21,6 +21,7 @@ from tessera.operators.lookup import broadcast_if_small, left_lookup
 from tessera.operators.relational import current_versions, project_rename
 from tessera.plans import silver
 from tessera.schemas import DEFAULT_AS_OF
+from tessera.session import materialize
 
 # A category list is a few dozen rows; broadcast it only under this bound.
 CATEGORY_BROADCAST_ROWS = 100_000
@@ -173,9 +174,14 @@ def dim_products_history(spark: SparkSession, source_dir: str, as_of: dt.datetim
 
 
 def star_schema(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """Both dimensions and the fact from one run, so the fact's keys match."""
-    dp = dim_products(spark, source_dir, as_of)
-    dc = dim_customers(spark, source_dir, as_of)
+    """Both dimensions and the fact from one run, so the fact's keys match.
+
+    The numbered dimensions are stored once in the shared checkpoint folder:
+    the fact and any report joining it read the same keys, and numbering is
+    not recomputed for each use.
+    """
+    dp = materialize(dim_products(spark, source_dir, as_of), "dim-products")
+    dc = materialize(dim_customers(spark, source_dir, as_of), "dim-customers")
     fact = build_fact_sales(silver.silver_sales(spark, source_dir, as_of), dp, dc)
     return {"dim_products": dp, "dim_customers": dc, "fact_sales": fact}
 
