@@ -1,16 +1,21 @@
-"""Connected components of a bipartite entity graph, by iterative min-label propagation.
-
-Nodes are entity ids (integers) and link values (strings); an edge joins an
-id to a link value. Each id starts labelled with itself. One round gives every
-link value the smallest label among its ids, then every id the smallest label
-among its link values. Rounds repeat until no label changes, which happens
-after a number of rounds bounded by the component diameter; labels then equal
-the smallest id of each component.
-
-Every round is a pair of aggregations and joins with partial aggregation (a
-link value shared by very many ids is reduced inside each task), and its
-result is written to the shared checkpoint folder so lineage stays one round
-long and a lost executor only recomputes the last round.
+"""Connected components of an entity graph with the large-star / small-star method.
+
+Nodes are entity ids (orderable); a link value (a shared customer number)
+joins every id that carries it. Each link value's ids are first attached to
+the smallest of them, a star, so a link shared by many ids adds one edge per
+id rather than one per pair. The id graph is then shrunk by alternating two
+rounds (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014):
+
+* large-star: every node attaches its larger neighbours to the smallest node
+  of its neighbourhood;
+* small-star: every node attaches itself and its smaller neighbours to the
+  smallest of them.
+
+Edges are kept as (larger, smaller) pairs. The alternation reaches a fixed
+point after O(log^2 n) rounds, where every component is a star around its
+smallest id. Each round is a grouped minimum (partial aggregation) and a join,
+and its edge set is written to the shared checkpoint folder, so lineage stays
+one round long and a lost executor only recomputes the last round.
 """
 
 from __future__ import annotations
@@ -21,37 +26,63 @@ from pyspark.sql import functions as F
 from tessera.session import materialize
 
 
+def _both_directions(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    )
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    n = _both_directions(edges)
+    m = n.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    return (
+        n.join(m, "u")
+        .where(F.col("v") > F.col("u"))
+        .select(F.col("v").alias("a"), F.col("m").alias("b"))
+        .where(F.col("a") != F.col("b"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    n = _both_directions(edges).where(F.col("v") <= F.col("u"))
+    m = n.groupBy("u").agg(F.min("v").alias("m"))
+    attached = n.join(m, "u")
+    return (
+        attached.select(F.col("v").alias("a"), F.col("m").alias("b"))
+        .unionByName(attached.select(F.col("u").alias("a"), F.col("m").alias("b")))
+        .where(F.col("a") != F.col("b"))
+        .distinct()
+    )
+
+
+def _same(x: DataFrame, y: DataFrame) -> bool:
+    return x.exceptAll(y).limit(1).count() == 0 and y.exceptAll(x).limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, node: str, link: str) -> DataFrame:
     """``(node, component)``: each node's smallest connected node.
 
     ``edges`` holds ``node`` (orderable ids) and ``link`` columns; rows with a
     NULL link still introduce their node, as a component of its own.
     """
-    nodes = edges.where(F.col(node).isNotNull()).select(node).distinct()
-    links = materialize(
-        edges.where(F.col(node).isNotNull() & F.col(link).isNotNull()).select(node, link).distinct(), "graph-links"
+    nodes = materialize(edges.where(F.col(node).isNotNull()).select(node).distinct(), "graph-nodes")
+    links = edges.where(F.col(node).isNotNull() & F.col(link).isNotNull()).select(node, link).distinct()
+    centre = links.groupBy(link).agg(F.min(node).alias("_c"))
+    current = materialize(
+        links.join(centre, link)
+        .select(F.col(node).alias("a"), F.col("_c").alias("b"))
+        .where(F.col("a") != F.col("b"))
+        .distinct(),
+        "graph-edges",
     )
-    labels = materialize(nodes.select(F.col(node), F.col(node).alias("component")), "graph-labels")
     while True:
-        link_label = (
-            links.join(labels, node)
-            .groupBy(link)
-            .agg(F.min("component").alias("_via"))
-        )
-        proposed = (
-            links.join(link_label, link)
-            .groupBy(node)
-            .agg(F.min("_via").alias("_via"))
-        )
-        updated = materialize(
-            labels.join(proposed, node, "left").select(
-                F.col(node),
-                F.least(F.col("component"), F.coalesce(F.col("_via"), F.col("component"))).alias("component"),
-                F.coalesce(F.col("_via") < F.col("component"), F.lit(False)).alias("_changed"),
-            ),
-            "graph-labels",
-        )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
+        step = materialize(_large_star(current), "graph-edges")
+        step = materialize(_small_star(step), "graph-edges")
+        if _same(step, current):
+            break
+        current = step
+    roots = current.groupBy("a").agg(F.min("b").alias("_root"))
+    return nodes.join(roots, nodes[node] == roots["a"], "left").select(
+        F.col(node), F.coalesce(F.col("_root"), F.col(node)).alias("component")
+    )

@@ -283,3 +283,13 @@ def test_connected_components_brute_force(spark):
     want = {n: min(g) for g in groups.values() for n in g}
     assert got == want
     assert got[1019] == 1000
+
+
+def test_connected_components_long_chain(spark):
+    # A chain of 400 ids, each sharing a made-up key with the next, shuffled.
+    n = 400
+    edges = [(i, f"c{i}") for i in range(n)] + [(i + 1, f"c{i}") for i in range(n - 1)]
+    random.Random(4).shuffle(edges)
+    df = spark.createDataFrame(edges, "node long, link string").repartition(6)
+    got = {r.node: r.component for r in connected_components(df, "node", "link").collect()}
+    assert got == {i: 0 for i in range(n)}
