@@ -305,7 +305,7 @@ def rejected_sales_reasons(sales: DataFrame, products: DataFrame, customers: Dat
     reasons = [
         ("no_order_date", F.col("sls_order_dt").isNull()),
         ("bad_price", price.isNull() | (price <= 0)),
-        ("bad_amount", amount.isNull() | (amount <= 0) | F.coalesce(amount != qty * price, F.lit(True))),
+        ("bad_amount", amount.isNull() | (amount <= 0) | (amount != qty * price)),
         ("bad_quantity", qty.isNull() | (qty <= 0)),
         ("unknown_product", F.col("_pf").isNull()),
         ("unknown_customer", F.col("_cf").isNull()),
@@ -327,7 +327,7 @@ SELECT sls_ord_num, sls_prd_key, sls_cust_id, reason FROM (
   SELECT *, 'no_order_date' AS reason FROM f WHERE sls_order_dt IS NULL
   UNION ALL SELECT *, 'bad_price' FROM f WHERE sls_price IS NULL OR sls_price <= 0
   UNION ALL SELECT *, 'bad_amount' FROM f
-     WHERE sls_sales IS NULL OR sls_sales <= 0 OR coalesce(sls_sales != sls_quantity * sls_price, true)
+     WHERE sls_sales IS NULL OR sls_sales <= 0 OR sls_sales != sls_quantity * sls_price
   UNION ALL SELECT *, 'bad_quantity' FROM f WHERE sls_quantity IS NULL OR sls_quantity <= 0
   UNION ALL SELECT *, 'unknown_product' FROM f WHERE kp IS NOT TRUE
   UNION ALL SELECT *, 'unknown_customer' FROM f WHERE kc IS NOT TRUE

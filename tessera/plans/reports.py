@@ -519,14 +519,20 @@ GROUP BY CUBE (p.category, c.country)
 
 
 def margin_by_product_line(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Yearly revenue, cost and gross margin per product line at current cost."""
+    """Yearly revenue, cost and gross margin per product line at current cost.
+
+    Cost and margin cover the lines whose amount, quantity and cost are all
+    known; a group without such lines has cost and margin 0 and no margin
+    percentage.
+    """
     star = gold.star_schema(spark, source_dir, as_of)
     f = _fact_with(star, products=["product_line", "cost"]).where(F.col("order_date").isNotNull())
     costed = F.col("sales_amount").isNotNull() & F.col("quantity").isNotNull() & F.col("cost").isNotNull()
     agg = f.groupBy("product_line", F.year("order_date").cast("int").alias("order_year")).agg(
         F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("bigint").alias("revenue"),
-        F.sum(F.when(costed, F.col("quantity").cast("bigint") * F.col("cost"))).cast("bigint").alias("cost_total"),
-        F.sum(F.when(costed, F.col("sales_amount"))).cast("bigint").alias("_costed_revenue"),
+        F.coalesce(F.sum(F.when(costed, F.col("quantity").cast("bigint") * F.col("cost"))), F.lit(0))
+        .cast("bigint").alias("cost_total"),
+        F.coalesce(F.sum(F.when(costed, F.col("sales_amount"))), F.lit(0)).cast("bigint").alias("_costed_revenue"),
     )
     margin = F.col("_costed_revenue") - F.col("cost_total")
     return agg.select(
@@ -541,8 +547,8 @@ j AS (SELECT p.product_line, CAST(year(f.order_date) AS INTEGER) AS order_year,
              f.sales_amount IS NOT NULL AND f.quantity IS NOT NULL AND p.cost IS NOT NULL AS costed
       FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key WHERE f.order_date IS NOT NULL),
 a AS (SELECT product_line, order_year, CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue,
-             CAST(sum(CASE WHEN costed THEN CAST(quantity AS BIGINT) * cost END) AS BIGINT) AS cost_total,
-             CAST(sum(CASE WHEN costed THEN sales_amount END) AS BIGINT) AS cr
+             CAST(coalesce(sum(CASE WHEN costed THEN CAST(quantity AS BIGINT) * cost END), 0) AS BIGINT) AS cost_total,
+             CAST(coalesce(sum(CASE WHEN costed THEN sales_amount END), 0) AS BIGINT) AS cr
       FROM j GROUP BY 1, 2)
 SELECT product_line, order_year, revenue, cost_total, cr - cost_total AS margin,
        CASE WHEN cr != 0 THEN (cr - cost_total) / cr END AS margin_pct
