@@ -22,6 +22,7 @@ def left_lookup(
     right_key: str,
     take: list[str],
     rename: dict[str, str] | None = None,
+    null_spread: int = 256,
 ) -> DataFrame:
     """Left outer equi-join adding ``take`` columns from ``right``.
 
@@ -30,10 +31,22 @@ def left_lookup(
     so the join input stays narrow. The strategy (broadcast or sort-merge with
     skewed partitions split) is left to adaptive execution, which sees the
     real sizes at run time.
+
+    Left rows whose key is NULL cannot match anything, yet a shuffled join
+    would send them all to one partition. The join key is therefore the pair
+    (key is NULL, key); for NULL keys the second part is a hash of the row
+    modulo ``null_spread``, which scatters those rows over partitions while
+    the first part keeps them from matching.
     """
     rename = rename or {}
+    key_type = dict(left.dtypes)[left_key]
     r = right.select(
-        F.col(right_key).alias("_lookup_key"), *[F.col(c).alias(rename.get(c, c)) for c in take]
+        F.lit(False).alias("_lk_null"),
+        F.col(right_key).cast(key_type).alias("_lk"),
+        *[F.col(c).alias(rename.get(c, c)) for c in take],
     )
-    joined = left.join(r, left[left_key] == r["_lookup_key"], "left")
-    return joined.drop("_lookup_key")
+    lk = F.col(left_key)
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(null_spread)).cast(key_type)
+    lft = left.withColumn("_lk_null", lk.isNull()).withColumn("_lk", F.when(lk.isNull(), spread).otherwise(lk))
+    joined = lft.join(r, (lft["_lk_null"] == r["_lk_null"]) & (lft["_lk"] == r["_lk"]), "left")
+    return joined.drop(lft["_lk_null"]).drop(lft["_lk"]).drop(r["_lk_null"]).drop(r["_lk"])
