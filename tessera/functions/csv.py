@@ -16,9 +16,6 @@ from tessera.functions.text import ColumnOrName, col
 # line lies outside any quoted field.
 _FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
-INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
-
-
 def strip_final_cr(line: ColumnOrName) -> Column:
     """Drop one final carriage return left by CRLF files."""
     return F.regexp_replace(col(line), "\r$", "")
@@ -63,14 +60,6 @@ def is_integer_text(value: Column) -> Column:
     return value.rlike(r"^-?[0-9]+$")
 
 
-def integer_or_reject(value: Column, bits: int = 32) -> tuple[Column, Column]:
-    """Parse integer text: (typed value, ok flag). Empty (NULL) is accepted as NULL."""
-    target = "int" if bits == 32 else "bigint"
-    typed = F.when(is_integer_text(value), value.try_cast(target))
-    ok = value.isNull() | typed.isNotNull()
-    return typed, ok
-
-
 def iso_date_or_reject(value: Column) -> tuple[Column, Column]:
     """Parse ``YYYY-MM-DD`` text: (date, ok flag). Empty (NULL) is accepted as NULL."""
     typed = F.when(

@@ -6,7 +6,8 @@ again with the same inputs writes the same contents. Each layer is read back
 from what the previous layer committed, which also cuts the lineage between
 layers. Both gold dimensions are materialised before the fact is built from
 them, so the fact's surrogate keys are exactly those the stored dimensions
-carry.
+carry. The stored gold tables are also published as the temporary views
+``gold_dim_customers``, ``gold_dim_products`` and ``gold_fact_sales``.
 """
 
 from __future__ import annotations
@@ -80,6 +81,8 @@ def run_refresh(
     stored_c = spark.read.parquet(written[("gold", "dim_customers")])
     fact = gold.build_fact_sales(s["crm_sales_details"], stored_p, stored_c)
     written[("gold", "fact_sales")] = wh.full_refresh(fact, "gold", "fact_sales", GOLD["fact_sales"])
+    for name in GOLD:
+        wh.publish_view(spark.read.parquet(written[("gold", name)]), f"gold_{name}")
     return wh, written
 
 

@@ -18,7 +18,7 @@ from tessera.functions import dates
 from tessera.operators.keys import rows_strictly_before
 from tessera.operators.lookup import broadcast_if_small
 from tessera.operators.grouped import Asc, with_neighbour_value, with_position
-from tessera.operators.versions import version_order
+from tessera.operators.versions import version_order, with_previous_value
 from tessera.plans import gold, silver
 from tessera.schemas import DEFAULT_AS_OF
 from tessera.session import materialize
@@ -648,7 +648,9 @@ def product_cost_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     order = version_order("prd_start_dt", silver.PRODUCT_VERSION_TIEBREAK)
     numbered = with_position(prd, ["prd_key"], order, "_pos")
-    with_prev = with_neighbour_value(numbered, ["prd_key"], order, "_cost", "prev_cost", step=-1)
+    with_prev = with_previous_value(
+        numbered, ["prd_key"], "prd_start_dt", silver.PRODUCT_VERSION_TIEBREAK, "_cost", "prev_cost"
+    )
     v = with_prev.where(F.col("_pos") > 1).select(
         F.substring("prd_key", 7, 2147483647).alias("_short"),
         "prd_id",

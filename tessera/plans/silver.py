@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import dates, measures, text
-from tessera.operators.relational import drop_null_keys
+from tessera.operators.relational import audit_stamp, drop_null_keys
 from tessera.operators.versions import end_from_next_start, keep_latest, with_next_start
 from tessera.schemas import DEFAULT_AS_OF
 from tessera.sources.tables import read_bronze
@@ -253,7 +253,7 @@ FROM erp_loc_a101
 
 def clean_categories(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The category list unchanged, plus the audit column."""
-    return raw.select("id", "cat", "subcat", "maintenance", _stamp(as_of))
+    return audit_stamp(raw.select("id", "cat", "subcat", "maintenance"), as_of)
 
 
 def silver_categories(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -266,6 +266,7 @@ FROM erp_px_cat_g1v2
 """
 
 
+# The cleansing transform of each raw table, by table name.
 CLEANERS = {
     "crm_cust_info": clean_customers,
     "crm_prd_info": clean_products,
@@ -274,10 +275,3 @@ CLEANERS = {
     "erp_loc_a101": clean_locations,
     "erp_px_cat_g1v2": clean_categories,
 }
-
-
-def silver_tables(
-    spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF
-) -> dict[str, DataFrame]:
-    """All six silver tables, keyed by their raw table names."""
-    return {name: clean(read_bronze(spark, source_dir, name), as_of) for name, clean in CLEANERS.items()}

@@ -30,6 +30,3 @@ def read_extract_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed extract-file lines from ``source_dir`` (``extract_lines.parquet``)."""
     return read_declared(spark, table_path(source_dir, "extract_lines"), EXTRACT_LINES)
 
-
-def read_all_bronze(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return {name: read_bronze(spark, source_dir, name) for name in BRONZE}

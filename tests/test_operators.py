@@ -293,3 +293,19 @@ def test_connected_components_long_chain(spark):
     df = spark.createDataFrame(edges, "node long, link string").repartition(6)
     got = {r.node: r.component for r in connected_components(df, "node", "link").collect()}
     assert got == {i: 0 for i in range(n)}
+
+
+def test_relational_helpers(spark):
+    from tessera.operators import relational as R
+
+    df = spark.createDataFrame([(1, "a"), (2, None), (None, "c"), (2, "d")], "k long, v string")
+    assert sorted(r.k for r in R.filter_key(df, "k", 2).collect()) == [2, 2]
+    assert R.filter_in_list(df, "k", [1, 2]).count() == 3
+    assert R.drop_null_keys(df, ["k"]).count() == 3
+    assert R.current_versions(df, "v").count() == 1
+    assert sorted(map(str, (r.k for r in R.distinct_values(df, "k").collect()))) == ["1", "2", "None"]
+    assert R.project_rename(df, {"v": "value", "k": "key"}).columns == ["value", "key"]
+    assert [r.k for r in R.sort_rows(df, "k").collect()] == [None, 2, 2, 1]
+    assert R.preview_rows(df, 2).count() == 2
+    stamped = R.audit_stamp(df, dt.datetime(2026, 1, 1)).select("dwh_create_date").distinct().collect()
+    assert [r[0] for r in stamped] == [dt.datetime(2026, 1, 1)]
