@@ -62,12 +62,14 @@ def run_refresh(
         raise TextLimitError("raw text values exceed the declared limit; see varchar_limit_violations")
     written[("audit", "text_limit_violations")] = wh.full_refresh(violations, "audit", "text_limit_violations")
 
-    for name, schema in BRONZE.items():
-        written[("bronze", name)] = wh.full_refresh(read_bronze(spark, source_dir, name), "bronze", name, schema)
+    written.update(wh.full_refresh_many(
+        [(read_bronze(spark, source_dir, name), "bronze", name, schema) for name, schema in BRONZE.items()]
+    ))
 
     bronze = {name: spark.read.schema(BRONZE[name]).parquet(written[("bronze", name)]) for name in BRONZE}
-    for name, clean in silver.CLEANERS.items():
-        written[("silver", name)] = wh.full_refresh(clean(bronze[name], as_of), "silver", name, SILVER[name])
+    written.update(wh.full_refresh_many(
+        [(clean(bronze[name], as_of), "silver", name, SILVER[name]) for name, clean in silver.CLEANERS.items()]
+    ))
 
     s = {name: spark.read.parquet(written[("silver", name)]) for name in SILVER}
     rejects = checks.rejected_sales_reasons(s["crm_sales_details"], s["crm_prd_info"], s["crm_cust_info"])

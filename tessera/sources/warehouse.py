@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,6 +108,7 @@ class Warehouse:
         schema: T.StructType | None = None,
         text_limit: int | None = None,
         partition_by: list[str] | None = None,
+        register: bool | None = None,
     ) -> str:
         """Replace a table's contents with ``df``; returns the new version path.
 
@@ -126,10 +128,32 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        if self.register:
+        if self.register if register is None else register:
             self._register(layer, name, path)
         return path
 
+    def full_refresh_many(
+        self, items: list[tuple[DataFrame, str, str, T.StructType | None]], parallel: int = 8
+    ) -> dict[tuple[str, str], str]:
+        """Fully refresh several independent tables, their writes running concurrently.
+
+        Each table is written to its own new version exactly as
+        ``full_refresh`` does; Spark runs the write jobs side by side so small
+        tables do not leave the cluster idle. Catalog entries are updated
+        afterwards, one table at a time. Any failed write raises after all
+        writes have finished, and leaves that table's previous contents.
+        """
+        def write(item):
+            df, layer, name, schema = item
+            return (layer, name), self.full_refresh(df, layer, name, schema, register=False)
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(items)))) as pool:
+            results = dict(pool.map(write, items))
+        if self.register:
+            for (layer, name), path in results.items():
+                self._register(layer, name, path)
+        return results
+
     def declare(self, layer: str, name: str, schema: T.StructType) -> str:
         """Create a table with a declared schema and no rows."""
         empty = self.spark.createDataFrame([], schema)
