@@ -15,6 +15,28 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+HOT_SHARE = 0.01
+HOT_SAMPLE_FRACTION = 0.01
+HOT_SALTS = 32
+
+
+def hot_key_values(df: DataFrame, key: str, share: float = HOT_SHARE, fraction: float = HOT_SAMPLE_FRACTION,
+                   seed: int = 29) -> list:
+    """Key values estimated to hold at least ``share`` of the non-NULL rows.
+
+    Estimated from a sample of the key column, so at most ``1 / share`` values
+    (a bounded list) come back to the driver. A key reported by chance costs
+    only a little extra work later, never a wrong result.
+    """
+    sample = df.select(key).where(F.col(key).isNotNull()).sample(withReplacement=False, fraction=fraction, seed=seed)
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    if total == 0:
+        return []
+    top = counts.where(F.col("_n") >= share * total).orderBy(F.col("_n").desc()).limit(int(1 / share) + 1)
+    return [r[0] for r in top.collect()]
+
+
 def left_lookup(
     left: DataFrame,
     right: DataFrame,
@@ -23,30 +45,54 @@ def left_lookup(
     take: list[str],
     rename: dict[str, str] | None = None,
     null_spread: int = 256,
+    split_hot_keys: bool = False,
+    salts: int = HOT_SALTS,
 ) -> DataFrame:
     """Left outer equi-join adding ``take`` columns from ``right``.
 
     NULL keys never match, unmatched rows keep NULLs, and repeated right keys
     multiply rows. Only the key and the taken columns of ``right`` are read,
-    so the join input stays narrow. The strategy (broadcast or sort-merge with
-    skewed partitions split) is left to adaptive execution, which sees the
-    real sizes at run time.
+    so the join input stays narrow. The strategy (broadcast or sort-merge) is
+    left to adaptive execution, which sees the real sizes at run time.
 
     Left rows whose key is NULL cannot match anything, yet a shuffled join
     would send them all to one partition. The join key is therefore the pair
     (key is NULL, key); for NULL keys the second part is a hash of the row
     modulo ``null_spread``, which scatters those rows over partitions while
     the first part keeps them from matching.
+
+    With ``split_hot_keys`` the left key values holding a large share of rows
+    (found by ``hot_key_values``) are split as well: their left rows get a
+    salt from a row hash, their right rows are repeated once per salt, and the
+    salt joins the key, so one key's rows spread over ``salts`` partitions.
     """
     rename = rename or {}
     key_type = dict(left.dtypes)[left_key]
+    lk, rk = F.col(left_key), F.col(right_key).cast(key_type)
+    hot = hot_key_values(left, left_key) if split_hot_keys else []
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    if hot:
+        left_salt = F.when(lk.isin(hot), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0))
+        repeats = F.when(rk.isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+        right_salt = F.explode(repeats.cast("array<int>"))
+    else:
+        left_salt, right_salt = F.lit(0), F.lit(0)
     r = right.select(
         F.lit(False).alias("_lk_null"),
-        F.col(right_key).cast(key_type).alias("_lk"),
+        rk.alias("_lk"),
+        right_salt.alias("_salt"),
         *[F.col(c).alias(rename.get(c, c)) for c in take],
     )
-    lk = F.col(left_key)
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(null_spread)).cast(key_type)
-    lft = left.withColumn("_lk_null", lk.isNull()).withColumn("_lk", F.when(lk.isNull(), spread).otherwise(lk))
-    joined = lft.join(r, (lft["_lk_null"] == r["_lk_null"]) & (lft["_lk"] == r["_lk"]), "left")
-    return joined.drop(lft["_lk_null"]).drop(lft["_lk"]).drop(r["_lk_null"]).drop(r["_lk"])
+    spread = F.pmod(row_hash, F.lit(null_spread)).cast(key_type)
+    lft = left.select(
+        "*",
+        lk.isNull().alias("_lk_null"),
+        F.when(lk.isNull(), spread).otherwise(lk).alias("_lk"),
+        left_salt.cast("int").alias("_salt"),
+    )
+    cond = (lft["_lk_null"] == r["_lk_null"]) & (lft["_lk"] == r["_lk"]) & (lft["_salt"] == r["_salt"])
+    joined = lft.join(r, cond, "left")
+    helpers = ["_lk_null", "_lk", "_salt"]
+    for h in helpers:
+        joined = joined.drop(lft[h]).drop(r[h])
+    return joined

@@ -124,9 +124,17 @@ def build_dim_products_history(products: DataFrame, categories: DataFrame) -> Da
 
 
 def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Every cleaned order line with the surrogate keys of its product and customer."""
-    with_product = left_lookup(sales, dim_products, "sls_prd_key", "product_number", ["product_key"])
-    with_both = left_lookup(with_product, dim_customers, "sls_cust_id", "customer_id", ["customer_key"])
+    """Every cleaned order line with the surrogate keys of its product and customer.
+
+    Both lookups split hot keys (best-selling products, the wholesale
+    customer) over several partitions and scatter NULL keys.
+    """
+    with_product = left_lookup(
+        sales, dim_products, "sls_prd_key", "product_number", ["product_key"], split_hot_keys=True
+    )
+    with_both = left_lookup(
+        with_product, dim_customers, "sls_cust_id", "customer_id", ["customer_key"], split_hot_keys=True
+    )
     return with_both.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("product_key"),

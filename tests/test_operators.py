@@ -309,3 +309,23 @@ def test_relational_helpers(spark):
     assert R.preview_rows(df, 2).count() == 2
     stamped = R.audit_stamp(df, dt.datetime(2026, 1, 1)).select("dwh_create_date").distinct().collect()
     assert [r[0] for r in stamped] == [dt.datetime(2026, 1, 1)]
+
+
+@pytest.mark.parametrize("split", [False, True])
+def test_left_lookup_with_hot_and_null_keys(spark, split):
+    from tessera.operators.lookup import hot_key_values, left_lookup
+
+    rng = random.Random(11)
+    # Made-up lines: one key holds half of them, a fifth have no key.
+    keys = [rng.choice(["HOT"] * 50 + [None] * 20 + [f"K{i}" for i in range(30)]) for _ in range(5000)]
+    left = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "id long, k string").repartition(4)
+    right = spark.createDataFrame(
+        [("HOT", 1), ("HOT", 2), ("K1", 3), ("K2", 4), (None, 5), ("NEVER", 6)], "rk string, v int"
+    )
+    got = left_lookup(left, right, "k", "rk", ["v"], split_hot_keys=split)
+    want = left.join(right, left["k"] == right["rk"], "left").select("id", "k", "v")
+    assert sorted(map(tuple, got.select("id", "k", "v").fillna(-1, ["v"]).collect())) == sorted(
+        map(tuple, want.fillna(-1, ["v"]).collect())
+    )
+    if split:
+        assert "HOT" in hot_key_values(left, "k")
