@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,21 +20,37 @@ HOT_SAMPLE_FRACTION = 0.01
 HOT_SALTS = 32
 
 
-def hot_key_values(df: DataFrame, key: str, share: float = HOT_SHARE, fraction: float = HOT_SAMPLE_FRACTION,
-                   seed: int = 29) -> list:
-    """Key values estimated to hold at least ``share`` of the non-NULL rows.
+def _typed(value: str, type_name: str):
+    return int(value) if type_name in ("bigint", "int", "smallint", "tinyint") else value
 
-    Estimated from a sample of the key column, so at most ``1 / share`` values
-    (a bounded list) come back to the driver. A key reported by chance costs
-    only a little extra work later, never a wrong result.
+
+def hot_key_values(
+    df: DataFrame,
+    columns: list[str],
+    share: float = HOT_SHARE,
+    fraction: float = HOT_SAMPLE_FRACTION,
+    seed: int = 29,
+) -> dict[str, list]:
+    """Per column, the values estimated to hold at least ``share`` of the rows.
+
+    One job: a sample reading only ``columns`` is counted per (column, value)
+    and each count is compared with its column's sampled total. Every value
+    returned holds at least ``share`` of its column's sample, so at most
+    ``1 / share`` values per column come back to the driver. A value reported
+    by chance costs only a little extra work in the join, never a wrong result.
     """
-    sample = df.select(key).where(F.col(key).isNotNull()).sample(withReplacement=False, fraction=fraction, seed=seed)
-    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    if total == 0:
-        return []
-    top = counts.where(F.col("_n") >= share * total).orderBy(F.col("_n").desc()).limit(int(1 / share) + 1)
-    return [r[0] for r in top.collect()]
+    types = dict(df.dtypes)
+    pairs = df.select(*columns).sample(withReplacement=False, fraction=fraction, seed=seed).select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("_c"), F.col(c).cast("string").alias("_v")) for c in columns]))
+    )
+    counts = pairs.where(F.col("_v").isNotNull()).groupBy("_c", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per sampled (column, value): the per-column total spans a small table.
+    total = F.sum("_n").over(Window.partitionBy("_c"))
+    hot = counts.withColumn("_t", total).where(F.col("_n") >= F.lit(share) * F.col("_t"))
+    found: dict[str, list] = {c: [] for c in columns}
+    for r in hot.select("_c", "_v").collect():
+        found[r["_c"]].append(_typed(r["_v"], types[r["_c"]]))
+    return found
 
 
 def left_lookup(
@@ -45,7 +61,7 @@ def left_lookup(
     take: list[str],
     rename: dict[str, str] | None = None,
     null_spread: int = 256,
-    split_hot_keys: bool = False,
+    hot_keys: list | None = None,
     salts: int = HOT_SALTS,
 ) -> DataFrame:
     """Left outer equi-join adding ``take`` columns from ``right``.
@@ -61,15 +77,15 @@ def left_lookup(
     modulo ``null_spread``, which scatters those rows over partitions while
     the first part keeps them from matching.
 
-    With ``split_hot_keys`` the left key values holding a large share of rows
-    (found by ``hot_key_values``) are split as well: their left rows get a
-    salt from a row hash, their right rows are repeated once per salt, and the
-    salt joins the key, so one key's rows spread over ``salts`` partitions.
+    ``hot_keys`` (for example from ``hot_key_values``) are key values holding
+    a large share of the left rows. Their left rows get a salt from a row
+    hash, their right rows are repeated once per salt, and the salt joins the
+    key, so one key's rows spread over ``salts`` partitions.
     """
     rename = rename or {}
     key_type = dict(left.dtypes)[left_key]
     lk, rk = F.col(left_key), F.col(right_key).cast(key_type)
-    hot = hot_key_values(left, left_key) if split_hot_keys else []
+    hot = list(hot_keys or [])
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     if hot:
         left_salt = F.when(lk.isin(hot), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import text
 from tessera.operators.keys import surrogate_keys
-from tessera.operators.lookup import broadcast_if_small, left_lookup
+from tessera.operators.lookup import broadcast_if_small, hot_key_values, left_lookup
 from tessera.operators.relational import current_versions, project_rename
 from tessera.plans import silver
 from tessera.schemas import DEFAULT_AS_OF
@@ -129,11 +129,12 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
     Both lookups split hot keys (best-selling products, the wholesale
     customer) over several partitions and scatter NULL keys.
     """
+    hot = hot_key_values(sales, ["sls_prd_key", "sls_cust_id"])
     with_product = left_lookup(
-        sales, dim_products, "sls_prd_key", "product_number", ["product_key"], split_hot_keys=True
+        sales, dim_products, "sls_prd_key", "product_number", ["product_key"], hot_keys=hot["sls_prd_key"]
     )
     with_both = left_lookup(
-        with_product, dim_customers, "sls_cust_id", "customer_id", ["customer_key"], split_hot_keys=True
+        with_product, dim_customers, "sls_cust_id", "customer_id", ["customer_key"], hot_keys=hot["sls_cust_id"]
     )
     return with_both.select(
         F.col("sls_ord_num").alias("order_number"),

@@ -322,10 +322,11 @@ def test_left_lookup_with_hot_and_null_keys(spark, split):
     right = spark.createDataFrame(
         [("HOT", 1), ("HOT", 2), ("K1", 3), ("K2", 4), (None, 5), ("NEVER", 6)], "rk string, v int"
     )
-    got = left_lookup(left, right, "k", "rk", ["v"], split_hot_keys=split)
+    hot = hot_key_values(left, ["k"])["k"] if split else None
+    got = left_lookup(left, right, "k", "rk", ["v"], hot_keys=hot)
     want = left.join(right, left["k"] == right["rk"], "left").select("id", "k", "v")
     assert sorted(map(tuple, got.select("id", "k", "v").fillna(-1, ["v"]).collect())) == sorted(
         map(tuple, want.fillna(-1, ["v"]).collect())
     )
     if split:
-        assert "HOT" in hot_key_values(left, "k")
+        assert "HOT" in hot
