@@ -56,8 +56,26 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _same(x: DataFrame, y: DataFrame) -> bool:
-    return x.exceptAll(y).limit(1).count() == 0 and y.exceptAll(x).limit(1).count() == 0
+def _state(edges: DataFrame) -> tuple:
+    """Row count and order-free hash of an edge set, to see whether a round changed it."""
+    h = F.xxhash64("a", "b").cast("decimal(38,0)")
+    return tuple(edges.agg(F.count("*"), F.sum(h)).first())
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """``(node, root)`` for every node of ``edges`` but the roots themselves.
+
+    ``edges`` has columns ``a`` and ``b`` with ``a > b``; the root is the
+    smallest node that can be reached.
+    """
+    current = materialize(edges.select("a", "b").distinct(), "graph-edges")
+    state = _state(current)
+    while state[0]:
+        step = materialize(_small_star(materialize(_large_star(current), "graph-edges")), "graph-edges")
+        before, state, current = state, _state(step), step
+        if before == state:
+            break
+    return current.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
 
 
 def connected_components(edges: DataFrame, node: str, link: str) -> DataFrame:
@@ -66,23 +84,11 @@ def connected_components(edges: DataFrame, node: str, link: str) -> DataFrame:
     ``edges`` holds ``node`` (orderable ids) and ``link`` columns; rows with a
     NULL link still introduce their node, as a component of its own.
     """
-    nodes = materialize(edges.where(F.col(node).isNotNull()).select(node).distinct(), "graph-nodes")
-    links = edges.where(F.col(node).isNotNull() & F.col(link).isNotNull()).select(node, link).distinct()
-    centre = links.groupBy(link).agg(F.min(node).alias("_c"))
-    current = materialize(
-        links.join(centre, link)
-        .select(F.col(node).alias("a"), F.col("_c").alias("b"))
-        .where(F.col("a") != F.col("b"))
-        .distinct(),
-        "graph-edges",
-    )
-    while True:
-        step = materialize(_large_star(current), "graph-edges")
-        step = materialize(_small_star(step), "graph-edges")
-        if _same(step, current):
-            break
-        current = step
-    roots = current.groupBy("a").agg(F.min("b").alias("_root"))
-    return nodes.join(roots, nodes[node] == roots["a"], "left").select(
-        F.col(node), F.coalesce(F.col("_root"), F.col(node)).alias("component")
+    edges = edges.where(F.col(node).isNotNull())
+    links = edges.where(F.col(link).isNotNull()).select(F.col(node).alias("a"), link)
+    centre = links.groupBy(link).agg(F.min("a").alias("b"))
+    roots = component_roots(links.join(centre, link).where("a != b"))
+    nodes = edges.select(F.col(node).alias("node")).distinct()
+    return nodes.join(roots, "node", "left").select(
+        F.col("node").alias(node), F.coalesce("root", "node").alias("component")
     )
