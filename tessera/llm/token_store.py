@@ -21,11 +21,13 @@ several times is found at its first place. An empty table makes an empty store.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,40 +42,81 @@ END_ID = 1
 #: Keys in one part of the index, about.
 PART_KEYS = 50_000
 #: Words whose ids a worker remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
+#: Texts that are encoded at a time.
+TEXTS = 2000
 
 
 class WordEncoder:
     """Encodes texts word by word, asking the tokenizer once for each different word.
 
-    Only for tokenizers that drop white space: a word's ids then don't depend on
-    its neighbours. A-Z are put in lower case first where the tokenizer does so
-    itself, unless the text may hold the string of a special token.
+    For tokenizers that drop white space, mark the last token of each word, and
+    end a word where its letters end: a word's ids then don't depend on its
+    neighbours. Where the tokenizer lower-cases, A-Z are lowered before words are
+    compared, but not in texts that may hold the string of a special token.
+
+    Known words and their ids are kept in flat arrays, some 30 bytes for each.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 65_536 else "<u4")
+        vocabulary = self.tokenizer.get_vocab()
+        self.kind = np.dtype("<u2" if len(vocabulary) <= 65_536 else "<u4")
         self.lowers = '"Lowercase"' in definition
-        self.known: dict[str, bytes] = {"": b""}
-
-    def _words(self, text: str) -> list[str]:
-        if self.lowers and "<|" not in text:
-            text = text.encode("utf-8", "replace").lower().decode()
-        return text.replace("\n", " ").split(" ")
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The raw ids of each text."""
-        split = [self._words(t) for t in texts]
-        new = list({w for words in split for w in words if w not in self.known})
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {"": b""}
-            new = list({w for words in split for w in words if w})
-        if new:
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for word, encoding in zip(new, found, strict=True):
-                self.known[word] = np.array(encoding.ids, self.kind).tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        suffix = json.loads(definition)["model"]["end_of_word_suffix"]
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for t, i in vocabulary.items() if t.endswith(suffix)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words = pa.array([], pa.string())
+        self.ids, self.sizes = np.zeros(0, self.kind), np.zeros(0, np.int64)
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Add new words; the place of each among the known ones."""
+        new = words.to_pylist()
+        # Words of letters alone are one piece each for the tokenizer, and go to it as one text.
+        alone = np.fromiter((w.lower().isalpha() for w in new), bool, len(new))
+        order = np.concatenate((np.flatnonzero(alone), np.flatnonzero(~alone)))
+        plain = [new[i] for i in order[: alone.sum()]]
+        ids, sizes = [self.ids], [self.sizes]
+        for k in range(0, len(plain), 10_000):
+            text = " ".join(plain[k:k + 10_000])
+            found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
+            ids.append(np.array(found.ids, self.kind))
+            sizes.append(np.diff(np.flatnonzero(self.ends_word[ids[-1]]), prepend=-1))
+        other = [new[i] for i in order[alone.sum():]]
+        for found in self.tokenizer.encode_batch_fast(other, add_special_tokens=False):
+            ids.append(np.array(found.ids, self.kind))
+            sizes.append(np.array([len(ids[-1])]))
+        places = np.empty(len(new), np.int64)
+        places[order] = len(self.words) + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words, words.take(pa.array(order))])
+        self.ids, self.sizes = np.concatenate(ids), np.concatenate(sizes)
+        return places
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, ``end_id`` behind each, and how many each text has."""
+        texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        if self.lowers:
+            texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        # A comma or full stop between a letter and a space is a word of its own.
+        texts = pc.replace_substring_regex(texts, r"([a-z])([,.]) ", r"\1 \2 ")
+        split = pc.split_pattern(texts, " ")
+        coded = split.flatten().dictionary_encode()
+        if len(self.words) + len(coded.dictionary) > REMEMBERED:
+            self._forget()
+        known = pc.index_in(coded.dictionary, value_set=self.words)
+        places = pc.fill_null(known, -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        places[places < 0] = self._learn(coded.dictionary.filter(known.is_null()))
+
+        at = places[coded.indices.to_numpy()]
+        sizes = self.sizes[at]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        starts = (np.cumsum(self.sizes) - self.sizes)[at]
+        ids = self.ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
+        text_ends = ends[split.offsets.to_numpy()[1:] - split.offsets[0].as_py()]
+        return np.insert(ids, text_ends, end_id), np.diff(text_ends, prepend=0) + 1
 
 
 _encoders: dict[int, WordEncoder] = {}
@@ -100,21 +143,21 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if key not in _encoders:
+            # Spark runs a worker per core; threads of the tokenizer's own only cost memory.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
             _encoders.clear()
             _encoders[key] = WordEncoder(definition.value)
         encoder, file = _encoders[key], TaskContext.get().partitionId()
-        end = np.array([end_id], encoder.kind).tobytes()
         path = stream = None
         at = 0
         for batch in batches:
             if stream is None:
                 path, stream = create_file(f"{folder}/ids", f".u{8 * encoder.kind.itemsize}")
-            sizes = []
-            for k in range(0, batch.num_rows, 200):
-                texts = [t or "" for t in batch.column(1)[k:k + 200].to_pylist()]
-                raw = [ids + end for ids in encoder.encode(texts)]
-                stream.write(b"".join(raw))
-                sizes += [len(r) // encoder.kind.itemsize for r in raw]
+            sizes: list[int] = []
+            for k in range(0, batch.num_rows, TEXTS):
+                ids, counts = encoder.encode(batch.column(1)[k:k + TEXTS], end_id)
+                stream.write(ids.tobytes())
+                sizes += counts.tolist()
             offsets = at + np.cumsum([0, *sizes])
             at = int(offsets[-1])
             yield pa.RecordBatch.from_pydict({
