@@ -112,10 +112,13 @@ def fit_languages(
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.col(id_col).alias("id")
     )
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"))
+    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    if not sizes:
+        return LanguageModel([], *(np.zeros((0, DIMENSIONS), np.float32),) * 3)
+    wanted = F.create_map(*(F.lit(x) for s, n in sizes.items() for x in (s, per_language / n)))
     draw = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000
     sample = materialize(
-        rows.join(sizes, "lang").where(draw < per_language / F.col("n")).select("lang", "text"),
+        rows.where(draw < F.element_at(wanted, F.col("lang"))).select("lang", "text"),
         "language-sample",
     )
 
