@@ -35,7 +35,7 @@ SMALLEST_SHARE = 0.001
 #: Weights follow the sources' text lengths to this power: below 1, small sources gain.
 TEMPERATURE = 0.5
 #: Documents in one bucket of the random order, about.
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 10_000
 
 
 def period_shares(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:

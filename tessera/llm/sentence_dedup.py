@@ -81,8 +81,10 @@ def without_repeated_passages(
         rows.mapInArrow(runs_of, f"run bigint, id {kind}, row bigint, at int"), "sentence-runs"
     )
     place = F.struct("id", "row", "at")
-    repeated = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    later = runs.join(repeated.where("first != last").drop("last"), "run").where(place != F.col("first"))
+    found = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    # Written out, so that Spark can split a run that very many documents share.
+    repeated = materialize(found.where("first != last").select("run", "first"), "sentence-runs")
+    later = runs.join(repeated, "run").where(place != F.col("first"))
     removed = later.groupBy("row").agg(F.collect_set("at").alias("runs"))
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

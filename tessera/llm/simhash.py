@@ -115,8 +115,12 @@ def near_duplicates(
         & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other.fingerprint"))) <= max_distance)
     ).select(F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b"))
     roots = component_roots(links.distinct())
-    classes = nodes.join(roots, "node", "left").select(
-        "fingerprint", F.coalesce("root", "node").alias("component_id")
+    # Written out, so that Spark can split a fingerprint that very many documents share.
+    classes = materialize(
+        nodes.join(roots, "node", "left").select(
+            "fingerprint", F.coalesce("root", "node").alias("component_id")
+        ),
+        "simhash",
     )
     return marked.join(classes, "fingerprint", "left").select(id_col, "fingerprint", "component_id")
 

@@ -184,9 +184,9 @@ def repeated_windows(
     cores = blocks.groupBy("core").agg(
         F.count("*").alias("n"), (F.min("hull") != F.max("hull")).alias("mixed")
     )
-    shared = materialize(
-        blocks.join(cores.where("n > 1").select("core", "mixed"), "core"), "block-ranks"
-    )
+    # Written out, so that Spark can split a core that very many documents share.
+    cores = materialize(cores.where("n > 1").select("core", "mixed"), "block-ranks")
+    shared = materialize(blocks.join(cores, "core"), "block-ranks")
     kinds = materialize(
         shared.where("mixed").groupBy("core", "hull").agg(
             F.count("*").alias("n"), F.min(F.struct("row", "end")).alias("at")
