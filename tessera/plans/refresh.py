@@ -6,7 +6,8 @@ again with the same inputs writes the same contents. Each layer is read back
 from what the previous layer committed, which also cuts the lineage between
 layers. Both gold dimensions are materialised before the fact is built from
 them, so the fact's surrogate keys are exactly those the stored dimensions
-carry. The stored gold tables are also published as the temporary views
+carry, and all three become current together: whoever reads during a refresh, or
+after one that stopped, finds dimensions and fact of one run. The stored gold tables are also published as the temporary views
 ``gold_dim_customers``, ``gold_dim_products`` and ``gold_fact_sales``.
 """
 
@@ -75,14 +76,18 @@ def run_refresh(
     rejects = checks.rejected_sales_reasons(s["crm_sales_details"], s["crm_prd_info"], s["crm_cust_info"])
     written[("silver", "crm_sales_details_rejects")] = wh.full_refresh(rejects, "silver", "crm_sales_details_rejects")
 
-    dim_p = gold.build_dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
-    written[("gold", "dim_products")] = wh.full_refresh(dim_p, "gold", "dim_products", GOLD["dim_products"])
-    dim_c = gold.build_dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
-    written[("gold", "dim_customers")] = wh.full_refresh(dim_c, "gold", "dim_customers", GOLD["dim_customers"])
-    stored_p = spark.read.parquet(written[("gold", "dim_products")])
-    stored_c = spark.read.parquet(written[("gold", "dim_customers")])
-    fact = gold.build_fact_sales(s["crm_sales_details"], stored_p, stored_c)
-    written[("gold", "fact_sales")] = wh.full_refresh(fact, "gold", "fact_sales", GOLD["fact_sales"])
+    # Both dimensions and the fact become current together: surrogate keys only fit their own run.
+    staged = wh.full_refresh_many([
+        (gold.build_dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
+         "gold", "dim_products", GOLD["dim_products"]),
+        (gold.build_dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
+         "gold", "dim_customers", GOLD["dim_customers"]),
+    ], staged=True)
+    dims = {name: spark.read.parquet(path) for (_, name), path in staged.items()}
+    fact = gold.build_fact_sales(s["crm_sales_details"], dims["dim_products"], dims["dim_customers"])
+    staged[("gold", "fact_sales")] = wh.full_refresh(fact, "gold", "fact_sales", GOLD["fact_sales"], staged=True)
+    wh.release("gold", {name: path for (_, name), path in staged.items()})
+    written.update(staged)
     for name in GOLD:
         wh.publish_view(spark.read.parquet(written[("gold", name)]), f"gold_{name}")
     return wh, written

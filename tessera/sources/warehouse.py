@@ -6,8 +6,14 @@ Spark's job commit writes ``_SUCCESS`` only when all tasks have finished, so a
 version without it is incomplete and never read. The current contents of a
 table are its newest committed version, and a write that fails half-way leaves
 the previous contents in place. Nothing is ever deleted; old versions can be
-expired by a separate retention job. When a catalog is available the table is
-also (re)registered there, pointing at the new version.
+expired by a separate retention job.
+
+Tables that only make sense together are staged first, in folders ``s=<id>``
+that nobody reads, and then released together: one small table names the staged
+version of each, and its commit makes all of them current at once.
+
+The catalog holds each table as a view of its current contents, appended rows
+included; replacing a view never leaves a moment without the table.
 """
 
 from __future__ import annotations
@@ -23,6 +29,10 @@ from pyspark.sql import types as T
 from tessera.schemas import TEXT_LIMIT, text_columns
 
 
+#: The table of each layer that names the versions released together.
+RELEASES = "releases"
+
+
 class TextLimitError(ValueError):
     """A text value is longer than the declared column limit."""
 
@@ -49,6 +59,11 @@ def check_text_limit(df: DataFrame, limit: int = TEXT_LIMIT) -> dict[str, int]:
     return {r["column_name"]: r["violations"] for r in text_limit_violations(df, limit).collect()}
 
 
+def _run_id(path: str) -> str:
+    """The run id in the name of a version or increment folder."""
+    return path.rstrip("/").rsplit("=", 1)[-1]
+
+
 class Warehouse:
     """Layered tables under one root folder (a shared, durable location)."""
 
@@ -80,21 +95,33 @@ class Warehouse:
                     found.append(p.toString())
         return sorted(found)
 
-    def current_path(self, layer: str, name: str) -> str | None:
+    def _current(self, layer: str, name: str) -> tuple[str | None, str]:
+        """The current version's path, and the run id from which it has been current."""
         versions = self.committed_versions(layer, name)
-        return versions[-1] if versions else None
+        path = versions[-1] if versions else None
+        since = _run_id(path) if path else ""
+        releases = self.committed_versions(layer, RELEASES) if name != RELEASES else []
+        for release in reversed(releases):
+            if _run_id(release) < since:
+                break
+            row = self.spark.read.parquet(release).where(F.col("name") == name).first()
+            if row:
+                return row["path"], _run_id(release)
+        return path, since
+
+    def current_path(self, layer: str, name: str) -> str | None:
+        return self._current(layer, name)[0]
 
     def committed_increments(self, layer: str, name: str) -> list[str]:
         """Committed appended increments written after the current version."""
-        current = self.current_path(layer, name)
+        current, since = self._current(layer, name)
         if current is None:
             return []
-        base = current.rsplit("/", 1)[-1].removeprefix("v=")
         fs, hpath, jvm = self._fs(self.table_dir(layer, name))
         found = []
         for status in fs.listStatus(hpath):
             p = status.getPath()
-            if status.isDirectory() and p.getName().startswith("a=") and p.getName()[2:] > base:
+            if status.isDirectory() and p.getName().startswith("a=") and _run_id(p.getName()) > since:
                 if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
                     found.append(p.toString())
         return sorted(found)
@@ -109,13 +136,15 @@ class Warehouse:
         text_limit: int | None = None,
         partition_by: list[str] | None = None,
         register: bool | None = None,
+        staged: bool = False,
     ) -> str:
         """Replace a table's contents with ``df``; returns the new version path.
 
         ``schema`` casts and orders the columns by name before writing, so a
         column can never land in another column's place. With ``text_limit``
         the write is refused, before anything is written, when a text value is
-        longer than the limit.
+        longer than the limit. A ``staged`` version is not current until
+        ``release`` names it.
         """
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -123,17 +152,26 @@ class Warehouse:
             bad = {c: n for c, n in check_text_limit(df, text_limit).items() if n}
             if bad:
                 raise TextLimitError(f"{layer}.{name}: values over {text_limit} characters in {bad}")
-        path = f"{self.table_dir(layer, name)}/v={new_run_id()}"
+        path = f"{self.table_dir(layer, name)}/{'s' if staged else 'v'}={new_run_id()}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        if self.register if register is None else register:
-            self._register(layer, name, path)
+        if not staged and (self.register if register is None else register):
+            self._register(layer, name)
         return path
 
+    def release(self, layer: str, paths: dict[str, str]) -> None:
+        """Make staged versions current together; ``paths`` maps tables to them."""
+        rows = self.spark.createDataFrame(list(paths.items()), "name string, path string")
+        self.full_refresh(rows.coalesce(1), layer, RELEASES, register=False)
+        if self.register:
+            for name in paths:
+                self._register(layer, name)
+
     def full_refresh_many(
-        self, items: list[tuple[DataFrame, str, str, T.StructType | None]], parallel: int = 8
+        self, items: list[tuple[DataFrame, str, str, T.StructType | None]], parallel: int = 8,
+        staged: bool = False,
     ) -> dict[tuple[str, str], str]:
         """Fully refresh several independent tables, their writes running concurrently.
 
@@ -145,13 +183,13 @@ class Warehouse:
         """
         def write(item):
             df, layer, name, schema = item
-            return (layer, name), self.full_refresh(df, layer, name, schema, register=False)
+            return (layer, name), self.full_refresh(df, layer, name, schema, register=False, staged=staged)
 
         with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(items)))) as pool:
             results = dict(pool.map(write, items))
-        if self.register:
-            for (layer, name), path in results.items():
-                self._register(layer, name, path)
+        if self.register and not staged:
+            for layer, name in results:
+                self._register(layer, name)
         return results
 
     def declare(self, layer: str, name: str, schema: T.StructType) -> str:
@@ -175,16 +213,19 @@ class Warehouse:
         ])
         path = f"{self.table_dir(layer, name)}/a={new_run_id()}"
         aligned.write.mode("errorifexists").parquet(path)
+        if self.register:
+            self._register(layer, name)
         return path
 
-    def _register(self, layer: str, name: str, path: str) -> None:
+    def _register(self, layer: str, name: str) -> None:
+        """Point the catalog's view of a table at its current contents."""
         spark = self.spark
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
-        qualified = f"`{layer}`.`{name}`"
-        if spark.catalog.tableExists(f"{layer}.{name}"):
-            spark.sql(f"DROP TABLE {qualified}")
-        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
-        spark.catalog.refreshTable(f"{layer}.{name}")
+        parts = [f"SELECT * FROM parquet.`{self.current_path(layer, name)}`"]
+        if increments := self.committed_increments(layer, name):
+            folders = ",".join(p.rsplit("/", 1)[-1] for p in increments)
+            parts.append(f"SELECT * FROM parquet.`{self.table_dir(layer, name)}/{{{folders}}}`")
+        spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS {' UNION ALL '.join(parts)}")
 
     # -- reads ---------------------------------------------------------------
     def read(self, layer: str, name: str) -> DataFrame:
@@ -193,8 +234,8 @@ class Warehouse:
         if path is None:
             raise FileNotFoundError(f"no committed version of {layer}.{name} under {self.root}")
         base = self.spark.read.parquet(path)
-        for inc in self.committed_increments(layer, name):
-            base = base.unionByName(self.spark.read.schema(base.schema).parquet(inc))
+        if increments := self.committed_increments(layer, name):
+            base = base.unionByName(self.spark.read.schema(base.schema).parquet(*increments))
         return base
 
     def publish_view(self, df: DataFrame, name: str) -> None:

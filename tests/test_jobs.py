@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from collections import Counter
@@ -138,6 +139,36 @@ def test_refresh_rerun_leaves_same_contents(spark, sf, scratch):
     assert orphan.count() == 0
 
 
+def test_stopped_refresh_keeps_gold_tables_of_one_run(spark, scratch, monkeypatch):
+    first, second, root = (os.path.join(scratch, d) for d in ("first", "second", "wh"))
+    for name in BRONZE:
+        df = read_bronze(spark, data_dir("sf0.001"), name)
+        df.write.parquet(os.path.join(first, f"{name}.parquet"))
+        if name == "crm_cust_info":
+            # A made-up customer with the lowest id, which shifts every surrogate key.
+            extra = [(1, "CU00000000001", "Ann", "Lee", "S", "F", dt.date(2020, 1, 1))]
+            df = df.unionByName(spark.createDataFrame(extra, BRONZE[name]))
+        df.write.parquet(os.path.join(second, f"{name}.parquet"))
+
+    def customer_per_line():
+        fact, customers = (wh.read("gold", t) for t in ("fact_sales", "dim_customers"))
+        catalog = spark.table("gold.fact_sales").join(spark.table("gold.dim_customers"), "customer_key")
+        joined = fact.join(customers, "customer_key").select("order_number", "customer_id")
+        assert rows_of_spark(catalog.select("order_number", "customer_id")) == rows_of_spark(joined)
+        return rows_of_spark(joined)
+
+    wh, _ = refresh.run_refresh(spark, first, root=root)
+    before = customer_per_line()
+    with monkeypatch.context() as patch:
+        patch.setattr(gold, "build_fact_sales", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            refresh.run_refresh(spark, second, root=root)
+    assert customer_per_line() == before
+    refresh.run_refresh(spark, second, root=root)
+    assert customer_per_line() == before
+    assert wh.read("gold", "dim_customers").where("customer_id = 1").count() == 1
+
+
 def test_refresh_can_refuse_over_long_text(spark, scratch):
     raw = os.path.join(scratch, "raw")
     for name in BRONZE:

@@ -74,6 +74,8 @@ def test_store_declare_refresh_append_read(spark, scratch):
     wh.append(spark.createDataFrame([("CU-1",)], "cid string"), "bronze", "erp_loc_a101")
     got = wh.read("bronze", "erp_loc_a101").collect()
     assert [(r.cid, r.cntry) for r in got] == [("CU-1", None)]
+    wh.append(spark.createDataFrame([("CU-3",)], "cid string"), "bronze", "erp_loc_a101")
+    assert spark.table("bronze.erp_loc_a101").count() == wh.read("bronze", "erp_loc_a101").count() == 2
     first = wh.full_refresh(spark.createDataFrame([("CU-2", "DE")], schema), "bronze", "erp_loc_a101", schema)
     assert [(r.cid, r.cntry) for r in wh.read("bronze", "erp_loc_a101").collect()] == [("CU-2", "DE")]
     assert spark.table("bronze.erp_loc_a101").count() == 1
