@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -44,9 +44,9 @@ def hot_key_values(
         F.inline(F.array(*[F.struct(F.lit(c).alias("_c"), F.col(c).cast("string").alias("_v")) for c in columns]))
     )
     counts = pairs.where(F.col("_v").isNotNull()).groupBy("_c", "_v").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per sampled (column, value): the per-column total spans a small table.
-    total = F.sum("_n").over(Window.partitionBy("_c"))
-    hot = counts.withColumn("_t", total).where(F.col("_n") >= F.lit(share) * F.col("_t"))
+    # One total per column, so the broadcast side has as many rows as ``columns``.
+    totals = counts.groupBy("_c").agg(F.sum("_n").alias("_t"))
+    hot = counts.join(F.broadcast(totals), "_c").where(F.col("_n") >= F.lit(share) * F.col("_t"))
     found: dict[str, list] = {c: [] for c in columns}
     for r in hot.select("_c", "_v").collect():
         found[r["_c"]].append(_typed(r["_v"], types[r["_c"]]))

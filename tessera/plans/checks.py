@@ -305,7 +305,7 @@ def rejected_sales_reasons(sales: DataFrame, products: DataFrame, customers: Dat
     reasons = [
         ("no_order_date", F.col("sls_order_dt").isNull()),
         ("bad_price", price.isNull() | (price <= 0)),
-        ("bad_amount", amount.isNull() | (amount <= 0) | (amount != qty * price)),
+        ("bad_amount", amount.isNull() | (amount <= 0) | (amount != measures.product(qty, price))),
         ("bad_quantity", qty.isNull() | (qty <= 0)),
         ("unknown_product", F.col("_pf").isNull()),
         ("unknown_customer", F.col("_cf").isNull()),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import dates
@@ -25,7 +25,6 @@ HEAVY_HITTER_SHARE = 0.01
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 7
 FORECAST_HORIZON = 3
-FORECAST_HISTORY_MONTHS = 24
 
 
 def approx_distinct_customers_monthly(
@@ -96,15 +95,18 @@ def stratified_sales_sample(
 ) -> DataFrame:
     """A reproducible Bernoulli sample of cleansed sales lines within each order year.
 
-    Every stratum uses the same fraction, so one seeded Bernoulli draw per
-    row samples each year independently at that rate.
+    Each line is drawn by a hash of its values, the seed and its number among
+    equal lines, so the sample depends on the data alone and not on how files
+    are split. Every year is sampled at the same rate.
     """
-    s = silver.silver_sales(spark, source_dir, as_of)
-    return s.sample(withReplacement=False, fraction=fraction, seed=seed).select(
-        F.year("sls_order_dt").cast("int").alias("order_year"),
+    columns = [
         "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
         "sls_sales", "sls_quantity", "sls_price",
-    )
+    ]
+    equal = silver.silver_sales(spark, source_dir, as_of).groupBy(*columns).agg(F.count("*").alias("_n"))
+    lines = equal.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+    draw = F.pmod(F.xxhash64(*columns, "_copy", F.lit(seed)), F.lit(1_000_000_007)) / 1_000_000_007
+    return lines.where(draw < fraction).select(F.year("sls_order_dt").cast("int").alias("order_year"), *columns)
 
 
 def monthly_category_series(star: dict[str, DataFrame]) -> DataFrame:
@@ -126,16 +128,14 @@ def monthly_category_series(star: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def forecast_series(series: DataFrame, horizon: int = FORECAST_HORIZON, history: int = FORECAST_HISTORY_MONTHS) -> DataFrame:
-    """Least-squares linear trend per category over its last ``history`` months.
+def forecast_series(series: DataFrame, horizon: int = FORECAST_HORIZON) -> DataFrame:
+    """Least-squares linear trend per category over all of its months.
 
     The fit is closed-form from per-category sums, so it is one aggregation;
     forecasts below zero are clipped to zero.
     """
     idx = (F.year("order_month") * 12 + F.month("order_month")).cast("double")
-    w = Window.partitionBy("category").orderBy(F.col("order_month").desc())
-    recent = series.withColumn("_x", idx).withColumn("_age", F.row_number().over(w)).where(F.col("_age") <= history)
-    stats = recent.groupBy("category").agg(
+    stats = series.withColumn("_x", idx).groupBy("category").agg(
         F.count(F.lit(1)).cast("double").alias("n"),
         F.sum("_x").alias("sx"), F.sum("revenue").alias("sy"),
         F.sum(F.col("_x") * F.col("revenue")).alias("sxy"), F.sum(F.col("_x") * F.col("_x")).alias("sxx"),

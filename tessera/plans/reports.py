@@ -499,12 +499,15 @@ FROM y a LEFT JOIN y b ON a.category IS NOT DISTINCT FROM b.category AND a.order
 def sales_rollup_cube(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Revenue by category and country with subtotals and a grand total."""
     star = gold.star_schema(spark, source_dir, as_of)
-    f = _fact_with(star, products=["category"], customers=["country"])
-    return f.cube("category", "country").agg(
+    # Summed per category and country first: the cube then repeats a few rows, not every line.
+    pairs = _fact_with(star, products=["category"], customers=["country"]).groupBy("category", "country").agg(
+        F.sum("sales_amount").alias("revenue"), F.count(F.lit(1)).alias("lines")
+    )
+    return pairs.cube("category", "country").agg(
         (F.grouping("category") == 1).alias("category_total"),
         (F.grouping("country") == 1).alias("country_total"),
-        F.sum("sales_amount").cast("bigint").alias("revenue"),
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("revenue").cast("bigint").alias("revenue"),
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
     ).select("category", "country", "category_total", "country_total", "revenue", "lines")
 
 

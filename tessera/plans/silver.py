@@ -175,8 +175,17 @@ def silver_sales(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFA
 def silver_sales_as_written(
     spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The older sales load, kept for parity runs against historical output."""
-    return clean_sales(read_bronze(spark, source_dir, "crm_sales_details"), as_of, as_written=True)
+    """The older sales load, kept for parity runs against historical output.
+
+    It fails on impossible dates, and does so before it returns: a later action
+    that reads no date column would otherwise succeed.
+    """
+    raw = read_bronze(spark, source_dir, "crm_sales_details")
+    for name in ("sls_order_dt", "sls_ship_dt", "sls_due_dt"):
+        impossible = F.col(name).between(10_000_000, 99_999_999) & dates.int_to_date(name).isNull()
+        if row := raw.where(impossible).select(name).first():
+            raise ValueError(f"{name} holds an impossible date: {row[0]}")
+    return clean_sales(raw, as_of, as_written=True)
 
 
 def _int_date_sql(c: str) -> str:

@@ -70,8 +70,13 @@ def test_heavy_hitters_report_every_frequent_product(spark, sf):
 
 def test_stratified_sample_laws(spark, sf):
     a = estimates.stratified_sales_sample(spark, sf)
-    b = estimates.stratified_sales_sample(spark, sf)
-    assert rows_of_spark(a) == rows_of_spark(b)
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        b = rows_of_spark(estimates.stratified_sales_sample(spark, sf))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    assert rows_of_spark(a) == b
     full = silver.silver_sales(spark, sf).withColumn("order_year", F.year("sls_order_dt").cast("int"))
     source = rows_of_spark(full.select(*a.columns))
     kept = rows_of_spark(a)
@@ -91,7 +96,7 @@ def test_forecast_matches_least_squares(spark, sf):
     for r in series.collect():
         hist.setdefault(r.category, []).append((r.order_month, r.revenue))
     for r in got:
-        points = sorted(hist[r.category])[-estimates.FORECAST_HISTORY_MONTHS:]
+        points = sorted(hist[r.category])
         xs = np.array([m.year * 12 + m.month for m, _ in points], dtype=float)
         ys = np.array([v for _, v in points], dtype=float)
         if len(xs) > 1:

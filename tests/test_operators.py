@@ -114,6 +114,16 @@ REPAIRS = [
 ]
 
 
+def test_amounts_beyond_32_bits_become_null(spark):
+    # Made-up measures whose products need more than 32 bits.
+    df = spark.createDataFrame([(5, 2_000_000_000, 3), (2_000_000_000, 2, 5)], "a int, q int, p int")
+    got = df.select(
+        measures.repair_amount("a", "q", "p"), measures.amounts_disagree("a", "q", "p"),
+        measures.amounts_disagree_as_written("a", "q", "p"),
+    ).collect()
+    assert [tuple(r) for r in got] == [(None, True, True), (10, True, True)]
+
+
 def test_amount_and_price_repair_read_raw_values(spark):
     df = spark.createDataFrame([r[:3] for r in REPAIRS], "a int, q int, p int")
     got = df.select(measures.repair_amount("a", "q", "p"), measures.repair_price("a", "q", "p")).collect()
