@@ -2,7 +2,7 @@
 
 A field enclosed in double quotes may hold commas, and a doubled quote inside
 it stands for one quote. Parsing is a regular-expression split evaluated by
-the JVM, so landing lines never passes through Python.
+the JVM, so landing lines never pass through Python.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import ColumnOrName, col
 
-# A comma followed by an even number of double quotes up to the end of the
-# line lies outside any quoted field.
-_FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field and the comma behind it: enclosed in double quotes, or else up to the next
+# comma. A quote inside a field encloses nothing.
+_FIELD = r'("(?:[^"]++|"")*+"|[^,]*),'
+
 
 def strip_final_cr(line: ColumnOrName) -> Column:
     """Drop one final carriage return left by CRLF files."""
-    return F.regexp_replace(col(line), "\r$", "")
+    return F.regexp_replace(col(line), r"\r\z", "")
 
 
 def split_fields(line: ColumnOrName) -> Column:
@@ -28,7 +29,8 @@ def split_fields(line: ColumnOrName) -> Column:
     quote need the quote-aware pattern.
     """
     line = col(line)
-    return F.when(line.contains('"'), F.split(line, _FIELD_SEPARATOR, -1)).otherwise(F.split(line, ",", -1))
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), F.lit(1))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def unquote(field: Column) -> Column:
@@ -57,13 +59,13 @@ def integer_text_ok(value: Column, bits: int = 32) -> Column:
 
 def is_integer_text(value: Column) -> Column:
     """True for an optional minus sign followed by digits."""
-    return value.rlike(r"^-?[0-9]+$")
+    return value.rlike(r"^-?[0-9]+\z")
 
 
 def iso_date_or_reject(value: Column) -> tuple[Column, Column]:
     """Parse ``YYYY-MM-DD`` text: (date, ok flag). Empty (NULL) is accepted as NULL."""
     typed = F.when(
-        value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(value, "yyyy-MM-dd")
+        value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(value, "yyyy-MM-dd")
     )
     ok = value.isNull() | typed.isNotNull()
     return typed, ok

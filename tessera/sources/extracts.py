@@ -102,7 +102,7 @@ def parse_customer_lines(lines: DataFrame) -> DataFrame:
     vals = lines.select("*", csv.parse_fields(F.col("line")).alias("_vals"))
     v = F.col("_vals")
     raw_id = F.get(v, 0)
-    cst_id = F.when(raw_id.rlike(r"^[0-9]+$"), raw_id.try_cast("bigint"))
+    cst_id = F.when(raw_id.rlike(r"^[0-9]+\z"), raw_id.try_cast("bigint"))
     created, created_ok = csv.iso_date_or_reject(F.get(v, 6))
     reason = (
         F.when(_blank(F.col("line")), F.lit("blank_line"))

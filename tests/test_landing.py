@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from tessera.plans import landing
 from tessera.schemas import CUSTOMER_EXTRACT_COLUMNS, SALES_EXTRACT_COLUMNS
+from tessera.sources import extracts
 
 INT = re.compile(r"^-?[0-9]+$")
 
@@ -76,6 +77,18 @@ def test_land_bronze_extracts_matches_plain_python(spark, sf):
     assert got == expected_sales(_rows(sf))
 
 
+def test_quotes_inside_fields_and_final_carriage_returns(spark):
+    # Made-up lines: a quote inside a field, a quoted comma, a doubled quote, one and two final returns.
+    tail = "1,20200101,20200102,20200103,6,2,3"
+    texts = [f'SO1,AB"C,{tail}', f'"S,1","a""b",{tail}\r', f"SO3,P,{tail}\r\r", f'"SO4,P,{tail}']
+    rows = [("crm/sales_details_20200101_0000001.csv", i + 2, dt.datetime(2020, 1, 2), t) for i, t in enumerate(texts)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, landed_at timestamp_ntz, line string")
+    accepted, rejected = extracts.land_sales(lines)
+    got = {r.line_no: (r.sls_ord_num, r.sls_prd_key, r.sls_price) for r in accepted.collect()}
+    assert got == {2: ("SO1", 'AB"C', 3), 3: ("S,1", 'a"b', 3), 5: ('"SO4', "P", 3)}
+    assert [(r.line_no, r.reason) for r in rejected.collect()] == [(4, "bad_sls_price")]
+
+
 def test_landed_columns_follow_declared_order(spark):
     df = landing.land_bronze_extracts(spark, data_dir("sf0.001"))
     assert df.columns == ["file_name", "line_no", *SALES_EXTRACT_COLUMNS]
