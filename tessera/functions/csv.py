@@ -33,12 +33,16 @@ def split_fields(line: ColumnOrName) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
-def unquote(field: Column) -> Column:
-    """Field value: quotes removed, doubled quotes undone, empty as NULL."""
+def text_value(field: Column) -> Column:
+    """Field value: quotes removed, doubled quotes undone; only a bare empty field is NULL."""
     inner = F.regexp_extract(field, r'^"(.*)"$', 1)
     quoted = field.rlike(r'^".*"$')
-    value = F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-    return F.nullif(value, F.lit(""))
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(F.nullif(field, F.lit("")))
+
+
+def unquote(field: Column) -> Column:
+    """As ``text_value``, but a quoted empty field is NULL as well."""
+    return F.nullif(text_value(field), F.lit(""))
 
 
 def field(fields: Column, index: int) -> Column:

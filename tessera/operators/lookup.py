@@ -63,6 +63,7 @@ def left_lookup(
     null_spread: int = 256,
     hot_keys: list | None = None,
     salts: int = HOT_SALTS,
+    valid_on: tuple[str, str, str] | None = None,
 ) -> DataFrame:
     """Left outer equi-join adding ``take`` columns from ``right``.
 
@@ -81,6 +82,10 @@ def left_lookup(
     a large share of the left rows. Their left rows get a salt from a row
     hash, their right rows are repeated once per salt, and the salt joins the
     key, so one key's rows spread over ``salts`` partitions.
+
+    ``valid_on`` names a date of ``left`` and the first and last valid date of
+    ``right`` (a NULL last date is open, a NULL first date never valid): only the
+    versions valid on that date match.
     """
     rename = rename or {}
     key_type = dict(left.dtypes)[left_key]
@@ -97,6 +102,7 @@ def left_lookup(
         F.lit(False).alias("_lk_null"),
         rk.alias("_lk"),
         right_salt.alias("_salt"),
+        *([F.col(valid_on[1]).alias("_from"), F.col(valid_on[2]).alias("_to")] if valid_on else []),
         *[F.col(c).alias(rename.get(c, c)) for c in take],
     )
     spread = F.pmod(row_hash, F.lit(null_spread)).cast(key_type)
@@ -107,8 +113,11 @@ def left_lookup(
         left_salt.cast("int").alias("_salt"),
     )
     cond = (lft["_lk_null"] == r["_lk_null"]) & (lft["_lk"] == r["_lk"]) & (lft["_salt"] == r["_salt"])
+    if valid_on:
+        day = lft[valid_on[0]]
+        cond &= (r["_from"] <= day) & (r["_to"].isNull() | (r["_to"] >= day))
     joined = lft.join(r, cond, "left")
     helpers = ["_lk_null", "_lk", "_salt"]
     for h in helpers:
         joined = joined.drop(lft[h]).drop(r[h])
-    return joined
+    return joined.drop("_from", "_to") if valid_on else joined

@@ -452,19 +452,15 @@ def fact_orphan_lookups(spark: SparkSession, source_dir: str, as_of: dt.datetime
     sales = silver.silver_sales(spark, source_dir, as_of)
     dp = gold.dim_products(spark, source_dir, as_of).select(F.col("product_number").alias("_k"))
     dc = gold.dim_customers(spark, source_dir, as_of).select(F.col("customer_id").alias("_k"))
-    prod = (
-        sales.join(dp, sales["sls_prd_key"] == dp["_k"], "left_anti")
-        .groupBy(F.col("sls_prd_key").alias("value"))
-        .agg(F.count(F.lit(1)).alias("sales_rows"))
-        .select(F.lit("product").alias("kind"), "value", "sales_rows")
-    )
-    cust = (
-        sales.join(dc, sales["sls_cust_id"] == dc["_k"], "left_anti")
-        .groupBy(F.col("sls_cust_id").cast("string").alias("value"))
-        .agg(F.count(F.lit(1)).alias("sales_rows"))
-        .select(F.lit("customer").alias("kind"), "value", "sales_rows")
-    )
-    return prod.unionByName(cust)
+
+    def without_match(kind: str, key: str, dim: DataFrame) -> DataFrame:
+        # Lines are counted per key first, so that a hot key joins as one row.
+        per_key = sales.groupBy(key).agg(F.count(F.lit(1)).alias("sales_rows"))
+        return per_key.join(dim, per_key[key] == dim["_k"], "left_anti").select(
+            F.lit(kind).alias("kind"), F.col(key).cast("string").alias("value"), "sales_rows"
+        )
+
+    return without_match("product", "sls_prd_key", dp).unionByName(without_match("customer", "sls_cust_id", dc))
 
 
 FACT_ORPHAN_LOOKUPS_SQL = f"""
@@ -486,11 +482,7 @@ def warehouse_reconciliation(spark: SparkSession, source_dir: str, as_of: dt.dat
     raw_cust = read_bronze(spark, source_dir, "crm_cust_info")
     silver_sales = silver.silver_sales(spark, source_dir, as_of)
     silver_cust = silver.silver_customers(spark, source_dir, as_of)
-    fact = star["fact_sales"]
-    dim_c = star["dim_customers"]
-    fact_ids = fact.join(
-        dim_c.select("customer_key", "customer_id"), "customer_key", "left"
-    )
+    fact_ids = star.fact(customers=["customer_id"])
 
     def stage(name, df, amount, cust_id):
         total = F.sum(F.col(amount)).cast("bigint") if amount else F.lit(None).cast("bigint")
@@ -506,7 +498,7 @@ def warehouse_reconciliation(spark: SparkSession, source_dir: str, as_of: dt.dat
         stage("gold_fact_sales", fact_ids, "sales_amount", "customer_id"),
         stage("bronze_customers", raw_cust, None, "cst_id"),
         stage("silver_customers", silver_cust, None, "cst_id"),
-        stage("gold_dim_customers", dim_c, None, "customer_id"),
+        stage("gold_dim_customers", star.dim_customers, None, "customer_id"),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -11,8 +11,11 @@ from tessera.operators.graph import connected_components
 from tessera.operators.versions import with_validity_ranges
 from tessera.plans import silver
 from tessera.plans.reports import rfm_measures
-from tessera.schemas import DEFAULT_AS_OF
-from tessera.sources.tables import read_bronze
+from tessera.schemas import CUSTOMER_EXTRACT_COLUMNS, DEFAULT_AS_OF
+from tessera.session import materialize, scratch_path
+from tessera.sources import extracts
+from tessera.sources.tables import read_bronze, read_extract_lines
+from tessera.sources.warehouse import Warehouse
 
 SEGMENTS = 4
 SEGMENT_SEED = 11
@@ -66,29 +69,85 @@ def _ranges(versions: DataFrame) -> DataFrame:
     return ranged.select(*HISTORY_COLUMNS)
 
 
-def build_customer_history(raw: DataFrame) -> DataFrame:
-    """Every dated version of each customer with validity range and current flag."""
-    versions = _one_row_per_version(raw)
-    cleaned = versions.select(
+def _cleaned(versions: DataFrame) -> DataFrame:
+    return versions.select(
         "cst_id",
         F.col("cst_create_date").alias("valid_from"),
         *silver.clean_customer_attributes(),
     )
-    return _ranges(cleaned)
 
 
-def extend_customer_history(history: DataFrame, raw_changes: DataFrame) -> DataFrame:
-    """Add new dated versions to a stored history: close open versions, add new ones.
+def customer_versions(raw: DataFrame) -> DataFrame:
+    """One cleaned row per customer id and date."""
+    return _cleaned(_one_row_per_version(raw))
+
+
+def build_customer_history(raw: DataFrame) -> DataFrame:
+    """Every dated version of each customer with validity range and current flag."""
+    return _ranges(customer_versions(raw))
+
+
+def add_versions(history: DataFrame, versions: DataFrame) -> DataFrame:
+    """A history with further versions, at most one for each id and date.
 
-    Only customers with new dates are renumbered; all other rows are kept as
-    they are.
+    A new version replaces a stored one of the same date; one with an older date
+    falls between the stored versions. Only customers with new versions are
+    numbered again.
     """
-    new = build_customer_history(raw_changes).select("cst_id", "valid_from", *HISTORY_ATTRIBUTES)
-    fresh = new.join(history.select("cst_id", "valid_from"), ["cst_id", "valid_from"], "left_anti")
-    touched = fresh.select("cst_id").distinct()
+    touched = versions.select("cst_id").distinct()
     untouched = history.join(touched, "cst_id", "left_anti")
-    redo = history.join(touched, "cst_id", "left_semi").select("cst_id", "valid_from", *HISTORY_ATTRIBUTES)
-    return untouched.select(*HISTORY_COLUMNS).unionByName(_ranges(redo.unionByName(fresh)).select(*HISTORY_COLUMNS))
+    kept = history.join(touched, "cst_id", "left_semi").join(versions, ["cst_id", "valid_from"], "left_anti")
+    columns = ["cst_id", "valid_from", *HISTORY_ATTRIBUTES]
+    redone = _ranges(kept.select(*columns).unionByName(versions.select(*columns)))
+    return untouched.select(*HISTORY_COLUMNS).unionByName(redone)
+
+
+HISTORY = "customer_history"
+CHANGES = "customer_history_changes"
+REJECTS = "customer_history_rejects"
+
+
+def extend_stored_history(wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """Bring the stored customer history up to date with landed customer files.
+
+    Every accepted landing of a dated change is kept in a table beside the history,
+    rejected lines in another. The versions of all customers in ``lines`` are worked
+    out from that table: each file line counts at its first landing, and of an id's
+    changes with one date the last landed wins. Hence files may come in any order
+    and any number of runs, and a run that stopped is mended by running it again.
+    """
+    accepted, rejected = extracts.land_customers(lines)
+    landing = ["file_name", "line_no", "landed_at"]
+    accepted = materialize(accepted.where(F.col("cst_create_date").isNotNull()).dropDuplicates(landing), "changes")
+    for found, name in ((accepted, CHANGES), (rejected.dropDuplicates(landing), REJECTS)):
+        if wh.current_path("silver", name) is None:
+            wh.declare("silver", name, found.schema)
+        wh.append(found.join(wh.read("silver", name), landing, "left_anti"), "silver", name)
+
+    touched = accepted.select("cst_id").distinct()
+    changes = wh.read("silver", CHANGES).join(touched, "cst_id", "left_semi")
+    content = F.struct("landed_at", *CUSTOMER_EXTRACT_COLUMNS)
+    first = changes.groupBy("file_name", "line_no").agg(F.min_by(content, "landed_at").alias("c")).select(
+        "file_name", "line_no", "c.*"
+    )
+    winner = F.max_by(F.struct(*HISTORY_ATTRIBUTES), F.struct("landed_at", "file_name", "line_no"))
+    versions = first.groupBy("cst_id", "cst_create_date").agg(winner.alias("w")).select(
+        "cst_id", "cst_create_date", "w.*"
+    )
+    extended = add_versions(wh.read("silver", HISTORY), materialize(_cleaned(versions), "versions"))
+    wh.full_refresh(extended, "silver", HISTORY)
+    return wh.read("silver", HISTORY)
+
+
+def extend_customer_history(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The history of the customer master, stored and then extended with landed changes.
+
+    A warehouse under ``root`` that holds a history already has that one extended.
+    """
+    wh = Warehouse(spark, root or scratch_path(spark, "warehouse"))
+    if wh.current_path("silver", HISTORY) is None:
+        wh.full_refresh(customer_history_scd2(spark, source_dir), "silver", HISTORY)
+    return extend_stored_history(wh, read_extract_lines(spark, source_dir))
 
 
 def customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:

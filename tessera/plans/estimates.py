@@ -109,7 +109,7 @@ def stratified_sales_sample(
     return lines.where(draw < fraction).select(F.year("sls_order_dt").cast("int").alias("order_year"), *columns)
 
 
-def monthly_category_series(star: dict[str, DataFrame]) -> DataFrame:
+def monthly_category_series(star: gold.StarSchema) -> DataFrame:
     """Revenue per category and month, months without sales filled with zero."""
     monthly = build_monthly_sales_by_category(star).groupBy("category", "order_month").agg(
         F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue")

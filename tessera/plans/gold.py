@@ -11,6 +11,9 @@ partitions, such as one wholesale customer's lines, are split).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,18 +126,33 @@ def build_dim_products_history(products: DataFrame, categories: DataFrame) -> Da
     )
 
 
-def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
+def hot_sales_keys(sales: DataFrame) -> dict[str, list]:
+    """The best-selling products and wholesale customers that lookups have to split."""
+    return hot_key_values(sales, ["sls_prd_key", "sls_cust_id"])
+
+
+def build_fact_sales(
+    sales: DataFrame,
+    dim_products: DataFrame,
+    dim_customers: DataFrame,
+    product_columns: Sequence[str] = (),
+    customer_columns: Sequence[str] = (),
+    hot: dict[str, list] | None = None,
+) -> DataFrame:
     """Every cleaned order line with the surrogate keys of its product and customer.
 
     Both lookups split hot keys (best-selling products, the wholesale
-    customer) over several partitions and scatter NULL keys.
+    customer) over several partitions and scatter NULL keys. Attributes that a
+    report needs come along in the same lookups, behind the fact's own columns.
     """
-    hot = hot_key_values(sales, ["sls_prd_key", "sls_cust_id"])
+    hot = hot or hot_sales_keys(sales)
     with_product = left_lookup(
-        sales, dim_products, "sls_prd_key", "product_number", ["product_key"], hot_keys=hot["sls_prd_key"]
+        sales, dim_products, "sls_prd_key", "product_number", ["product_key", *product_columns],
+        hot_keys=hot["sls_prd_key"],
     )
     with_both = left_lookup(
-        with_product, dim_customers, "sls_cust_id", "customer_id", ["customer_key"], hot_keys=hot["sls_cust_id"]
+        with_product, dim_customers, "sls_cust_id", "customer_id", ["customer_key", *customer_columns],
+        hot_keys=hot["sls_cust_id"],
     )
     return with_both.select(
         F.col("sls_ord_num").alias("order_number"),
@@ -146,9 +164,30 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *product_columns,
+        *customer_columns,
     )
 
 
+@dataclass
+class StarSchema:
+    """Stored dimensions of one run, and the cleaned sales that point at them."""
+
+    sales: DataFrame
+    dim_products: DataFrame
+    dim_customers: DataFrame
+
+    @cached_property
+    def _hot(self) -> dict[str, list]:
+        return hot_sales_keys(self.sales)
+
+    def fact(self, products: Sequence[str] = (), customers: Sequence[str] = ()) -> DataFrame:
+        """The sales fact, with the named attributes of its products and customers."""
+        return build_fact_sales(
+            self.sales, self.dim_products, self.dim_customers, products, customers, self._hot
+        )
+
+
 # -- jobs over a folder of raw tables -------------------------------------------
 def dim_customers(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return build_dim_customers(
@@ -182,7 +221,7 @@ def dim_products_history(spark: SparkSession, source_dir: str, as_of: dt.datetim
     )
 
 
-def star_schema(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+def star_schema(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> StarSchema:
     """Both dimensions and the fact from one run, so the fact's keys match.
 
     The numbered dimensions are stored once in the shared checkpoint folder:
@@ -191,12 +230,11 @@ def star_schema(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAU
     """
     dp = materialize(dim_products(spark, source_dir, as_of), "dim-products")
     dc = materialize(dim_customers(spark, source_dir, as_of), "dim-customers")
-    fact = build_fact_sales(silver.silver_sales(spark, source_dir, as_of), dp, dc)
-    return {"dim_products": dp, "dim_customers": dc, "fact_sales": fact}
+    return StarSchema(silver.silver_sales(spark, source_dir, as_of), dp, dc)
 
 
 def fact_sales(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return star_schema(spark, source_dir, as_of)["fact_sales"]
+    return star_schema(spark, source_dir, as_of).fact()
 
 
 # -- statements of the same results in DuckDB SQL -------------------------------

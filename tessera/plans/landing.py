@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions import dates
 from tessera.operators.versions import keep_latest
 from tessera.plans import silver
 from tessera.schemas import (
@@ -26,6 +27,34 @@ def land_bronze_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     return accepted
 
 
+CLOSE_DAY = 5
+
+
+def monthly_revenue_restatements(spark: SparkSession, source_dir: str, close_day: int = CLOSE_DAY) -> DataFrame:
+    """Each order month's revenue when it was closed, and what late lines added since.
+
+    A month closes at the end of day ``close_day`` of the month after it. A line is late
+    if it first landed later than that.
+    """
+    accepted = extracts.first_sales_lines(read_extract_lines(spark, source_dir)).where(F.col("reject_reason").isNull())
+    sales = silver.clean_sales(accepted, as_of=None, keep=("first_landed_at",))
+    month = dates.month_start("sls_order_dt")
+    late = F.col("first_landed_at").cast("date") >= F.date_add(F.add_months(month, 1), close_day)
+    lines = sales.where(F.col("sls_order_dt").isNotNull()).select(
+        month.alias("order_month"), late.alias("late"), F.col("sls_sales").cast("bigint").alias("amount")
+    )
+
+    def total(counted: Column) -> Column:
+        return F.coalesce(F.sum(F.when(counted, F.col("amount"))), F.lit(0)).cast("bigint")
+
+    return lines.groupBy("order_month").agg(
+        total(~F.col("late")).alias("closed_revenue"),
+        total(F.col("late")).alias("late_revenue"),
+        total(F.lit(True)).alias("current_revenue"),
+        F.count_if("late").alias("late_lines"),
+    )
+
+
 def sales_extract_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales extract lines that break the declared layout, with the reason."""
     _, rejected = extracts.land_sales(read_extract_lines(spark, source_dir))

@@ -45,26 +45,29 @@ def run_refresh(
     root: str | None = None,
     as_of: dt.datetime = DEFAULT_AS_OF,
     text_limit_policy: str = "report",
+    raw: dict[str, DataFrame] | None = None,
 ) -> tuple[Warehouse, dict[tuple[str, str], str]]:
     """Run all layers in order; returns the store and the path of every table written.
 
     ``text_limit_policy`` decides what an over-long text value does: ``"fail"``
     stops the run before a table is written, ``"report"`` writes the values to
-    the ``audit.text_limit_violations`` table and carries on.
+    the ``audit.text_limit_violations`` table and carries on. ``raw`` holds the raw
+    tables by name, if they are not to be read from ``source_dir``.
     """
+    raw = raw or {name: read_bronze(spark, source_dir, name) for name in BRONZE}
     wh = Warehouse(spark, root or default_root(spark))
     written: dict[tuple[str, str], str] = {}
 
     violations = None
     for name in BRONZE:
-        part = text_length_violations(read_bronze(spark, source_dir, name), name, TEXT_LIMIT)
+        part = text_length_violations(raw[name], name, TEXT_LIMIT)
         violations = part if violations is None else violations.unionByName(part)
     if text_limit_policy == "fail" and violations.limit(1).count():
         raise TextLimitError("raw text values exceed the declared limit; see varchar_limit_violations")
     written[("audit", "text_limit_violations")] = wh.full_refresh(violations, "audit", "text_limit_violations")
 
     written.update(wh.full_refresh_many(
-        [(read_bronze(spark, source_dir, name), "bronze", name, schema) for name, schema in BRONZE.items()]
+        [(raw[name], "bronze", name, schema) for name, schema in BRONZE.items()]
     ))
 
     bronze = {name: spark.read.schema(BRONZE[name]).parquet(written[("bronze", name)]) for name in BRONZE}
@@ -76,7 +79,16 @@ def run_refresh(
     rejects = checks.rejected_sales_reasons(s["crm_sales_details"], s["crm_prd_info"], s["crm_cust_info"])
     written[("silver", "crm_sales_details_rejects")] = wh.full_refresh(rejects, "silver", "crm_sales_details_rejects")
 
-    # Both dimensions and the fact become current together: surrogate keys only fit their own run.
+    written.update(publish_gold(wh, s))
+    return wh, written
+
+
+def publish_gold(wh: Warehouse, s: dict[str, DataFrame]) -> dict[tuple[str, str], str]:
+    """Build both dimensions and the fact from the silver tables ``s`` and release them.
+
+    They become current together, as surrogate keys only fit their own run.
+    """
+    spark = wh.spark
     staged = wh.full_refresh_many([
         (gold.build_dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
          "gold", "dim_products", GOLD["dim_products"]),
@@ -87,10 +99,9 @@ def run_refresh(
     fact = gold.build_fact_sales(s["crm_sales_details"], dims["dim_products"], dims["dim_customers"])
     staged[("gold", "fact_sales")] = wh.full_refresh(fact, "gold", "fact_sales", GOLD["fact_sales"], staged=True)
     wh.release("gold", {name: path for (_, name), path in staged.items()})
-    written.update(staged)
     for name in GOLD:
-        wh.publish_view(spark.read.parquet(written[("gold", name)]), f"gold_{name}")
-    return wh, written
+        wh.publish_view(spark.read.parquet(staged[("gold", name)]), f"gold_{name}")
+    return staged
 
 
 def refresh_warehouse(
@@ -135,6 +146,33 @@ def fact_sales_partitioned_write(
     return partition_report(spark, path)
 
 
+FLAT_PRODUCT = ["product_number", "product_name", "category", "subcategory", "product_line"]
+FLAT_CUSTOMER = ["customer_id", "country", "gender", "marital_status", "birthdate"]
+
+
+def bi_sales_table(
+    spark: SparkSession, source_dir: str, root: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Every sales line with its customer's and product's attributes, stored for BI tools.
+
+    The table is a folder of Parquet files in the gold layer. Surrogate keys are
+    left out, as they change from run to run.
+    """
+    wh = Warehouse(spark, root or default_root(spark))
+    flat = gold.star_schema(spark, source_dir, as_of).fact(FLAT_PRODUCT, FLAT_CUSTOMER).select(
+        "order_number", "order_date", "shipping_date", "due_date", *FLAT_CUSTOMER, *FLAT_PRODUCT,
+        "quantity", "price", "sales_amount",
+    )
+    return spark.read.parquet(wh.full_refresh(flat, "gold", "bi_sales"))
+
+
+BI_SALES_TABLE_SQL = f"""
+WITH {gold.gold_ctes()}
+SELECT order_number, order_date, shipping_date, due_date, {", ".join(FLAT_CUSTOMER)}, {", ".join(FLAT_PRODUCT)},
+       quantity, price, sales_amount
+FROM fact_sales LEFT JOIN dim_customers USING (customer_key) LEFT JOIN dim_products USING (product_key)
+"""
+
 FACT_SALES_PARTITIONED_WRITE_SQL = f"""
 WITH {gold.gold_ctes()}
 SELECT CAST(year(order_date) AS INTEGER) AS order_year, count(*) AS row_count,

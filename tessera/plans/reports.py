@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import dates
 from tessera.operators.keys import rows_strictly_before
-from tessera.operators.lookup import broadcast_if_small
+from tessera.operators.lookup import broadcast_if_small, left_lookup
 from tessera.operators.grouped import Asc, with_neighbour_value, with_position
 from tessera.operators.versions import version_order, with_previous_value
 from tessera.plans import gold, silver
@@ -310,17 +310,8 @@ FROM r
 
 
 # -- star-schema reports --------------------------------------------------------
-def _fact_with(star: dict[str, DataFrame], products: list[str] | None = None, customers: list[str] | None = None):
-    fact = star["fact_sales"]
-    if products:
-        fact = fact.join(star["dim_products"].select("product_key", *products), "product_key", "left")
-    if customers:
-        fact = fact.join(star["dim_customers"].select("customer_key", *customers), "customer_key", "left")
-    return fact
-
-
-def build_monthly_sales_by_category(star: dict[str, DataFrame]) -> DataFrame:
-    f = _fact_with(star, products=["category"]).where(F.col("order_date").isNotNull())
+def build_monthly_sales_by_category(star: gold.StarSchema) -> DataFrame:
+    f = star.fact(products=["category"]).where(F.col("order_date").isNotNull())
     return f.groupBy(dates.month_start("order_date").alias("order_month"), "category").agg(
         F.sum("sales_amount").cast("bigint").alias("revenue"),
         F.sum("quantity").cast("bigint").alias("quantity"),
@@ -347,7 +338,7 @@ MONTHLY_SALES_BY_CATEGORY_SQL = f"WITH {_G()}\n{_MONTHLY_BODY}"
 def sales_by_country_year(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Yearly revenue, buying customers and lines per customer country."""
     star = gold.star_schema(spark, source_dir, as_of)
-    f = _fact_with(star, customers=["country", "customer_id"]).where(F.col("order_date").isNotNull())
+    f = star.fact(customers=["country", "customer_id"]).where(F.col("order_date").isNotNull())
     return f.groupBy(F.year("order_date").cast("int").alias("order_year"), "country").agg(
         F.sum("sales_amount").cast("bigint").alias("revenue"),
         F.count_distinct("customer_id").alias("customers"),
@@ -370,7 +361,7 @@ def top_customers_by_revenue(
 ) -> DataFrame:
     """The ``k`` customers with the highest revenue, with their order counts."""
     star = gold.star_schema(spark, source_dir, as_of)
-    f = _fact_with(star, customers=["customer_id"]).where(F.col("customer_key").isNotNull())
+    f = star.fact(customers=["customer_id"]).where(F.col("customer_key").isNotNull())
     per = f.groupBy("customer_id").agg(
         F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("bigint").alias("revenue"),
         F.count_distinct("order_number").alias("orders"),
@@ -402,7 +393,7 @@ def top_products_by_revenue(
     the top rows of each category in every task before the shuffle.
     """
     star = gold.star_schema(spark, source_dir, as_of)
-    f = _fact_with(star, products=["category", "product_number"]).where(F.col("product_key").isNotNull())
+    f = star.fact(products=["category", "product_number"]).where(F.col("product_key").isNotNull())
     per = f.groupBy("category", "product_number").agg(
         F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("bigint").alias("revenue")
     )
@@ -468,7 +459,7 @@ FROM filled
 def category_year_over_year(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Yearly revenue per category beside the previous calendar year's, with growth."""
     star = gold.star_schema(spark, source_dir, as_of)
-    f = _fact_with(star, products=["category"]).where(F.col("order_date").isNotNull())
+    f = star.fact(products=["category"]).where(F.col("order_date").isNotNull())
     yearly = f.groupBy("category", F.year("order_date").cast("int").alias("order_year")).agg(
         F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("bigint").alias("revenue")
     )
@@ -500,7 +491,7 @@ def sales_rollup_cube(spark: SparkSession, source_dir: str, as_of: dt.datetime =
     """Revenue by category and country with subtotals and a grand total."""
     star = gold.star_schema(spark, source_dir, as_of)
     # Summed per category and country first: the cube then repeats a few rows, not every line.
-    pairs = _fact_with(star, products=["category"], customers=["country"]).groupBy("category", "country").agg(
+    pairs = star.fact(products=["category"], customers=["country"]).groupBy("category", "country").agg(
         F.sum("sales_amount").alias("revenue"), F.count(F.lit(1)).alias("lines")
     )
     return pairs.cube("category", "country").agg(
@@ -529,7 +520,7 @@ def margin_by_product_line(spark: SparkSession, source_dir: str, as_of: dt.datet
     percentage.
     """
     star = gold.star_schema(spark, source_dir, as_of)
-    f = _fact_with(star, products=["product_line", "cost"]).where(F.col("order_date").isNotNull())
+    f = star.fact(products=["product_line", "cost"]).where(F.col("order_date").isNotNull())
     costed = F.col("sales_amount").isNotNull() & F.col("quantity").isNotNull() & F.col("cost").isNotNull()
     agg = f.groupBy("product_line", F.year("order_date").cast("int").alias("order_year")).agg(
         F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("bigint").alias("revenue"),
@@ -581,11 +572,11 @@ def _age_band(age):
     return expr
 
 
-def _revenue_per_customer_key(star: dict[str, DataFrame]) -> DataFrame:
+def _revenue_per_customer_key(star: gold.StarSchema) -> DataFrame:
     # Fact revenue is summed per customer key first (partial aggregation
     # absorbs a customer with a large share of lines) and then joined.
     return (
-        star["fact_sales"].where(F.col("customer_key").isNotNull())
+        star.fact().where(F.col("customer_key").isNotNull())
         .groupBy("customer_key")
         .agg(F.sum("sales_amount").alias("_rev"))
     )
@@ -594,7 +585,7 @@ def _revenue_per_customer_key(star: dict[str, DataFrame]) -> DataFrame:
 def customer_age_bands(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Customers and revenue per age band, ages taken at the load date."""
     star = gold.star_schema(spark, source_dir, as_of)
-    dims = star["dim_customers"].withColumn(
+    dims = star.dim_customers.withColumn(
         "age_band", _age_band(dates.whole_years_between("birthdate", F.lit(as_of.date())))
     )
     j = dims.join(_revenue_per_customer_key(star), "customer_key", "left")
@@ -623,7 +614,7 @@ FROM b LEFT JOIN r USING (customer_key) GROUP BY age_band
 def demographic_revenue_mix(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Revenue by gender and marital status, with each group's share of the total."""
     star = gold.star_schema(spark, source_dir, as_of)
-    j = star["dim_customers"].join(_revenue_per_customer_key(star), "customer_key", "left")
+    j = star.dim_customers.join(_revenue_per_customer_key(star), "customer_key", "left")
     groups = j.groupBy("gender", "marital_status").agg(
         F.count_distinct("customer_id").alias("customers"),
         F.coalesce(F.sum("_rev"), F.lit(0)).cast("bigint").alias("revenue"),
@@ -775,24 +766,15 @@ FROM pr JOIN n na ON pr.product_a = na.p JOIN n nb ON pr.product_b = nb.p, t
 
 
 def fact_sales_point_in_time(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Each cleansed sales line matched to the product version valid on its order date.
-
-    An equi-join on the product number with the validity range as a join
-    condition; versions per product are few, so the range test runs on a
-    handful of candidate rows per line.
-    """
+    """Each cleansed sales line matched to the product version valid on its order date."""
     s = silver.silver_sales(spark, source_dir, as_of)
-    p = silver.silver_products(spark, source_dir, as_of).select(
-        F.col("prd_key").alias("_pk"), "prd_id", "prd_cost", "prd_start_dt", "prd_end_dt"
-    )
-    d = s["sls_order_dt"]
-    cond = (
-        (s["sls_prd_key"] == p["_pk"])
-        & p["prd_start_dt"].isNotNull()
-        & (p["prd_start_dt"] <= d)
-        & (p["prd_end_dt"].isNull() | (p["prd_end_dt"] >= d))
+    p = silver.silver_products(spark, source_dir, as_of)
+    hot = gold.hot_sales_keys(s)["sls_prd_key"]
+    matched = left_lookup(
+        s, p, "sls_prd_key", "prd_key", ["prd_id", "prd_cost"],
+        hot_keys=hot, valid_on=("sls_order_dt", "prd_start_dt", "prd_end_dt"),
     )
-    return s.join(p, cond, "left").select(
+    return matched.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_prd_key").alias("product_number"),
         F.col("sls_order_dt").alias("order_date"),

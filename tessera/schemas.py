@@ -58,6 +58,8 @@ EXTRACT_LINES = _schema(
     "file_name STRING, line_no INT, landed_at TIMESTAMP_NTZ, line STRING"
 )
 
+CSV_EXPORT_LINES = _schema("file_name STRING, line_no BIGINT, line STRING")
+
 SILVER = {
     "crm_cust_info": _schema(
         "cst_id BIGINT, cst_key STRING, cst_firstname STRING, cst_lastname STRING, "

@@ -128,9 +128,14 @@ def _data_lines(lines: DataFrame, prefix: str) -> DataFrame:
     return lines.where(F.col("file_name").startswith(prefix) & (F.col("line_no") > 1))
 
 
+def first_sales_lines(lines: DataFrame) -> DataFrame:
+    """Each sales line as it first landed, parsed, with the reason if it is rejected."""
+    return parse_sales_lines(first_landings(_data_lines(lines, SALES_EXTRACT_PREFIX)))
+
+
 def land_sales(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted typed sales rows, rejected lines) from raw extract lines."""
-    parsed = parse_sales_lines(first_landings(_data_lines(lines, SALES_EXTRACT_PREFIX)))
+    parsed = first_sales_lines(lines)
     accepted = parsed.where(F.col("reject_reason").isNull()).select(
         "file_name", "line_no", *SALES_EXTRACT_COLUMNS
     )

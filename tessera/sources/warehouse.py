@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -197,11 +198,13 @@ class Warehouse:
         empty = self.spark.createDataFrame([], schema)
         return self.full_refresh(empty, layer, name, schema)
 
-    def append(self, df: DataFrame, layer: str, name: str) -> str:
+    def append(self, df: DataFrame, layer: str, name: str, origin: Sequence[str] = ()) -> str:
         """Add rows to a table as a new committed increment.
 
         Columns bind by name; table columns missing from ``df`` are NULL. The
         increment is written under a new run id, after the current version.
+        ``origin`` names columns of ``df`` that say where its rows came from. They
+        are no columns of the table, but ``appended`` finds them.
         """
         current = self.current_path(layer, name)
         if current is None:
@@ -210,7 +213,7 @@ class Warehouse:
         aligned = df.select(*[
             (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in schema.fields
-        ])
+        ], *origin)
         path = f"{self.table_dir(layer, name)}/a={new_run_id()}"
         aligned.write.mode("errorifexists").parquet(path)
         if self.register:
@@ -224,7 +227,8 @@ class Warehouse:
         parts = [f"SELECT * FROM parquet.`{self.current_path(layer, name)}`"]
         if increments := self.committed_increments(layer, name):
             folders = ",".join(p.rsplit("/", 1)[-1] for p in increments)
-            parts.append(f"SELECT * FROM parquet.`{self.table_dir(layer, name)}/{{{folders}}}`")
+            columns = ", ".join(f"`{c}`" for c in spark.read.parquet(self.current_path(layer, name)).columns)
+            parts.append(f"SELECT {columns} FROM parquet.`{self.table_dir(layer, name)}/{{{folders}}}`")
         spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS {' UNION ALL '.join(parts)}")
 
     # -- reads ---------------------------------------------------------------
@@ -238,6 +242,12 @@ class Warehouse:
             base = base.unionByName(self.spark.read.schema(base.schema).parquet(*increments))
         return base
 
+    def appended(self, layer: str, name: str, schema: str) -> DataFrame:
+        """Columns of the rows appended since the current version, their origin included."""
+        if increments := self.committed_increments(layer, name):
+            return self.spark.read.schema(schema).parquet(*increments)
+        return self.spark.createDataFrame([], schema)
+
     def publish_view(self, df: DataFrame, name: str) -> None:
         """Publish a query as a temporary view, recomputed on each read."""
         df.createOrReplaceTempView(name)

@@ -124,7 +124,7 @@ def test_customer_history_extension_equals_full_rebuild(spark, sf):
     early = raw.where("cst_create_date < DATE '2023-01-01' OR cst_create_date IS NULL")
     late = raw.where("cst_create_date >= DATE '2023-01-01'")
     stored = customers.build_customer_history(early).select(*customers.HISTORY_COLUMNS)
-    extended = customers.extend_customer_history(stored, late)
+    extended = customers.add_versions(stored, customers.customer_versions(late))
     full = customers.build_customer_history(raw).select(*customers.HISTORY_COLUMNS)
     assert rows_of_spark(extended) == rows_of_spark(full)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck
-from tessera.plans import checks, customers, estimates, gold, refresh, reports, silver
+from tessera.plans import checks, customers, estimates, gold, history, refresh, reports, silver
 
 PAIRS = {
     "silver_customers": (silver.silver_customers, silver.SILVER_CUSTOMERS_SQL),
@@ -69,6 +69,7 @@ PAIRS = {
     "product_pair_affinity": (reports.product_pair_affinity, reports.PRODUCT_PAIR_AFFINITY_SQL),
     "fact_sales_point_in_time": (reports.fact_sales_point_in_time, reports.FACT_SALES_POINT_IN_TIME_SQL),
     "customer_history_scd2": (customers.customer_history_scd2, customers.CUSTOMER_HISTORY_SCD2_SQL),
+    "dim_customers_history": (history.dim_customers_history, history.DIM_CUSTOMERS_HISTORY_SQL),
     "heavy_hitter_products": (estimates.heavy_hitter_products, estimates.HEAVY_HITTER_PRODUCTS_SQL),
 }
 
@@ -91,6 +92,17 @@ def test_refresh_counts_match_statement(spark, tables, scratch):
     assert_same_rows(refresh.refresh_warehouse(spark, source_dir, root=scratch), con, refresh.REFRESH_WAREHOUSE_SQL)
 
 
+def test_flat_sales_table_matches_statement(spark, tables, scratch):
+    source_dir, con = tables
+    assert_same_rows(refresh.bi_sales_table(spark, source_dir, root=scratch), con, refresh.BI_SALES_TABLE_SQL)
+
+
+def test_versioned_fact_matches_statement(spark, tables, scratch):
+    source_dir, con = tables
+    got = history.fact_sales_customer_point_in_time(spark, source_dir, root=scratch)
+    assert_same_rows(got, con, history.FACT_SALES_CUSTOMER_POINT_IN_TIME_SQL)
+
+
 def test_partitioned_write_matches_statement(spark, tables, scratch):
     source_dir, con = tables
     got = refresh.fact_sales_partitioned_write(spark, source_dir, root=scratch)
