@@ -1,26 +1,17 @@
 """Global positions (surrogate keys, prefix counts) computed without one global task.
 
-``row_number()`` or a running sum over an un-partitioned window moves every
-row to a single task. Instead the rows are cut into order-preserving range
-buckets whose boundaries are sampled once and fixed as literals, so a row's
-bucket is a pure function of its values and a recomputation after a lost
-executor lands every row in the same bucket again:
-
-1. count the rows and choose the bucket count;
-2. sample the sort key and pick bucket boundaries (a bounded, small sample);
-3. total the rows (or weights) per bucket with partial aggregation, one row
-   per bucket, and turn the totals into starting offsets;
-4. number rows (or sum weights) within each bucket with a window partitioned
-   by bucket and add the bucket's offset.
-
-The bucket count grows with the input (``rows_per_bucket`` rows per bucket),
-so each window task holds a bounded share. An input counted at no more than
-``rows_per_bucket`` rows is a single bucket and skips steps 2 and 3.
+``row_number()`` or a running sum over an un-partitioned window moves every row to a
+single task. Here the rows are range-partitioned and sorted instead, and stored once with
+the number of their partition and their place in it. The rows of each partition are then
+counted, and a row's position is its place plus the rows of all earlier partitions. What is
+stored doesn't change when a lost executor has its work done again.
+
+The session's shuffle partitions say how finely the rows are cut, and adaptive execution
+merges small partitions. Rows equal in every sort column share a partition.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,135 +19,61 @@ from pyspark.sql import functions as F
 
 from tessera.session import materialize
 
-MAX_BUCKETS = 4096
-SAMPLE_PER_BUCKET = 64
+#: ``monotonically_increasing_id`` holds the partition above this bit and the place below it.
+PLACE_BITS = 33
 
 
-def _sort_struct(order_cols: Sequence[str]) -> Column:
-    """Ascending, NULLs-last order over ``order_cols`` as one comparable struct."""
-    parts = []
-    for i, c in enumerate(order_cols):
-        parts.append(F.col(c).isNull().alias(f"n{i}"))
-        parts.append(F.col(c).alias(f"v{i}"))
-    return F.struct(*parts)
-
-
-def _boundary_literal(row, df: DataFrame, order_cols: Sequence[str]) -> Column:
-    types = {f.name: f.dataType for f in df.schema.fields}
-    parts = []
-    for i, c in enumerate(order_cols):
-        parts.append(F.lit(row[f"n{i}"]).cast("boolean").alias(f"n{i}"))
-        parts.append(F.lit(row[f"v{i}"]).cast(types[c]).alias(f"v{i}"))
-    return F.struct(*parts)
-
-
-def _bucket_expr(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Binary search: the number of boundaries <= key, for buckets lo..hi."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(key >= bounds[mid - 1], _bucket_expr(key, bounds, mid, hi)).otherwise(
-        _bucket_expr(key, bounds, lo, mid - 1)
+def _sorted_and_stored(df: DataFrame, order_cols: Sequence[str], partitions: int | None) -> DataFrame:
+    """``df`` in ascending order, NULLs last, with ``_part`` and ``_place`` (from 0)."""
+    order = [F.col(c).asc_nulls_last() for c in order_cols]
+    # Stored first, as range partitioning reads its input twice.
+    df = materialize(df, "keys-input")
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    stored = materialize(
+        ranged.sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id()), "keys-sorted"
+    )
+    return stored.select(
+        *df.columns,
+        F.shiftright("_id", PLACE_BITS).alias("_part"),
+        F.col("_id").bitwiseAND((1 << PLACE_BITS) - 1).alias("_place"),
     )
 
 
-def range_buckets(
-    df: DataFrame,
-    order_cols: Sequence[str],
-    rows_per_bucket: int = 2_000_000,
-    min_buckets: int = 1,
-    seed: int = 17,
-) -> tuple[Column, int]:
-    """An int column giving the row's order-preserving range bucket, and the count.
-
-    Boundaries are sampled once from ``df`` and embedded as literals. Rows
-    equal in every ``order_cols`` value always share a bucket. An input of at
-    most ``rows_per_bucket`` rows (counted first) is one bucket.
-    """
-    n = df.count()
-    buckets = max(1, min(MAX_BUCKETS, max(min_buckets, math.ceil(n / rows_per_bucket))))
-    buckets = min(buckets, max(1, n // 4))
-    if buckets <= 1:
-        return F.lit(0), 1
-    key = _sort_struct(order_cols)
-    fraction = min(1.0, buckets * SAMPLE_PER_BUCKET / max(n, 1))
-    sample = (
-        df.select(key.alias("k")).sample(withReplacement=False, fraction=fraction, seed=seed)
-        .orderBy("k")
-        .collect()
-    )
-    if not sample:
-        return F.lit(0), 1
-    picks = [sample[(len(sample) * i) // buckets]["k"] for i in range(1, buckets)]
-    bounds = [_boundary_literal(r, df, order_cols) for r in picks]
-    return _bucket_expr(key, bounds, 0, len(bounds)).cast("int"), buckets
-
-
-def _offsets(df_with_bucket: DataFrame, weight: Column, buckets: int) -> Column:
-    """Per-bucket starting offsets as a literal array lookup (B small numbers)."""
-    if buckets == 1:
-        return F.lit(0).cast("bigint")
-    totals = {
-        r["_bucket"]: r["_total"] or 0
-        for r in df_with_bucket.groupBy("_bucket").agg(F.sum(weight).alias("_total")).collect()
-    }
-    offsets, running = [], 0
-    for b in range(max(totals.keys(), default=0) + 1):
-        offsets.append(running)
-        running += totals.get(b, 0)
-    return F.element_at(F.lit(offsets).cast("array<bigint>"), F.col("_bucket") + 1)
+def _with_offset(rows: DataFrame, weight: Column) -> DataFrame:
+    """Add ``_offset``: the total weight of all earlier partitions."""
+    totals = rows.groupBy("_part").agg(F.sum(weight).alias("_total"))
+    # One row per partition, so neither the window nor the broadcast grows with the rows.
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    return rows.join(F.broadcast(offsets), "_part")
 
 
 def surrogate_keys(
-    df: DataFrame,
-    order_cols: Sequence[str],
-    name: str,
-    rows_per_bucket: int = 2_000_000,
-    min_buckets: int = 1,
-    materialize_input: bool = True,
+    df: DataFrame, order_cols: Sequence[str], name: str, partitions: int | None = None
 ) -> DataFrame:
     """Add ``name``: 1..N following ``order_cols`` ascending with NULLs last.
 
     The order should be total (pass every output column after the business
     order) so keys are reproducible; rows equal in all columns are
-    interchangeable. ``materialize_input`` writes the input to the shared
-    checkpoint folder first, so an expensive input plan (joins) is computed
-    once rather than once per pass.
+    interchangeable.
     """
-    if materialize_input:
-        df = materialize(df, "keys-input")
-    bucket, buckets = range_buckets(df, order_cols, rows_per_bucket, min_buckets)
-    with_bucket = df.withColumn("_bucket", bucket)
-    offset = _offsets(with_bucket, F.lit(1), buckets)
-    w = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
-    return with_bucket.withColumn(name, (offset + F.row_number().over(w)).cast("bigint")).drop("_bucket")
+    rows = _with_offset(_sorted_and_stored(df, order_cols, partitions), F.lit(1))
+    return rows.select(*df.columns, (F.col("_offset") + F.col("_place") + 1).cast("bigint").alias(name))
 
 
-def rows_strictly_before(
-    df: DataFrame, value_col: str, name: str, rows_per_bucket: int = 2_000_000, min_buckets: int = 1
-) -> DataFrame:
+def rows_strictly_before(df: DataFrame, value_col: str, name: str, partitions: int | None = None) -> DataFrame:
     """Add ``name``: how many rows of ``df`` have a strictly smaller ``value_col``.
 
     NULL values are not counted and get NULL. Works on the histogram of
-    distinct values (one partial aggregation), numbers it with range buckets
-    and joins the result back on the value.
+    distinct values (one partial aggregation) and joins the result back on the
+    value.
     """
-    hist = (
+    histogram = (
         df.where(F.col(value_col).isNotNull())
         .groupBy(value_col)
         .agg(F.count(F.lit(1)).alias("_cnt"))
     )
-    hist = materialize(hist, "value-histogram")
-    bucket, buckets = range_buckets(hist, [value_col], rows_per_bucket, min_buckets)
-    with_bucket = hist.withColumn("_bucket", bucket)
-    offset = _offsets(with_bucket, F.col("_cnt"), buckets)
-    w = (
-        Window.partitionBy("_bucket")
-        .orderBy(F.col(value_col).asc())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    before = with_bucket.select(
-        F.col(value_col),
-        (offset + F.coalesce(F.sum("_cnt").over(w), F.lit(0))).cast("bigint").alias(name),
-    )
-    return df.join(before, value_col, "left")
+    rows = _with_offset(_sorted_and_stored(histogram, [value_col], partitions), F.col("_cnt"))
+    earlier = Window.partitionBy("_part").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("_offset") + F.coalesce(F.sum("_cnt").over(earlier), F.lit(0))
+    return df.join(rows.select(value_col, before.cast("bigint").alias(name)), value_col, "left")

@@ -242,7 +242,7 @@ def test_surrogate_keys_equal_global_row_number(spark, n, buckets):
     rng = random.Random(n)
     rows = [(rng.choice([None, *range(50)]), rng.choice([None, "a", "b", "c"]), i) for i in range(n)]
     df = spark.createDataFrame(rows, "x int, y string, id long").repartition(7)
-    keyed = surrogate_keys(df, ["x", "y", "id"], "k", rows_per_bucket=max(1, n // buckets), min_buckets=buckets)
+    keyed = surrogate_keys(df, ["x", "y", "id"], "k", partitions=buckets)
     w = Window.orderBy(F.col("x").asc_nulls_last(), F.col("y").asc_nulls_last(), F.col("id").asc_nulls_last())
     want = df.withColumn("k", F.row_number().over(w).cast("long"))
     assert {r.id: r.k for r in keyed.collect()} == {r.id: r.k for r in want.collect()}
@@ -255,7 +255,7 @@ def test_rows_strictly_before_brute_force(spark, buckets):
     rng = random.Random(5)
     vals = [rng.choice([None, *range(-20, 40)]) for _ in range(3000)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id long, v int")
-    ranked = rows_strictly_before(df, "v", "before", rows_per_bucket=10, min_buckets=buckets)
+    ranked = rows_strictly_before(df, "v", "before", partitions=buckets)
     got = {r.id: r.before for r in ranked.collect()}
     present = [v for v in vals if v is not None]
     for i, v in enumerate(vals):
