@@ -1,24 +1,18 @@
 """Positions and neighbours within groups, safe for groups of any size.
 
-A window partitioned by a key sends each key's rows to one task. When one
-key holds a large share of all rows (a NULL key in a dirty master, one
-wholesale customer), that task does the whole share. These operators keep
-small groups on a plain window and split each large ("hot") group into
-order-preserving sub-ranges:
-
-1. count rows per group (partial aggregation) and keep the groups above
-   ``hot_rows`` – at most N / ``hot_rows`` of them;
-2. sample the hot groups' sort keys, cut each group's sample into ranges of
-   about ``rows_per_bucket`` rows, and store the range boundaries once;
-3. give every hot row its range by a join on the group key with the range
-   test (the boundary table is small and broadcast after a size check);
-4. count rows per (group, range), turn the counts into per-range offsets, and
-   number rows within each (group, range) with a window.
-
-A neighbour ("next row's value") is then an equi-join on (group, position
-+ 1), which spreads even a hot group over all tasks. Orders are ascending,
-with NULLs first or last per column; callers needing a descending rank
-number the reverse order and subtract from the group size.
+A window partitioned by a key sends each key's rows to one task. When one key holds a
+large share of all rows (a NULL key in a dirty master, one wholesale customer), that task
+does the whole share. Here all rows are range-partitioned by key and sort order together,
+so that a large group lies in several partitions, one after another:
+
+1. rows are numbered by a window within (partition, group);
+2. a group that goes on from earlier partitions adds the number of its rows there. Only
+   the first group of a partition can do so, hence there is at most one such number for
+   each partition.
+
+A neighbour ("next row's value") is an equi-join on (group, position + 1), which spreads
+even a large group over all tasks. Orders are ascending, with NULLs first or last per
+column, or exactly the reverse.
 """
 
 from __future__ import annotations
@@ -29,13 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.lookup import broadcast_if_small
-from tessera.session import materialize
-
-HOT_ROWS = 2_000_000
-ROWS_PER_BUCKET = 1_000_000
-SAMPLE_PER_BUCKET = 64
-SMALL_TABLE_ROWS = 1_000_000
+from tessera.operators.keys import ascending, sorted_and_stored
 
 
 @dataclass(frozen=True)
@@ -54,15 +42,6 @@ class Asc:
         return c.desc_nulls_last() if self.nulls_first else c.desc_nulls_first()
 
 
-def _order_struct(spec: Sequence[Asc]) -> Column:
-    parts = []
-    for i, s in enumerate(spec):
-        c = F.col(s.column)
-        flag = c.isNotNull() if s.nulls_first else c.isNull()
-        parts += [flag.alias(f"n{i}"), c.alias(f"v{i}")]
-    return F.struct(*parts)
-
-
 def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str) -> Column:
     cond = None
     for k in keys:
@@ -71,25 +50,8 @@ def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: s
     return cond
 
 
-def hot_groups(df: DataFrame, keys: Sequence[str], hot_rows: int | None = None) -> DataFrame:
-    """Groups with more than ``hot_rows`` rows, with their sizes (stored once)."""
-    hot_rows = HOT_ROWS if hot_rows is None else hot_rows
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > hot_rows)
-    return materialize(sizes, "hot-groups")
-
-
-def _has_hot(hot: DataFrame) -> bool:
-    return hot.limit(1).count() > 0
-
-
 def with_position(
-    df: DataFrame,
-    keys: Sequence[str],
-    spec: Sequence[Asc],
-    name: str,
-    reverse: bool = False,
-    hot_rows: int | None = None,
-    rows_per_bucket: int | None = None,
+    df: DataFrame, keys: Sequence[str], spec: Sequence[Asc], name: str, reverse: bool = False
 ) -> DataFrame:
     """Add ``name``: each row's 1-based position within its group.
 
@@ -97,110 +59,34 @@ def with_position(
     ``reverse=True``. NULL key values form their own group. Rows equal in
     every ``spec`` column take consecutive positions in any order.
     """
-    hot = hot_groups(df, keys, hot_rows)
-    if not _has_hot(hot):
-        orders = [s.reversed_order() if reverse else s.order() for s in spec]
-        return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*orders)).cast("long"))
-    numbered = _split_positions(df, keys, spec, name, hot, rows_per_bucket)
-    if not reverse:
-        return numbered
-    sized = group_sizes(numbered, keys, "_size")
-    return sized.withColumn(name, (F.col("_size") - F.col(name) + 1).cast("long")).drop("_size")
+    order = [s.reversed_order() if reverse else s.order() for s in spec]
+    rows = sorted_and_stored(df, [*ascending(keys), *order])
+    pieces = rows.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = pieces.select(
+        F.col("_part").alias("_c_part"),
+        *[F.col(k).alias(f"_c_{k}") for k in keys],
+        F.sum("_rows").over(earlier).alias("_before"),
+    ).where(F.col("_before").isNotNull())
+    within = F.row_number().over(Window.partitionBy("_part", *keys).orderBy("_place"))
+    placed = rows.withColumn("_within", within)
+    # At most one row for each partition.
+    found = placed.join(
+        F.broadcast(carried), (placed["_part"] == carried["_c_part"]) & _key_match(placed, carried, keys, "_c_"), "left"
+    )
+    position = F.col("_within") + F.coalesce(F.col("_before"), F.lit(0))
+    return found.select(*df.columns, position.cast("long").alias(name))
 
 
 def with_neighbour_value(
-    df: DataFrame,
-    keys: Sequence[str],
-    spec: Sequence[Asc],
-    value: str,
-    name: str,
-    step: int = 1,
-    hot_rows: int | None = None,
-    rows_per_bucket: int | None = None,
+    df: DataFrame, keys: Sequence[str], spec: Sequence[Asc], value: str, name: str, step: int = 1
 ) -> DataFrame:
     """Add ``name``: ``value`` of the row ``step`` positions later in ``spec`` order.
 
     ``step=1`` is the next row (a lead), ``step=-1`` the previous (a lag);
     NULL where there is no such row.
     """
-    hot = hot_groups(df, keys, hot_rows)
-    if not _has_hot(hot):
-        w = Window.partitionBy(*keys).orderBy(*[s.order() for s in spec])
-        shifted = F.lead(value, step).over(w) if step > 0 else F.lag(value, -step).over(w)
-        return df.withColumn(name, shifted)
-    numbered = materialize(_split_positions(df, keys, spec, "_pos", hot, rows_per_bucket), "group-positions")
-    return neighbour(numbered, keys, "_pos", value, name, step).drop("_pos")
-
-
-def _split_positions(
-    df: DataFrame,
-    keys: Sequence[str],
-    spec: Sequence[Asc],
-    name: str,
-    hot: DataFrame,
-    rows_per_bucket: int | None,
-    seed: int = 23,
-) -> DataFrame:
-    """Positions with hot groups split into ranges (steps 2 to 4 above)."""
-    rows_per_bucket = ROWS_PER_BUCKET if rows_per_bucket is None else rows_per_bucket
-    w = Window.partitionBy(*keys).orderBy(*[s.order() for s in spec])
-
-    hot_keys = broadcast_if_small(
-        hot.select(*[F.col(k).alias(f"_h_{k}") for k in keys], F.lit(True).alias("_hot")), SMALL_TABLE_ROWS
-    )
-    marked = df.join(hot_keys, _key_match(df, hot_keys, keys, "_h_"), "left").select(
-        *df.columns, F.coalesce(F.col("_hot"), F.lit(False)).alias("_hot")
-    )
-    cold = marked.where(~F.col("_hot")).drop("_hot")
-    warm = marked.where(F.col("_hot")).drop("_hot")
-
-    numbered_cold = cold.withColumn(name, F.row_number().over(w).cast("long"))
-
-    key = _order_struct(spec)
-    fraction = min(1.0, SAMPLE_PER_BUCKET / rows_per_bucket)
-    sample = warm.select(*keys, key.alias("_k")).sample(withReplacement=False, fraction=fraction, seed=seed)
-    sw = Window.partitionBy(*keys).orderBy("_k")
-    cuts = sample.withColumn("_rn", F.row_number().over(sw)).where(F.col("_rn") % SAMPLE_PER_BUCKET == 0)
-    bw = Window.partitionBy(*keys).orderBy("_k")
-    bounds = materialize(
-        cuts.select(
-            *[F.col(k).alias(f"_b_{k}") for k in keys],
-            F.row_number().over(bw).alias("_sub"),
-            F.col("_k").alias("_lo"),
-            F.lead("_k").over(bw).alias("_hi"),
-        ),
-        "group-ranges",
-    )
-    bounds = broadcast_if_small(bounds, SMALL_TABLE_ROWS)
-    keyed = warm.withColumn("_k", key)
-    in_range = (
-        _key_match(keyed, bounds, keys, "_b_")
-        & (keyed["_k"] >= bounds["_lo"])
-        & (bounds["_hi"].isNull() | (keyed["_k"] < bounds["_hi"]))
-    )
-    ranged = keyed.join(bounds, in_range, "left").select(
-        *keyed.columns, F.coalesce(bounds["_sub"], F.lit(0)).alias("_sub")
-    ).drop("_k")
-
-    counts = ranged.groupBy(*keys, "_sub").agg(F.count(F.lit(1)).alias("_c"))
-    cw = Window.partitionBy(*keys).orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = materialize(
-        counts.select(
-            *[F.col(k).alias(f"_o_{k}") for k in keys],
-            F.col("_sub").alias("_o_sub"),
-            F.coalesce(F.sum("_c").over(cw), F.lit(0)).alias("_offset"),
-        ),
-        "group-offsets",
-    )
-    offsets = broadcast_if_small(offsets, SMALL_TABLE_ROWS)
-    with_offset = ranged.join(
-        offsets, _key_match(ranged, offsets, keys, "_o_") & (ranged["_sub"] == offsets["_o_sub"]), "left"
-    ).select(*ranged.columns, "_offset")
-    inner = Window.partitionBy(*keys, "_sub").orderBy(*[s.order() for s in spec])
-    numbered_hot = with_offset.withColumn(
-        name, (F.col("_offset") + F.row_number().over(inner)).cast("long")
-    ).drop("_sub", "_offset")
-    return numbered_cold.unionByName(numbered_hot)
+    return neighbour(with_position(df, keys, spec, "_own_pos"), keys, "_own_pos", value, name, step).drop("_own_pos")
 
 
 def neighbour(
@@ -218,10 +104,3 @@ def neighbour(
     )
     cond = _key_match(numbered, other, keys, "_n_") & (numbered[pos] == other["_n_pos"])
     return numbered.join(other, cond, "left").select(*numbered.columns, name)
-
-
-def group_sizes(df: DataFrame, keys: Sequence[str], name: str = "_size") -> DataFrame:
-    """Add ``name``: the number of rows in the row's group (via an aggregate join)."""
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-    renamed = sizes.select(*[F.col(k).alias(f"_s_{k}") for k in keys], name)
-    return df.join(renamed, _key_match(df, renamed, keys, "_s_"), "left").select(*df.columns, name)

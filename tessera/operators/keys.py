@@ -23,11 +23,13 @@ from tessera.session import materialize
 PLACE_BITS = 33
 
 
-def _sorted_and_stored(df: DataFrame, order_cols: Sequence[str], partitions: int | None) -> DataFrame:
-    """``df`` in ascending order, NULLs last, with ``_part`` and ``_place`` (from 0)."""
-    order = [F.col(c).asc_nulls_last() for c in order_cols]
-    # Stored first, as range partitioning reads its input twice.
-    df = materialize(df, "keys-input")
+def ascending(columns: Sequence[str]) -> list[Column]:
+    """Sort orders of ``columns``, ascending with NULLs last."""
+    return [F.col(c).asc_nulls_last() for c in columns]
+
+
+def sorted_and_stored(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
+    """``df`` in the given order, with ``_part`` and each row's ``_place`` in it (from 0)."""
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     stored = materialize(
         ranged.sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id()), "keys-sorted"
@@ -57,7 +59,9 @@ def surrogate_keys(
     order) so keys are reproducible; rows equal in all columns are
     interchangeable.
     """
-    rows = _with_offset(_sorted_and_stored(df, order_cols, partitions), F.lit(1))
+    # Stored first, as range partitioning reads its input twice.
+    df = materialize(df, "keys-input")
+    rows = _with_offset(sorted_and_stored(df, ascending(order_cols), partitions), F.lit(1))
     return rows.select(*df.columns, (F.col("_offset") + F.col("_place") + 1).cast("bigint").alias(name))
 
 
@@ -73,7 +77,8 @@ def rows_strictly_before(df: DataFrame, value_col: str, name: str, partitions: i
         .groupBy(value_col)
         .agg(F.count(F.lit(1)).alias("_cnt"))
     )
-    rows = _with_offset(_sorted_and_stored(histogram, [value_col], partitions), F.col("_cnt"))
+    histogram = materialize(histogram, "keys-input")
+    rows = _with_offset(sorted_and_stored(histogram, ascending([value_col]), partitions), F.col("_cnt"))
     earlier = Window.partitionBy("_part").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
     before = F.col("_offset") + F.coalesce(F.sum("_cnt").over(earlier), F.lit(0))
     return df.join(rows.select(value_col, before.cast("bigint").alias(name)), value_col, "left")

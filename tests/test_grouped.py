@@ -1,6 +1,6 @@
 """Per-group positions and neighbours when some groups are far larger than others.
 
-The hot-group bound is lowered so that the split path runs on small inputs;
+Small partitions are not merged here, so that large groups lie in several of them;
 results must equal plain windows and the jobs' SQL statements.
 """
 
@@ -13,15 +13,17 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, duck
-from tessera.operators import grouped
 from tessera.operators.grouped import Asc, with_neighbour_value, with_position
 from tessera.plans import checks, customers, reports, silver
 
 
 @pytest.fixture
-def tiny_groups(monkeypatch):
-    monkeypatch.setattr(grouped, "HOT_ROWS", 5)
-    monkeypatch.setattr(grouped, "ROWS_PER_BUCKET", 3)
+def tiny_groups(spark):
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    yield
+    spark.conf.set(merging, before)
 
 
 def _skewed(spark, n=4000, seed=1):
