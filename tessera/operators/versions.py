@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.grouped import Asc, with_neighbour_value, with_position
+from tessera.operators.grouped import Asc, neighbour, with_neighbour_value, with_position
 
 
 def _nulls_latest_key(order_col: str, tiebreak: Sequence[str]) -> Column:
@@ -100,7 +100,7 @@ def with_previous_value(
 def with_validity_ranges(df: DataFrame, keys: Sequence[str], date_col: str, version_name: str = "version_no") -> DataFrame:
     """Type-2 ranges over one row per (key, date): number, valid_from/to, is_current."""
     numbered = with_position(df, keys, [Asc(date_col)], version_name)
-    with_next = with_neighbour_value(numbered, keys, [Asc(date_col)], date_col, "_next")
+    with_next = neighbour(numbered, keys, version_name, date_col, "_next")
     return (
         with_next.withColumn(version_name, F.col(version_name).cast("int"))
         .withColumn("valid_from", F.col(date_col))
