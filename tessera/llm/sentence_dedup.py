@@ -1,7 +1,7 @@
 """Removing passages that repeat across documents, sentence by sentence.
 
-Every run of ``SPAN`` consecutive sentences is hashed, and the runs of all
-documents are grouped by hash. The first occurrence of a repeated run stays (the
+Every run of ``SPAN`` consecutive sentences is hashed, and so is every sentence of
+``LONG`` words by itself; the runs of all documents are grouped by hash. The first occurrence of a repeated run stays (the
 smallest document id, then the earliest place); sentences covered by any other
 occurrence are removed. Case and white space don't count when runs are compared.
 
@@ -10,7 +10,9 @@ and only repeated hashes, one row each, are joined back to their places.
 
 Nulls and odd rows: a null text stays null and has no sentences. Rows that agree
 in id and text are one document, so a plain repeated row loses nothing. A text of
-fewer than ``SPAN`` sentences has no run and stays whole.
+fewer than ``SPAN`` sentences is one run, so its copies become empty. Blank lines are
+passed over. What repeats inside sentences that differ elsewhere stays with them;
+``substring_dedup`` removes such strings.
 """
 
 from __future__ import annotations
@@ -27,7 +29,9 @@ from tessera.llm.tables import read_table
 from tessera.session import materialize
 
 #: Consecutive sentences that are compared as one.
-SPAN = 3
+SPAN = 2
+#: A sentence of so many words is compared by itself as well.
+LONG = 50
 _END = re.compile(r"(?<=[.!?])\s+|\n+")
 
 
@@ -37,19 +41,24 @@ def sentences(text: str) -> list[tuple[int, int]]:
     return [(a, b) for a, b in zip(cuts, cuts[1:]) if a < b]
 
 
-def run_hashes(text: str, span: int = SPAN) -> list[int]:
-    """A hash for each run of ``span`` sentences, as signed 64-bit integers."""
-    parts = [" ".join(text[a:b].lower().split()) for a, b in sentences(text)]
-    hashes = [
-        xxh64_intdigest("\n".join(parts[i:i + span]).encode("utf-8", "replace"))
-        for i in range(len(parts) - span + 1)
-    ]
-    return [h - (1 << 64) if h >> 63 else h for h in hashes]
-
-
-def without_sentences(text: str, runs: list[int], span: int = SPAN) -> tuple[str, int]:
-    """``text`` without the sentences of the runs that begin at ``runs``; how many went."""
-    gone = {i + k for i in runs for k in range(span)}
+def repeatable_runs(text: str, span: int = SPAN) -> list[tuple[int, int, int]]:
+    """``(hash, first sentence, number of sentences)`` of each run that is compared."""
+    words = [text[a:b].lower().split() for a, b in sentences(text)]
+    filled = [i for i, w in enumerate(words) if w]
+    size = min(span, len(filled))
+    runs = [filled[k:k + size] for k in range(len(filled) - size + 1)] if filled else []
+    if size > 1:
+        runs += [[i] for i in filled if len(words[i]) >= LONG]
+    found = []
+    for run in runs:
+        h = xxh64_intdigest("\n".join(" ".join(words[i]) for i in run).encode("utf-8", "replace"))
+        found.append((h - (1 << 64) if h >> 63 else h, run[0], run[-1] - run[0] + 1))
+    return found
+
+
+def without_sentences(text: str, runs: list[tuple[int, int]]) -> tuple[str, int]:
+    """``text`` without ``runs``, each a first sentence and a number of them; how many went."""
+    gone = {i for at, size in runs for i in range(at, at + size)}
     kept = (text[a:b] for i, (a, b) in enumerate(sentences(text)) if i not in gone)
     return "".join(kept), len(gone)
 
@@ -64,34 +73,35 @@ def without_repeated_passages(
 
     def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(k, 500) for b in batches for k in range(0, b.num_rows, 500)):
-            found = [run_hashes(t or "", span) for t in batch.column(1).to_pylist()]
+            found = [repeatable_runs(t or "", span) for t in batch.column(1).to_pylist()]
             owners = pa.array([i for i, runs in enumerate(found) for _ in runs], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([h for runs in found for h in runs], pa.int64()),
+                    pa.array([h for runs in found for h, _, _ in runs], pa.int64()),
                     batch.column(0).take(owners),
                     batch.column(2).take(owners),
-                    pa.array([i for runs in found for i in range(len(runs))], pa.int32()),
+                    pa.array([at for runs in found for _, at, _ in runs], pa.int32()),
+                    pa.array([size for runs in found for _, _, size in runs], pa.int32()),
                 ],
-                ["run", "id", "row", "at"],
+                ["run", "id", "row", "at", "size"],
             )
 
     kind = rows.schema["id"].dataType.simpleString()
     runs = materialize(
-        rows.mapInArrow(runs_of, f"run bigint, id {kind}, row bigint, at int"), "sentence-runs"
+        rows.mapInArrow(runs_of, f"run bigint, id {kind}, row bigint, at int, size int"), "sentence-runs"
     )
     place = F.struct("id", "row", "at")
     found = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     # Written out, so that Spark can split a run that very many documents share.
     repeated = materialize(found.where("first != last").select("run", "first"), "sentence-runs")
     later = runs.join(repeated, "run").where(place != F.col("first"))
-    removed = later.groupBy("row").agg(F.collect_set("at").alias("runs"))
+    removed = later.groupBy("row").agg(F.collect_set(F.struct("at", "size")).alias("runs"))
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(k, 500) for b in batches for k in range(0, b.num_rows, 500)):
             texts, totals, gone = [], [], []
             for text, runs in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                kept, n = without_sentences(text, runs, span) if runs else (text, 0)
+                kept, n = without_sentences(text, [(r["at"], r["size"]) for r in runs]) if runs else (text, 0)
                 texts.append(kept)
                 totals.append(len(sentences(text or "")))
                 gone.append(n)

@@ -290,6 +290,18 @@ def test_repeated_passages_stay_once(spark):
     assert texts[3].text is None and texts[5].text == "One. Two." and texts[7].n_removed == 0
 
 
+def test_short_repeats_are_found(spark):
+    words = prose(14, 500).replace(".", "").split()
+    tail, one, two, head, long = (" ".join(words[a:b]) for a, b in
+                                  ((0, 12), (12, 26), (26, 40), (40, 52), (60, 115)))
+    # Passages of just over 50 words, the first of which starts and ends inside a sentence.
+    rows = [(i, f"Begin{i} {tail}. {one}. {two}. {head} end{i}. Between{i}.\n \n{long}. Last{i}.") for i in (1, 2)]
+    rows += [(i, f"{prose(15, 8)}") for i in (3, 4)] + [(5, f"{prose(15, 8)} more"), (6, " \n "), (7, " \n ")]
+    texts = {r.doc_id: r for r in sentence_dedup.without_repeated_passages(documents(spark, rows)).collect()}
+    assert [texts[i].text for i in (1, 3, 5, 6, 7)] == [dict(rows)[i] for i in (1, 3, 5, 6, 7)]
+    assert texts[2].text == f"Begin2 {tail}. {head} end2. Between2.\n \nLast2." and texts[4].text == ""
+
+
 # --- mixing
 
 
