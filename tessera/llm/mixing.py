@@ -6,10 +6,11 @@ release) and must be placed by slot (k+1)/w (its deadline). Serving the earliest
 deadline among the released blocks meets all of them, so at any slot a source is
 less than one block away from its target share.
 
-Weights are fractions of a period, and the schedule repeats after it. Only one
-period is worked out; every document's slot follows from its block number by
-arithmetic, in parallel. A source that ends early leaves its slots empty, and
-the others keep their proportions. Every document is kept.
+The weights are kept exactly however long the data is, as every block has a release
+and deadline of its own. The driver works through one small entry per block, not
+per document; documents find their block's slot by a join. A source that ends early
+leaves its slots to blocks already released, or empty, and the others keep their
+proportions. Every document is kept.
 
 Nulls and odd rows: documents without a source form a source of their own; null
 and empty texts take no room in a block. Repeated rows are kept, side by side.
@@ -18,8 +19,10 @@ and empty texts take no room in a block. Repeated rows are kept, side by side.
 from __future__ import annotations
 
 import heapq
-from fractions import Fraction
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +31,6 @@ from tessera.session import materialize
 
 #: Characters of one block.
 BLOCK_CHARS = 100_000
-#: Slots after which the schedule repeats.
-PERIOD = 2000
 #: Sources with a smaller share of all documents are mixed as one, so there are 1,000 at most.
 SMALLEST_SHARE = 0.001
 #: Weights follow the sources' text lengths to this power: below 1, small sources gain.
@@ -38,36 +39,31 @@ TEMPERATURE = 0.5
 BUCKET_ROWS = 10_000
 
 
-def period_shares(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Whole slots per period, at least one each, closest to ``weights``; they sum to the period."""
-    if len(weights) > period:
-        raise ValueError("more sources than slots in a period")
-    total, spare = sum(weights.values()), period - len(weights)
-    exact = {s: w / total * spare for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    rest = sorted(weights, key=lambda s: (int(exact[s]) - exact[s], s))
-    for s in rest[: period - sum(shares.values())]:
-        shares[s] += 1
-    return shares
-
-
-def schedule(shares: dict[str, int]) -> list[str]:
-    """The source of each slot of a period: the earliest deadline among the released blocks."""
-    period = sum(shares.values())
-    weight = {s: Fraction(n, period) for s, n in shares.items()}
-    coming = [(0, s, 0) for s in shares]  # release, source, block
-    heapq.heapify(coming)
-    released: list[tuple[int, str, int]] = []  # deadline, source, block
-    slots = []
-    for slot in range(period):
+def schedule(weights: list[float], blocks: list[int]) -> Iterator[tuple[int, int, int]]:
+    """``(source, block, slot)`` by slot: the earliest deadline among the released blocks.
+
+    Sources are numbered as in ``weights``; source ``s`` has ``blocks[s]`` blocks.
+    """
+    if not all(w > 0 for w in weights):
+        raise ValueError("weights must be positive")
+    # Whole numbers, so that no rounding error grows with the number of blocks.
+    total = sum(weights)
+    parts = [max(1, round(w / total * 2**60)) for w in weights]
+    whole = sum(parts)
+    coming = [(0, s, 0) for s, n in enumerate(blocks) if n]  # release, source, block
+    released: list[tuple[int, int, int]] = []  # deadline, source, block
+    slot = 0
+    while coming or released:
+        if not released:
+            slot = max(slot, coming[0][0])
         while coming and coming[0][0] <= slot:
             _, source, block = heapq.heappop(coming)
-            heapq.heappush(released, (-(-(block + 1) // weight[source]), source, block))
+            heapq.heappush(released, (-(-(block + 1) * whole // parts[source]), source, block))
         _, source, block = heapq.heappop(released)
-        slots.append(source)
-        if block + 1 < shares[source]:
-            heapq.heappush(coming, (int((block + 1) / weight[source]), source, block + 1))
-    return slots
+        yield source, block, slot
+        slot += 1
+        if block + 1 < blocks[source]:
+            heapq.heappush(coming, ((block + 1) * whole // parts[source], source, block + 1))
 
 
 def source_weights(
@@ -109,14 +105,17 @@ def mixed_order(
         weights = {f"s:{s}" if s else "": w for s, w in weights.items()}
     named = F.col("source").isin([s for s in weights if s])
     rows = rows.withColumn("mix_source", F.when(named, F.col("source")).otherwise(""))
-    present = [r[0] for r in rows.select("mix_source").distinct().collect()]
-    least = min(weights.values(), default=1.0)
-    shares = period_shares({s: weights.get(s, least) for s in present}, max(PERIOD, len(present)))
-    slots: dict[str, list[int]] = {s: [] for s in shares}
-    for slot, source in enumerate(schedule(shares)):
-        slots[source].append(slot)
-    period = sum(shares.values())
-    table = spark.createDataFrame(list(slots.items()), "mix_source string, slots array<int>")
+    lengths = {r[0]: r[1] for r in rows.groupBy("mix_source").agg(F.sum("size")).collect()}
+    names, least = sorted(lengths), min(weights.values(), default=1.0)
+    # An empty text behind a source's last full block begins one more.
+    turns = np.fromiter(
+        schedule([weights.get(s, least) for s in names], [lengths[s] // block_chars + 1 for s in names]),
+        [("source", "i4"), ("block", "i8"), ("slot", "i8")],
+    )
+    table = spark.createDataFrame(pa.table({
+        "mix_source": pa.array(names, pa.string()).take(pa.array(turns["source"])),
+        "block": turns["block"], "slot": turns["slot"],
+    }))
 
     # Running text length per source: within buckets of the random order, then over the buckets.
     buckets = 1 + rows.count() // BUCKET_ROWS
@@ -130,13 +129,9 @@ def mixed_order(
     placed = mixed.withColumn("start", start).join(offsets, ["mix_source", "bucket"]).select(
         "id", "mix_source", (F.col("before") + F.col("start")).alias("start"),
     ).select("*", F.floor(F.col("start") / block_chars).alias("block"))
-    # The schedule has one row per source of the period, and at most PERIOD slots in all.
-    turn = placed.join(F.broadcast(table), "mix_source")
-    share = F.size("slots")
-    slot = F.floor(F.col("block") / share) * period + F.get("slots", (F.col("block") % share).cast("int"))
-    return turn.select(
+    return placed.join(table, ["mix_source", "block"]).select(
         F.col("id").alias(id_col), F.regexp_replace("mix_source", "^s:", "").alias("mix_source"),
-        "block", slot.alias("slot"), (F.col("start") % block_chars).alias("place"),
+        "block", "slot", (F.col("start") % block_chars).alias("place"),
     )
 
 

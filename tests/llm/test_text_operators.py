@@ -11,6 +11,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -305,14 +306,16 @@ def test_short_repeats_are_found(spark):
 # --- mixing
 
 
-def test_every_block_meets_its_release_and_deadline():
-    shares = mixing.period_shares({"a": 5.0, "b": 2.0, "c": 0.001, "d": 1.3, "e": 1.3}, 997)
-    slots = mixing.schedule(shares)
-    assert len(slots) == 997 and Counter(slots) == shares
-    placed = Counter()
-    for t, source in enumerate(slots, 1):
+@pytest.mark.parametrize("weights", [
+    [5.0, 2.0, 0.001, 1.3, 1.3], [2 ** 0.5, *[(2 / 19) ** 0.5] * 19], [1.0, *[0.001] * 1000],
+])
+def test_every_source_keeps_its_exact_weight(weights):
+    placed, exact = np.zeros(len(weights)), np.array(weights) / sum(weights)
+    slots = mixing.schedule(weights, [10**6] * len(weights))
+    for t, (source, block, slot) in enumerate(islice(slots, 50_000), 1):
+        assert (slot, block) == (t - 1, placed[source])
         placed[source] += 1
-        assert all(abs(placed[s] - t * n / 997) < 1 for s, n in shares.items())
+        assert np.abs(placed - t * exact).max() < 1 + 1e-9
 
 
 def test_mixed_order_keeps_every_document(spark):
