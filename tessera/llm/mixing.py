@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import read_table
@@ -31,8 +31,6 @@ from tessera.session import materialize
 
 #: Characters of one block.
 BLOCK_CHARS = 100_000
-#: Sources with a smaller share of all documents are mixed as one, so there are 1,000 at most.
-SMALLEST_SHARE = 0.001
 #: Weights follow the sources' text lengths to this power: below 1, small sources gain.
 TEMPERATURE = 0.5
 #: Documents in one bucket of the random order, about.
@@ -66,28 +64,15 @@ def schedule(weights: list[float], blocks: list[int]) -> Iterator[tuple[int, int
             heapq.heappush(coming, ((block + 1) * whole // parts[source], source, block + 1))
 
 
-def source_weights(
-    documents: DataFrame, source: Column, length: Column, temperature: float = TEMPERATURE
-) -> dict[str, float]:
-    """A weight for every source with at least ``SMALLEST_SHARE`` of the documents; "" is the rest."""
-    sizes = documents.groupBy(source.alias("source")).agg(
-        F.count("*").alias("n"), F.sum(length).alias("chars")
-    )
-    total = sizes.agg(F.sum("n")).first()[0] or 0
-    large = F.when(F.col("n") >= SMALLEST_SHARE * total, F.col("source")).otherwise("")
-    rows = sizes.groupBy(large.alias("source")).agg(F.sum("chars").alias("chars")).collect()
-    return {r.source: max(1, r.chars) ** temperature for r in rows}
-
-
 def mixed_order(
     documents: DataFrame, weights: dict[str, float] | None = None, id_col: str = "doc_id",
     source_col: str = "source", text_col: str = "text", block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """``(id_col, mix_source, block, slot, place)``: slot by slot, and by place within one.
 
-    ``weights`` maps sources to target weights; sources it doesn't name are mixed
-    as one source "", whose weight it may hold too (else the least one). By
-    default weights come from the sources' sizes.
+    By default every source has a weight of its own, from its size. ``weights`` maps
+    sources to other target weights; sources it doesn't name are then mixed as one
+    source "", whose weight it may hold too (else the least one).
     """
     spark = documents.sparkSession
     name = F.concat(F.lit("s:"), F.coalesce(F.col(source_col).cast("string"), F.lit("null")))
@@ -99,13 +84,14 @@ def mixed_order(
         ),
         "mix",
     )
-    if weights is None:
-        weights = source_weights(rows, F.col("source"), F.col("size"))
-    else:
+    mixed_as = F.col("source")
+    if weights is not None:
         weights = {f"s:{s}" if s else "": w for s, w in weights.items()}
-    named = F.col("source").isin([s for s in weights if s])
-    rows = rows.withColumn("mix_source", F.when(named, F.col("source")).otherwise(""))
+        mixed_as = F.when(mixed_as.isin([s for s in weights if s]), mixed_as).otherwise("")
+    rows = rows.withColumn("mix_source", mixed_as)
     lengths = {r[0]: r[1] for r in rows.groupBy("mix_source").agg(F.sum("size")).collect()}
+    if weights is None:
+        weights = {s: max(1, n) ** TEMPERATURE for s, n in lengths.items()}
     names, least = sorted(lengths), min(weights.values(), default=1.0)
     # An empty text behind a source's last full block begins one more.
     turns = np.fromiter(

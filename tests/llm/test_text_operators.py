@@ -334,6 +334,16 @@ def test_mixed_order_keeps_every_document(spark):
     assert mixing.mixed_order(docs.limit(0)).count() == 0
 
 
+def test_small_sources_keep_their_own_weights(spark):
+    rows = [(i, "x" * 100, "en", f"small{i}" if i < 2500 else "big", 0) for i in range(5000)]
+    placed = mixing.mixed_order(spark.createDataFrame(rows, SCHEMA), block_chars=100).collect()
+    assert {r.doc_id: r.mix_source for r in placed} == {r[0]: r[3] for r in rows}
+    assert len({r.slot for r in placed}) == len(rows)
+    # The weight of "big" is 50 to 2,500 times 1, by the roots of the lengths.
+    big = sorted(r.slot for r in placed if r.mix_source == "big")
+    assert all(abs(k - (slot + 1) * 50 / 2550) < 1 + 1e-9 for k, slot in enumerate(big, 1))
+
+
 # --- neighbours
 
 
