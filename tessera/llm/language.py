@@ -10,7 +10,7 @@ of their number; distances are compared after dividing by that root.
 
 Nulls and odd rows: a null text, or one without any letter, has the language
 ``und``, score 0, and is rejected; so is every text if nothing was labelled.
-Rows without a label are not learned from. Repeated rows get equal answers.
+Rows without a label or without any letter are not learned from. Repeated rows get equal answers.
 """
 
 from __future__ import annotations
@@ -32,8 +32,10 @@ DIMENSIONS = 8192
 #: Labelled texts per language that the centroids are fitted on, about.
 PER_LANGUAGE = 1000
 CENTROIDS = 4
-#: A text is rejected below this share of the lowest cosine in the sample, both by length.
+#: A text is rejected below this share of a low cosine in the sample, both by length.
 REJECTION = 0.5
+#: The share of the sample that may lie below that low cosine, so that odd texts don't set it.
+ODD_SHARE = 0.02
 
 _LETTER = regex.compile(r"\p{L}")
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -75,7 +77,7 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Centroids (one row each), their languages and lowest cosines per root of trigrams."""
+    """Centroids (one row each), their languages and least accepted cosines per root of trigrams."""
 
     languages: list[str]
     centroids: np.ndarray
@@ -109,7 +111,7 @@ def fit_languages(
 
     ``id_col`` only decides, through a hash, which texts belong to the sample.
     """
-    rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
+    rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.col(id_col).alias("id")
     )
     sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -141,7 +143,8 @@ def fit_languages(
         counts = np.vstack([trigram_matrix(part) for part in _chunks(group["text"])])
         vectors = _unit(counts * weights)
         centres = cluster(vectors, CENTROIDS)
-        floor = REJECTION * float(((vectors @ centres.T).max(axis=1) / _root(counts)).min())
+        nearest = (vectors @ centres.T).max(axis=1) / _root(counts)
+        floor = REJECTION * float(np.quantile(nearest, ODD_SHARE))
         return pa.table({
             "lang": [group["lang"][0].as_py()] * len(centres),
             "centroid": [c.astype("<f4").tobytes() for c in centres],

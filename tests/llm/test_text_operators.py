@@ -208,6 +208,17 @@ def test_languages_of_held_out_texts(spark):
     assert unlabelled.predict(["some text"]) == [("und", 0.0, True)]
 
 
+def test_odd_labelled_texts_do_not_lift_the_rejection(spark):
+    rows = [(i, prose(i, 40), "en", "s", 0) for i in range(200)]
+    odd = [(1000, "", "en", "s", 0), (1001, "12 !?", "en", "s", 0), (1002, "Ж" * 3000 + prose(1, 1), "en", "s", 0)]
+    plain, model = (
+        language.fit_languages(spark.createDataFrame(r, SCHEMA), per_language=1000) for r in (rows, rows + odd)
+    )
+    assert len(model.languages) == len(plain.languages) == language.CENTROIDS
+    assert model.floors.min() > 0.8 * plain.floors.min()
+    assert model.predict(["Ξεσκεπάζω την ψυχοφθόρα βδελυγμία"])[0][2]
+
+
 # --- archives
 
 
