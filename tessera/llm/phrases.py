@@ -23,11 +23,13 @@ language ``und``. Repeated rows count each time.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -46,7 +48,7 @@ COVERED_PERCENT = 80
 TOP = 2000
 #: Share of the texts that proposes phrases, and the part of the count expected there that is enough.
 SAMPLE, LENIENCE = 0.1, 0.7
-FILTER_BITS = 1 << 27
+FILTER_BITS = 1 << 26
 SPACES, BREAKS = b" \t", b".,;:!?\n\v\f\r"
 #: A score is twice the share that a phrase has in its parts' occurrences, in millionths.
 SCALE = 2_000_000
@@ -56,17 +58,31 @@ def _seed(language: str) -> int:
     return xxh64_intdigest(language.encode(), 1)
 
 
-def _held(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether the filter has both bits of each hash."""
-    found = np.ones(len(hashes), bool)
-    for shift in (0, 32):
-        at = (hashes >> np.uint64(shift)) & np.uint64(FILTER_BITS - 1)
-        found &= (bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
-    return found
+class PhraseFilter:
+    """Two bits for each phrase, in 64-bit slots. Sent to other machines in compressed form."""
+
+    def __init__(self, bits: np.ndarray | None = None):
+        self.bits = np.zeros(FILTER_BITS // 64, np.uint64) if bits is None else bits
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether both bits of each hash are set."""
+        found = np.zeros(len(hashes), bool)
+        left = np.arange(len(hashes))
+        for shift in (0, 32):
+            at = (hashes[left] >> np.uint64(shift)) & np.uint64(FILTER_BITS - 1)
+            left = left[(self.bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1]
+        found[left] = True
+        return found
+
+    def __getstate__(self) -> bytes:
+        return zlib.compress(self.bits.tobytes(), 1)
+
+    def __setstate__(self, state: bytes) -> None:
+        self.bits = np.frombuffer(zlib.decompress(state), np.uint64)
 
 
 def count_phrases(
-    texts: pa.Array, languages: pa.Array, counted: np.ndarray | None, proposed: np.ndarray, longest: int
+    texts: pa.Array, languages: pa.Array, counted: PhraseFilter | None, proposed: PhraseFilter, longest: int
 ) -> Iterator[tuple[int, np.ndarray, pa.Array, np.ndarray, np.ndarray]]:
     """``(size, text of each, phrases, counts, whether each was proposed)`` for each size.
 
@@ -85,21 +101,25 @@ def count_phrases(
         yield 0, words.texts[first], pa.array([b""] * len(first), pa.binary()), n, np.ones(len(first), bool)
     own = words.hashes()[codes]
     runs = seeds[language]
-    before = earlier = None
+    # Whether the phrase that starts at each word was proposed, and whether it was before.
+    now = before = np.zeros(0, bool)
     for size in range(1, longest + 1):
         last = len(codes) - size + 1
         if last <= 0:
             return
         runs = mixed(runs[:last] + own[size - 1:])
         if size == 1:
-            chosen = np.arange(last if counted is None else 0)
+            border = np.arange(last)
+            old = np.full(last, counted is not None)
         else:
-            wanted = before[:-1] & before[1:]
-            if earlier is not None:
-                wanted &= ~(earlier[:-1] & earlier[1:])
-            chosen = np.flatnonzero(wanted & (pieces[:last] == pieces[size - 1:]))
-        before = _held(proposed, runs)
-        earlier = None if counted is None else _held(counted, runs)
+            border = np.flatnonzero(now[:-1] & now[1:] & (pieces[:last] == pieces[size - 1:]))
+            old = before[border] & before[border + 1]
+        chosen = border[~old]
+        now, before = np.zeros(last, bool), np.zeros(last, bool)
+        if size < longest:
+            now[border] = proposed.holds(runs[border])
+            if counted is not None:
+                before[border[old]] = counted.holds(runs[border[old]])
         if not len(chosen):
             continue
         _, first, group, n = np.unique(runs[chosen], return_index=True, return_inverse=True, return_counts=True)
@@ -109,13 +129,11 @@ def count_phrases(
                 raise ValueError("two phrases have the same hash")
         parts = [words.distinct.take(pa.array(codes[first + k])) for k in range(size)]
         phrases = pc.binary_join_element_wise(*parts, b" ") if size > 1 else parts[0]
-        yield size, words.texts[first], phrases, n, before[first]
+        yield size, words.texts[first], phrases, n, now[first]
 
 
-def _counts(rows: DataFrame, counted: np.ndarray | None, proposed: np.ndarray, longest: int) -> DataFrame:
+def _counts(rows: DataFrame, filters: Broadcast, longest: int) -> DataFrame:
     """``(lang, size, phrase, f, proposed)`` over all rows, by ``count_phrases``."""
-    spark = rows.sparkSession
-    filters = spark.sparkContext.broadcast((counted, proposed))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in byte_slices(b, 1)):
@@ -132,8 +150,8 @@ def _counts(rows: DataFrame, counted: np.ndarray | None, proposed: np.ndarray, l
     )
 
 
-def _with_phrases(bits: np.ndarray, phrases: DataFrame) -> np.ndarray:
-    """The filter ``bits`` with the bits of more ``phrases``; at most the whole filter is collected."""
+def _with_phrases(known: PhraseFilter, phrases: DataFrame) -> PhraseFilter:
+    """The filter ``known`` with the bits of more ``phrases``; at most the whole filter is collected."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,17 +170,19 @@ def _with_phrases(bits: np.ndarray, phrases: DataFrame) -> np.ndarray:
 
     found = phrases.select("lang", F.col("phrase").cast("binary")).mapInArrow(places, "slot int, bits bigint")
     slots = found.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
-    more = bits.copy()
+    more = known.bits.copy()
     more[slots["slot"].to_numpy()] |= slots["bits"].to_numpy().view(np.uint64)
-    return more
+    return PhraseFilter(more)
 
 
-def _frequent(rows: DataFrame, proposed: np.ndarray, least: float, longest: int) -> tuple[DataFrame, np.ndarray]:
+def _frequent(rows: DataFrame, proposed: PhraseFilter, least: float, longest: int) -> tuple[DataFrame, PhraseFilter]:
     """All phrases with at least ``least`` occurrences, and a filter that holds them."""
     counted, found = None, None
     while True:
-        counts = _counts(rows, counted, proposed, longest)
+        filters = rows.sparkSession.sparkContext.broadcast((counted, proposed))
+        counts = _counts(rows, filters, longest)
         frequent = materialize(counts.where((F.col("f") >= least) | (F.col("size") == 0)), "phrases")
+        filters.destroy()  # the counts are stored
         found = frequent if found is None else found.unionByName(frequent)
         failures = frequent.where(~F.col("proposed") & (F.col("size") < longest))
         if failures.isEmpty():
@@ -182,9 +202,8 @@ def frequent_phrases(
     rows = documents.select(
         F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).cast("binary").alias("text")
     ).where("text IS NOT NULL")
-    nothing = np.zeros(FILTER_BITS // 64, np.uint64)
     drawn = materialize(rows.sample(sample, seed=12), "phrases")
-    _, proposed = _frequent(drawn, nothing, max(2.0, least * sample * LENIENCE), longest - 1)
+    _, proposed = _frequent(drawn, PhraseFilter(), max(2.0, least * sample * LENIENCE), longest - 1)
     return _frequent(rows, proposed, least, longest)[0]
 
 
