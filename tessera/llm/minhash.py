@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tessera.llm.tables import read_table
-from tessera.llm.words import byte_slices, mixed, split_words
+from tessera.llm.words import byte_slices, mixed, split_words, word_hashes
 from tessera.operators.graph import component_roots
 from tessera.session import materialize
 
@@ -73,7 +73,7 @@ def signature(shingles: np.ndarray, coordinates: int = BANDS * ROWS) -> np.ndarr
 def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> list[np.ndarray]:
     """The sorted hashes of each text's different shingles."""
     found = split_words(texts, SPACES)
-    hashes = found.hashes()[found.codes] if len(found.codes) else np.zeros(0, np.uint64)
+    hashes = word_hashes(found.distinct)[found.codes]
     ends = np.searchsorted(found.texts, np.arange(len(texts)), "right")
     sets = []
     for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True):

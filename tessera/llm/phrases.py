@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tessera.llm.tables import read_table
-from tessera.llm.words import byte_slices, mixed, split_words
+from tessera.llm.words import byte_slices, mixed, split_words, word_hashes
 from tessera.session import materialize
 
 #: Words of the longest phrase.
@@ -49,6 +49,8 @@ TOP = 2000
 #: Share of the texts that proposes phrases, and the part of the count expected there that is enough.
 SAMPLE, LENIENCE = 0.1, 0.7
 FILTER_BITS = 1 << 26
+#: Bytes of text whose phrases a task counts together.
+TASK_BYTES = 8_000_000
 SPACES, BREAKS = b" \t", b".,;:!?\n\v\f\r"
 #: A score is twice the share that a phrase has in its parts' occurrences, in millionths.
 SCALE = 2_000_000
@@ -99,7 +101,7 @@ def count_phrases(
     if counted is None:
         _, first, n = np.unique(language, return_index=True, return_counts=True)
         yield 0, words.texts[first], pa.array([b""] * len(first), pa.binary()), n, np.ones(len(first), bool)
-    own = words.hashes()[codes]
+    own = word_hashes(words.distinct)[codes]
     runs = seeds[language]
     # Whether the phrase that starts at each word was proposed, and whether it was before.
     now = before = np.zeros(0, bool)
@@ -136,7 +138,7 @@ def _counts(rows: DataFrame, filters: Broadcast, longest: int) -> DataFrame:
     """``(lang, size, phrase, f, proposed)`` over all rows, by ``count_phrases``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for b in batches for part in byte_slices(b, 1)):
+        for batch in (part for b in batches for part in byte_slices(b, 1, TASK_BYTES)):
             languages = batch.column(0)
             for size, texts, phrases, n, known in count_phrases(batch.column(1), languages, *filters.value, longest):
                 yield pa.RecordBatch.from_pydict({
@@ -155,13 +157,13 @@ def _with_phrases(known: PhraseFilter, phrases: DataFrame) -> PhraseFilter:
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = []
-            for language, phrase in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                h = np.array([_seed(language)], np.uint64)
-                for word in phrase.split(b" "):
-                    h = mixed(h + np.uint64(xxh64_intdigest(word, 0)))
-                hashes.append(h)
-            h = np.concatenate([*hashes, np.zeros(0, np.uint64)])
+            parts = [p.split(b" ") for p in batch.column(1).to_pylist()]
+            sizes = np.array([len(p) for p in parts], np.int64)
+            own = word_hashes(pa.array([w for p in parts for w in p], pa.binary()))
+            h = np.array([_seed(language) for language in batch.column(0).to_pylist()], np.uint64)
+            for k in range(max(sizes, default=0)):
+                longer = np.flatnonzero(sizes > k)
+                h[longer] = mixed(h[longer] + own[(np.cumsum(sizes) - sizes)[longer] + k])
             at = np.concatenate([h, h >> np.uint64(32)]) & np.uint64(FILTER_BITS - 1)
             yield pa.RecordBatch.from_pydict({
                 "slot": pa.array((at >> np.uint64(6)).astype(np.int32)),

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh64_intdigest
 
 #: Bytes of text that are split at a time; a longer text is split alone.
 SLICE_BYTES = 4_000_000
@@ -28,21 +27,28 @@ class Words:
     #: The different words, as UTF-8.
     distinct: pa.Array
 
-    def hashes(self, seed: int = 0) -> np.ndarray:
-        """A 64-bit hash of each different word."""
-        found = (xxh64_intdigest(w, seed) for w in self.distinct.to_pylist())
-        return np.fromiter(found, np.uint64, len(self.distinct))
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each binary word: the sum of a random value for each byte at its place."""
+    offsets = _offsets(words).astype(np.int64) if len(words) else np.zeros(1, np.int64)
+    sizes = np.diff(offsets)
+    data = np.frombuffer(words.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]] if len(words) else _LOWER[:0]
+    starts = offsets[:-1] - offsets[0]
+    places = np.arange(len(data)) - np.repeat(starts, sizes)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(mixed((places * 256 + data + 1).astype(np.uint64)), out=sums[1:])
+    return mixed(sums[starts + sizes] - sums[starts])
 
-def byte_slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """``batch`` in parts of about ``SLICE_BYTES`` of the binary ``column``."""
+
+def byte_slices(batch: pa.RecordBatch, column: int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of about ``size`` bytes of the binary ``column``."""
     ends = _offsets(batch.column(column))[1:]
     at = 0
     while at < batch.num_rows:
         before = ends[at - 1] if at else _offsets(batch.column(column))[0]
-        size = max(1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")) - at)
-        yield batch.slice(at, size)
-        at += size
+        rows = max(1, int(np.searchsorted(ends, before + size, "right")) - at)
+        yield batch.slice(at, rows)
+        at += rows
 
 
 def _offsets(texts: pa.Array) -> np.ndarray:
@@ -62,9 +68,10 @@ def split_words(texts: pa.Array, spaces: bytes, breaks: bytes = b"") -> Words:
     data = np.frombuffer(raw or b"", np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets.astype(np.int64) - offsets[0]
     data = _LOWER[data]
-    outside = np.zeros(256, bool)
-    outside[list(spaces + breaks)] = True
-    inside = ~outside[data]
+    kinds = np.zeros(256, np.uint8)
+    kinds[list(spaces)], kinds[list(breaks)] = 1, 2
+    data_kinds = kinds[data]
+    inside = data_kinds == 0
     firsts = offsets[:-1][offsets[:-1] < len(data)]
 
     begins = inside.copy()
@@ -80,7 +87,7 @@ def split_words(texts: pa.Array, spaces: bytes, breaks: bytes = b"") -> Words:
         pa.binary(), len(starts), [None, pa.py_buffer(places), pa.py_buffer(data[inside])]
     ).dictionary_encode()
     owners = np.searchsorted(offsets, starts, "right") - 1
-    cuts = np.flatnonzero(np.isin(data, np.frombuffer(breaks, np.uint8))) if breaks else starts[:0]
+    cuts = np.flatnonzero(data_kinds == 2) if breaks else starts[:0]
     return Words(
         found.indices.to_numpy().astype(np.int64), owners,
         np.searchsorted(cuts, starts) + owners, found.dictionary,
