@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,6 +48,15 @@ REMEMBERED = 600_000
 TEXTS = 2000
 
 
+def is_one_piece(word: str) -> bool:
+    """Whether a word is still made of letters alone when its characters are normalised.
+
+    Some letters, many of them Indic or Hebrew, fall into a letter and a mark, where the
+    tokenizer ends a word.
+    """
+    return unicodedata.normalize("NFC", unicodedata.normalize("NFC", word).lower()).isalpha()
+
+
 class WordEncoder:
     """Encodes texts word by word, asking the tokenizer once for each different word.
 
@@ -72,23 +82,32 @@ class WordEncoder:
         self.words = pa.array([], pa.string())
         self.ids, self.sizes = np.zeros(0, self.kind), np.zeros(0, np.int64)
 
+    def _encode_each(self, words: list[str], ids: list[np.ndarray], sizes: list[np.ndarray]) -> None:
+        """Add the ids and number of ids of each word, taken from its own encoding."""
+        for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False):
+            ids.append(np.array(found.ids, self.kind))
+            sizes.append(np.array([len(ids[-1])]))
+
     def _learn(self, words: pa.Array) -> np.ndarray:
         """Add new words; the place of each among the known ones."""
         new = words.to_pylist()
-        # Words of letters alone are one piece each for the tokenizer, and go to it as one text.
-        alone = np.fromiter((w.lower().isalpha() for w in new), bool, len(new))
+        # Words that are one piece each for the tokenizer go to it as one text.
+        alone = np.fromiter(map(is_one_piece, new), bool, len(new))
         order = np.concatenate((np.flatnonzero(alone), np.flatnonzero(~alone)))
         plain = [new[i] for i in order[: alone.sum()]]
         ids, sizes = [self.ids], [self.sizes]
         for k in range(0, len(plain), 10_000):
-            text = " ".join(plain[k:k + 10_000])
-            found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
-            ids.append(np.array(found.ids, self.kind))
-            sizes.append(np.diff(np.flatnonzero(self.ends_word[ids[-1]]), prepend=-1))
-        other = [new[i] for i in order[alone.sum():]]
-        for found in self.tokenizer.encode_batch_fast(other, add_special_tokens=False):
-            ids.append(np.array(found.ids, self.kind))
-            sizes.append(np.array([len(ids[-1])]))
+            part = plain[k:k + 10_000]
+            found = self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0]
+            joined = np.array(found.ids, self.kind)
+            ends = np.flatnonzero(self.ends_word[joined])
+            if len(ends) == len(part):
+                ids.append(joined)
+                sizes.append(np.diff(ends, prepend=-1))
+            else:
+                # The tokenizer's character tables are of another version than Python's.
+                self._encode_each(part, ids, sizes)
+        self._encode_each([new[i] for i in order[alone.sum():]], ids, sizes)
         places = np.empty(len(new), np.int64)
         places[order] = len(self.words) + np.arange(len(new))
         self.words = pa.concat_arrays([self.words, words.take(pa.array(order))])
