@@ -1,7 +1,9 @@
 """Removing passages that repeat across documents, sentence by sentence.
 
 Every run of ``SPAN`` consecutive sentences is hashed, and so is every sentence of
-``LONG`` words by itself; the runs of all documents are grouped by hash. The first occurrence of a repeated run stays (the
+``LONG`` words by itself; the runs of all documents are grouped by hash. A run of fewer
+than ``LEAST_WORDS`` words takes in the sentences behind it until it has so many, so
+common short phrases stay, while long passages of short sentences are found. The first occurrence of a repeated run stays (the
 smallest document id, then the earliest place); sentences covered by any other
 occurrence are removed. Case and white space don't count when runs are compared.
 
@@ -9,8 +11,8 @@ Hot passages don't gather anywhere: runs are counted before they are shuffled,
 and only repeated hashes, one row each, are joined back to their places.
 
 Nulls and odd rows: a null text stays null and has no sentences. Rows that agree
-in id and text are one document, so a plain repeated row loses nothing. A text of
-fewer than ``SPAN`` sentences is one run, so its copies become empty. Blank lines are
+in id and text are one document, so a plain repeated row loses nothing. A text too short
+for such a run is one run, so its copies become empty. Blank lines are
 passed over. What repeats inside sentences that differ elsewhere stays with them;
 ``substring_dedup`` removes such strings.
 """
@@ -30,6 +32,8 @@ from tessera.session import materialize
 
 #: Consecutive sentences that are compared as one.
 SPAN = 2
+#: Words of a run, at least.
+LEAST_WORDS = 20
 #: A sentence of so many words is compared by itself as well.
 LONG = 50
 _END = re.compile(r"(?<=[.!?])\s+|\n+")
@@ -41,14 +45,22 @@ def sentences(text: str) -> list[tuple[int, int]]:
     return [(a, b) for a, b in zip(cuts, cuts[1:]) if a < b]
 
 
-def repeatable_runs(text: str, span: int = SPAN) -> list[tuple[int, int, int]]:
+def repeatable_runs(text: str, span: int = SPAN, least_words: int = LEAST_WORDS) -> list[tuple[int, int, int]]:
     """``(hash, first sentence, number of sentences)`` of each run that is compared."""
     words = [text[a:b].lower().split() for a, b in sentences(text)]
     filled = [i for i, w in enumerate(words) if w]
-    size = min(span, len(filled))
-    runs = [filled[k:k + size] for k in range(len(filled) - size + 1)] if filled else []
-    if size > 1:
-        runs += [[i] for i in filled if len(words[i]) >= LONG]
+    runs, end, size = [], 0, 0
+    for start, first in enumerate(filled):
+        while end < len(filled) and (end < start + span or size < least_words):
+            size += len(words[filled[end]])
+            end += 1
+        if end < start + span or size < least_words:
+            break
+        runs.append(filled[start:end])
+        size -= len(words[first])
+    if not runs and filled:
+        runs = [filled]
+    runs += [[i] for i in filled if len(words[i]) >= LONG and [i] not in runs[:1]]
     found = []
     for run in runs:
         h = xxh64_intdigest("\n".join(" ".join(words[i]) for i in run).encode("utf-8", "replace"))
