@@ -464,7 +464,7 @@ def fact_orphan_lookups(spark: SparkSession, source_dir: str, as_of: dt.datetime
 
 
 FACT_ORPHAN_LOOKUPS_SQL = f"""
-WITH {gold.gold_ctes()}
+WITH {silver.silver_ctes()}
 SELECT 'product' AS kind, sls_prd_key AS value, count(*) AS sales_rows FROM silver_sales s
 WHERE NOT EXISTS (SELECT 1 FROM dim_products p WHERE p.product_number = s.sls_prd_key)
 GROUP BY sls_prd_key
@@ -507,7 +507,7 @@ def warehouse_reconciliation(spark: SparkSession, source_dir: str, as_of: dt.dat
 
 
 WAREHOUSE_RECONCILIATION_SQL = f"""
-WITH {gold.gold_ctes()}
+WITH {silver.silver_ctes()}
 SELECT 'bronze_sales' AS stage, count(*) AS row_count, CAST(sum(sls_sales) AS BIGINT) AS total_sales,
        count(DISTINCT sls_cust_id) AS distinct_customer_ids FROM crm_sales_details
 UNION ALL SELECT 'silver_sales', count(*), CAST(sum(sls_sales) AS BIGINT), count(DISTINCT sls_cust_id)

@@ -235,102 +235,3 @@ def star_schema(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAU
 
 def fact_sales(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return star_schema(spark, source_dir, as_of).fact()
-
-
-# -- statements of the same results in DuckDB SQL -------------------------------
-def _silver_ctes() -> str:
-    return (
-        f"silver_customers AS ({silver.SILVER_CUSTOMERS_SQL}),\n"
-        f"silver_products AS ({silver.SILVER_PRODUCTS_SQL}),\n"
-        f"silver_sales AS ({silver.SILVER_SALES_SQL}),\n"
-        f"silver_demographics AS ({silver.SILVER_DEMOGRAPHICS_SQL}),\n"
-        f"silver_locations AS ({silver.SILVER_LOCATIONS_SQL}),\n"
-        f"silver_categories AS ({silver.SILVER_CATEGORIES_SQL})"
-    )
-
-
-#: Lookup tables under the names that the gold columns have.
-_ERP_LOOKUPS = """
-erp_person AS (SELECT cid AS customer_number, gen AS erp_gender, bdate AS birthdate FROM silver_demographics),
-erp_place AS (SELECT cid AS customer_number, cntry AS country FROM silver_locations),
-category_list AS (SELECT id AS category_id, cat AS category, subcat AS subcategory, maintenance
-                  FROM silver_categories)"""
-
-
-def _dim_customers_body(gender_unknown: str) -> str:
-    order = ", ".join(f"{c} NULLS LAST" for c in CUSTOMER_COLUMNS)
-    return f"""
-WITH {_ERP_LOOKUPS},
-crm_person AS (
-  SELECT cst_id AS customer_id, cst_key AS customer_number, cst_firstname AS firstname,
-         cst_lastname AS lastname, cst_marital_status AS marital_status, cst_gndr,
-         cst_create_date AS create_date
-  FROM silver_customers),
-described AS (
-  SELECT *, if(cst_gndr = '{gender_unknown}', coalesce(erp_gender, 'N/A'), cst_gndr) AS gender
-  FROM crm_person LEFT JOIN erp_person USING (customer_number) LEFT JOIN erp_place USING (customer_number))
-SELECT CAST(row_number() OVER (ORDER BY {order}) AS BIGINT) AS customer_key, {", ".join(CUSTOMER_COLUMNS)}
-FROM described
-"""
-
-
-_PRODUCT_VERSIONS = """
-product_version AS (
-  SELECT prd_id AS product_id, prd_key AS product_number, prd_nm AS product_name, cat_id AS category_id,
-         prd_cost AS cost, prd_line AS product_line, prd_start_dt AS start_date, prd_end_dt AS end_date
-  FROM silver_products)"""
-
-
-def _dim_products_body() -> str:
-    order = ", ".join(f"{c} NULLS LAST" for c in PRODUCT_KEY_ORDER)
-    return f"""
-WITH {_ERP_LOOKUPS}, {_PRODUCT_VERSIONS}
-SELECT CAST(row_number() OVER (ORDER BY {order}) AS BIGINT) AS product_key, {", ".join(PRODUCT_COLUMNS)}
-FROM product_version LEFT JOIN category_list USING (category_id)
-WHERE end_date IS NULL
-"""
-
-
-def gold_ctes() -> str:
-    """Silver and gold results as DuckDB CTEs, for statements built on them."""
-    return (
-        f"{_silver_ctes()},\n"
-        f"dim_customers AS ({_dim_customers_body('N/A')}),\n"
-        f"dim_products AS ({_dim_products_body()}),\n"
-        f"fact_sales AS ({FACT_SALES_BODY})"
-    )
-
-
-FACT_SALES_BODY = """
-WITH line AS (
-  SELECT sls_ord_num AS order_number, sls_prd_key AS product_number, sls_cust_id AS customer_id,
-         sls_order_dt AS order_date, sls_ship_dt AS shipping_date, sls_due_dt AS due_date,
-         sls_sales AS sales_amount, sls_quantity AS quantity, sls_price AS price
-  FROM silver_sales)
-SELECT order_number, product_key, customer_key, order_date, shipping_date, due_date,
-       sales_amount, quantity, price
-FROM line
-LEFT JOIN (SELECT product_number, product_key FROM dim_products) USING (product_number)
-LEFT JOIN (SELECT customer_id, customer_key FROM dim_customers) USING (customer_id)
-"""
-
-DIM_CUSTOMERS_SQL = f"WITH {_silver_ctes()}\nSELECT * FROM ({_dim_customers_body('N/A')})"
-DIM_CUSTOMERS_AS_WRITTEN_SQL = f"WITH {_silver_ctes()}\nSELECT * FROM ({_dim_customers_body('NA')})"
-DIM_PRODUCTS_SQL = f"WITH {_silver_ctes()}\nSELECT * FROM ({_dim_products_body()})"
-FACT_SALES_SQL = f"WITH {gold_ctes()}\nSELECT * FROM fact_sales"
-
-_HISTORY_ORDER = ", ".join(
-    f"{c} ASC NULLS LAST"
-    for c in ["valid_from", "product_number", "product_id", "product_name", "category_id",
-              "category", "subcategory", "cost", "product_line", "valid_to"]
-)
-DIM_PRODUCTS_HISTORY_SQL = f"""
-WITH {_silver_ctes()}, {_ERP_LOOKUPS}, {_PRODUCT_VERSIONS},
-dated AS (
-  SELECT *, start_date AS valid_from, end_date AS valid_to, end_date IS NULL AS is_current
-  FROM product_version LEFT JOIN category_list USING (category_id))
-SELECT CAST(row_number() OVER (ORDER BY {_HISTORY_ORDER}) AS BIGINT) AS product_version_key,
-       product_id, product_number, product_name, category_id, category, subcategory, cost,
-       product_line, valid_from, valid_to, is_current
-FROM dated
-"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.operators.keys import surrogate_keys
 from tessera.operators.lookup import left_lookup
 from tessera.plans import gold, silver
-from tessera.plans.customers import CUSTOMER_HISTORY_SCD2_SQL, customer_history_scd2
+from tessera.plans.customers import customer_history_scd2
 from tessera.plans.refresh import default_root
 from tessera.schemas import DEFAULT_AS_OF
 from tessera.sources.warehouse import Warehouse
@@ -103,32 +103,16 @@ def fact_sales_customer_point_in_time(
     return spark.read.parquet(path)
 
 
-# -- statements of the same results in DuckDB SQL -------------------------------
-_ORDER = ", ".join(f"{c} NULLS LAST" for c in CUSTOMER_VERSION_COLUMNS)
-DIM_CUSTOMERS_HISTORY_SQL = f"""
-WITH version AS ({CUSTOMER_HISTORY_SCD2_SQL}),
-person AS ({silver.SILVER_DEMOGRAPHICS_SQL}),
-place AS ({silver.SILVER_LOCATIONS_SQL}),
-described AS (
-  SELECT v.cst_id AS customer_id, version_no, v.cst_key AS customer_number, cst_firstname AS firstname,
-         cst_lastname AS lastname, cntry AS country, cst_marital_status AS marital_status,
-         CASE WHEN cst_gndr != 'N/A' THEN cst_gndr ELSE coalesce(gen, 'N/A') END AS gender,
-         bdate AS birthdate, valid_from, valid_to, is_current
-  FROM version v LEFT JOIN person ON person.cid = v.cst_key LEFT JOIN place ON place.cid = v.cst_key)
-SELECT row_number() OVER (ORDER BY {_ORDER}) AS customer_version_key, * FROM described
-"""
-
+#: The same fact in DuckDB SQL, over the stored dimensions and the raw sales.
 FACT_SALES_CUSTOMER_POINT_IN_TIME_SQL = f"""
-WITH sale AS ({silver.SILVER_SALES_SQL}),
-customer AS ({DIM_CUSTOMERS_HISTORY_SQL}),
-product AS ({gold.DIM_PRODUCTS_HISTORY_SQL})
+WITH sale AS ({silver.SILVER_SALES_SQL})
 SELECT sls_ord_num AS order_number, sls_cust_id AS customer_id, customer_version_key,
        version_no AS customer_version_no, sls_prd_key AS product_number, product_version_key, product_id,
        sls_order_dt AS order_date, sls_ship_dt AS shipping_date, sls_due_dt AS due_date,
        sls_sales AS sales_amount, sls_quantity AS quantity, sls_price AS price
 FROM sale
-LEFT JOIN customer c ON c.customer_id = sls_cust_id AND c.valid_from <= sls_order_dt
+LEFT JOIN dim_customers_history c ON c.customer_id = sls_cust_id AND c.valid_from <= sls_order_dt
                     AND coalesce(c.valid_to, sls_order_dt) >= sls_order_dt
-LEFT JOIN product p ON p.product_number = sls_prd_key AND p.valid_from <= sls_order_dt
+LEFT JOIN dim_products_history p ON p.product_number = sls_prd_key AND p.valid_from <= sls_order_dt
                    AND coalesce(p.valid_to, sls_order_dt) >= sls_order_dt
 """

@@ -167,21 +167,21 @@ def bi_sales_table(
 
 
 BI_SALES_TABLE_SQL = f"""
-WITH {gold.gold_ctes()}
+WITH {silver.silver_ctes()}
 SELECT order_number, order_date, shipping_date, due_date, {", ".join(FLAT_CUSTOMER)}, {", ".join(FLAT_PRODUCT)},
        quantity, price, sales_amount
 FROM fact_sales LEFT JOIN dim_customers USING (customer_key) LEFT JOIN dim_products USING (product_key)
 """
 
 FACT_SALES_PARTITIONED_WRITE_SQL = f"""
-WITH {gold.gold_ctes()}
+WITH {silver.silver_ctes()}
 SELECT CAST(year(order_date) AS INTEGER) AS order_year, count(*) AS row_count,
        CAST(sum(sales_amount) AS BIGINT) AS total_sales
 FROM fact_sales GROUP BY 1
 """
 
 REFRESH_WAREHOUSE_SQL = f"""
-WITH {gold.gold_ctes()}
+WITH {silver.silver_ctes()}
 SELECT 'bronze' AS layer, 'crm_cust_info' AS table_name, count(*) AS row_count FROM crm_cust_info
 UNION ALL SELECT 'bronze', 'crm_prd_info', count(*) FROM crm_prd_info
 UNION ALL SELECT 'bronze', 'crm_sales_details', count(*) FROM crm_sales_details

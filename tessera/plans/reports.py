@@ -4,7 +4,8 @@ Aggregations are written so that hot keys (one wholesale customer, a few
 best-selling products) are reduced by partial aggregation before any shuffle,
 and per-customer or per-product facts are aggregated before they are joined
 back. Top-k reports use ordered limits rather than a global window. The
-``*_SQL`` constants state the same results in DuckDB SQL over the raw tables.
+``*_SQL`` constants state the same results in DuckDB SQL over the raw tables and the
+stored gold tables.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ TOP_PRODUCTS_PER_CATEGORY = 10
 PAIR_MIN_ORDERS = 5
 TYPICAL_PRICE_BROADCAST_ROWS = 1_000_000
 
-_G = gold.gold_ctes
+_G = silver.silver_ctes
 
 
 def order_key(c: str = "sls_ord_num"):

@@ -284,3 +284,15 @@ CLEANERS = {
     "erp_loc_a101": clean_locations,
     "erp_px_cat_g1v2": clean_categories,
 }
+
+
+def silver_ctes() -> str:
+    """The silver tables as DuckDB CTEs, for statements built on them."""
+    return ",\n".join(f"{name} AS ({sql})" for name, sql in {
+        "silver_customers": SILVER_CUSTOMERS_SQL,
+        "silver_products": SILVER_PRODUCTS_SQL,
+        "silver_sales": SILVER_SALES_SQL,
+        "silver_demographics": SILVER_DEMOGRAPHICS_SQL,
+        "silver_locations": SILVER_LOCATIONS_SQL,
+        "silver_categories": SILVER_CATEGORIES_SQL,
+    }.items())

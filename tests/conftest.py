@@ -10,6 +10,7 @@ from collections import Counter
 import duckdb
 import pytest
 
+from tessera.plans import gold, history
 from tessera.session import build_session
 
 TABLES = [
@@ -55,6 +56,19 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def register_gold(con: duckdb.DuckDBPyConnection, spark, source_dir: str) -> None:
+    """Make the computed gold tables of ``source_dir`` known to DuckDB."""
+    star = gold.star_schema(spark, source_dir)
+    tables = {
+        "dim_customers": star.dim_customers, "dim_products": star.dim_products, "fact_sales": star.fact(),
+        "dim_customers_history": history.dim_customers_history(spark, source_dir),
+        "dim_products_history": gold.dim_products_history(spark, source_dir),
+    }
+    for name, table in tables.items():
+        con.register(f"{name}_rows", table.toArrow())
+        con.execute(f"CREATE TABLE {name} AS SELECT * FROM {name}_rows")
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):

@@ -1,15 +1,15 @@
 """Every query that has a SQL statement returns exactly the statement's rows.
 
-Statements run in DuckDB over the same raw tables; rows are compared as
-multisets. The odd tables hold NULLs, repeated rows and repeated keys.
+Statements run in DuckDB over the same raw tables, and over the gold tables that
+Spark computed from them; rows are compared as multisets. The odd tables hold NULLs, repeated rows and repeated keys.
 """
 
 from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
-from tessera.plans import checks, customers, estimates, gold, history, refresh, reports, silver
+from conftest import assert_same_rows, data_dir, duck, register_gold
+from tessera.plans import checks, customers, estimates, history, refresh, reports, silver
 
 PAIRS = {
     "silver_customers": (silver.silver_customers, silver.SILVER_CUSTOMERS_SQL),
@@ -18,11 +18,6 @@ PAIRS = {
     "silver_demographics": (silver.silver_demographics, silver.SILVER_DEMOGRAPHICS_SQL),
     "silver_locations": (silver.silver_locations, silver.SILVER_LOCATIONS_SQL),
     "silver_categories": (silver.silver_categories, silver.SILVER_CATEGORIES_SQL),
-    "dim_customers": (gold.dim_customers, gold.DIM_CUSTOMERS_SQL),
-    "dim_customers_as_written": (gold.dim_customers_as_written, gold.DIM_CUSTOMERS_AS_WRITTEN_SQL),
-    "dim_products": (gold.dim_products, gold.DIM_PRODUCTS_SQL),
-    "dim_products_history": (gold.dim_products_history, gold.DIM_PRODUCTS_HISTORY_SQL),
-    "fact_sales": (gold.fact_sales, gold.FACT_SALES_SQL),
     "duplicate_key_report": (checks.duplicate_key_report, checks.DUPLICATE_KEY_REPORT_SQL),
     "code_value_profile": (checks.code_value_profile, checks.CODE_VALUE_PROFILE_SQL),
     "padded_lastnames": (checks.padded_lastnames, checks.PADDED_LASTNAMES_SQL),
@@ -69,15 +64,16 @@ PAIRS = {
     "product_pair_affinity": (reports.product_pair_affinity, reports.PRODUCT_PAIR_AFFINITY_SQL),
     "fact_sales_point_in_time": (reports.fact_sales_point_in_time, reports.FACT_SALES_POINT_IN_TIME_SQL),
     "customer_history_scd2": (customers.customer_history_scd2, customers.CUSTOMER_HISTORY_SCD2_SQL),
-    "dim_customers_history": (history.dim_customers_history, history.DIM_CUSTOMERS_HISTORY_SQL),
     "heavy_hitter_products": (estimates.heavy_hitter_products, estimates.HEAVY_HITTER_PRODUCTS_SQL),
 }
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def tables(request):
+def tables(request, spark):
     d = data_dir(request.param)
-    return d, duck(d)
+    con = duck(d)
+    register_gold(con, spark, d)
+    return d, con
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
