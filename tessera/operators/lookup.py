@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.grouped import Asc, with_position
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only after counting it under ``max_rows``.
@@ -121,3 +125,62 @@ def left_lookup(
     for h in helpers:
         joined = joined.drop(lft[h]).drop(r[h])
     return joined.drop("_from", "_to") if valid_on else joined
+
+
+class LookupCounts:
+    """Counts what lookups missed or multiplied, while their result is being written.
+
+    Rows on the right are numbered within their key. A left row without a number found
+    nothing, and a second match shows in a row with the number 2, so the counts come from
+    the joined rows as they pass and need no scan of their own.
+    """
+
+    FIELDS = ("input_rows", "unmatched_rows", "multiplied_rows", "extra_rows")
+
+    def __init__(self):
+        self._watched: list[tuple[Observation, Sequence[str]]] = []
+
+    @staticmethod
+    def column(name: str) -> str:
+        """The column that holds each match's number for the lookup ``name``."""
+        return f"_match_{name}"
+
+    def numbered(self, right: DataFrame, key: str, name: str) -> DataFrame:
+        """``right`` with each row's number within its key; NULL keys match nothing and go."""
+        others = [Asc(c) for c in right.columns if c != key]
+        return with_position(right.where(F.col(key).isNotNull()), [key], others, self.column(name))
+
+    def watch(self, joined: DataFrame, names: Sequence[str]) -> DataFrame:
+        """``joined`` without the numbers; writing it fills the counts of the lookups ``names``.
+
+        Each lookup is counted as if it were the only one.
+        """
+        def alone(name: str) -> Column:
+            once = F.lit(True)
+            for other in names:
+                if other != name:
+                    once &= F.coalesce(F.col(self.column(other)), F.lit(1)) == 1
+            return once
+
+        metrics = []
+        for name in names:
+            match = F.col(self.column(name))
+            found = (F.coalesce(match, F.lit(1)) == 1, match.isNull(), match == 2, match > 1)
+            metrics += [
+                F.count_if(alone(name) & F.coalesce(c, F.lit(False))).alias(f"{name}_{field}")
+                for field, c in zip(self.FIELDS, found, strict=True)
+            ]
+        observation = Observation()
+        self._watched.append((observation, names))
+        return joined.observe(observation, *metrics).drop(*[self.column(n) for n in names])
+
+    def rows(self) -> list[tuple]:
+        """``(lookup name, *FIELDS)`` for each lookup, once everything is written."""
+        return [
+            (name, *(found.get(f"{name}_{field}", 0) for field in self.FIELDS))
+            for observation, names in self._watched for found in [observation.get] for name in names
+        ]
+
+    def report(self, spark: SparkSession) -> DataFrame:
+        columns = ", ".join(f"{f} bigint" for f in self.FIELDS)
+        return spark.createDataFrame(self.rows(), f"lookup_name string, {columns}")

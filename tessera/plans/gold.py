@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import text
 from tessera.operators.keys import surrogate_keys
-from tessera.operators.lookup import broadcast_if_small, hot_key_values, left_lookup
+from tessera.operators.lookup import LookupCounts, broadcast_if_small, hot_key_values, left_lookup
 from tessera.operators.relational import current_versions, project_rename
 from tessera.plans import silver
 from tessera.schemas import DEFAULT_AS_OF
@@ -53,16 +53,30 @@ def customer_gender(crm: str, erp: str, as_written: bool = False):
     return text.resolve_precedence(crm, erp, unknown="NA" if as_written else "N/A")
 
 
+def _counted_lookup(
+    counts: LookupCounts | None, name: str, left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+    take: list[str], **options,
+) -> DataFrame:
+    """``left_lookup``, with its matches numbered if ``counts`` is to count them."""
+    if counts:
+        right = counts.numbered(right.select(right_key, *take), right_key, name)
+        take = [*take, counts.column(name)]
+    return left_lookup(left, right, left_key, right_key, take, **options)
+
+
 def build_dim_customers(
-    customers: DataFrame, demographics: DataFrame, locations: DataFrame, as_written: bool = False
+    customers: DataFrame, demographics: DataFrame, locations: DataFrame, as_written: bool = False,
+    counts: LookupCounts | None = None,
 ) -> DataFrame:
     """Customer dimension: CRM customer, ERP birth date/gender and country.
 
     Both lookups join on the same left key (``cst_key``), so the customer side
     is shuffled once and reused by the second join.
     """
-    joined = left_lookup(customers, demographics, "cst_key", "cid", ["bdate", "gen"])
-    joined = left_lookup(joined, locations, "cst_key", "cid", ["cntry"])
+    joined = _counted_lookup(counts, "demographics", customers, demographics, "cst_key", "cid", ["bdate", "gen"])
+    joined = _counted_lookup(counts, "location", joined, locations, "cst_key", "cid", ["cntry"])
+    if counts:
+        joined = counts.watch(joined, ["demographics", "location"])
     projected = joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -78,15 +92,21 @@ def build_dim_customers(
     return keyed.select("customer_key", *CUSTOMER_COLUMNS)
 
 
-def _with_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
-    cats = broadcast_if_small(categories.select("id", "cat", "subcat", "maintenance"), CATEGORY_BROADCAST_ROWS)
-    return products.join(cats, products["cat_id"] == cats["id"], "left").drop("id")
+def _with_categories(products: DataFrame, categories: DataFrame, counts: LookupCounts | None = None) -> DataFrame:
+    cats = categories.select("id", "cat", "subcat", "maintenance")
+    if counts:
+        cats = counts.numbered(cats, "id", "category")
+    cats = broadcast_if_small(cats, CATEGORY_BROADCAST_ROWS)
+    joined = products.join(cats, products["cat_id"] == cats["id"], "left").drop("id")
+    return counts.watch(joined, ["category"]) if counts else joined
 
 
-def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+def build_dim_products(
+    products: DataFrame, categories: DataFrame, counts: LookupCounts | None = None
+) -> DataFrame:
     """Current product versions (open-ended derived range) with their category."""
     current = current_versions(products, "prd_end_dt")
-    projected = project_rename(_with_categories(current, categories), {
+    projected = project_rename(_with_categories(current, categories, counts), {
         "prd_id": "product_id",
         "prd_key": "product_number",
         "prd_nm": "product_name",
@@ -138,22 +158,27 @@ def build_fact_sales(
     product_columns: Sequence[str] = (),
     customer_columns: Sequence[str] = (),
     hot: dict[str, list] | None = None,
+    keep: Sequence[str] = (),
+    counts: LookupCounts | None = None,
 ) -> DataFrame:
     """Every cleaned order line with the surrogate keys of its product and customer.
 
     Both lookups split hot keys (best-selling products, the wholesale
     customer) over several partitions and scatter NULL keys. Attributes that a
-    report needs come along in the same lookups, behind the fact's own columns.
+    report needs come along in the same lookups, behind the fact's own columns, and
+    so do the columns of ``sales`` named in ``keep``.
     """
     hot = hot or hot_sales_keys(sales)
-    with_product = left_lookup(
-        sales, dim_products, "sls_prd_key", "product_number", ["product_key", *product_columns],
+    with_product = _counted_lookup(
+        counts, "product", sales, dim_products, "sls_prd_key", "product_number", ["product_key", *product_columns],
         hot_keys=hot["sls_prd_key"],
     )
-    with_both = left_lookup(
-        with_product, dim_customers, "sls_cust_id", "customer_id", ["customer_key", *customer_columns],
+    with_both = _counted_lookup(
+        counts, "customer", with_product, dim_customers, "sls_cust_id", "customer_id", ["customer_key", *customer_columns],
         hot_keys=hot["sls_cust_id"],
     )
+    if counts:
+        with_both = counts.watch(with_both, ["product", "customer"])
     return with_both.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("product_key"),
@@ -166,6 +191,7 @@ def build_fact_sales(
         F.col("sls_price").alias("price"),
         *product_columns,
         *customer_columns,
+        *keep,
     )
 
 

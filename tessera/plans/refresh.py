@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.lookup import LookupCounts
 from tessera.operators.quality import text_length_violations
 from tessera.plans import checks, gold, silver
 from tessera.schemas import BRONZE, DEFAULT_AS_OF, GOLD, SILVER, TEXT_LIMIT
@@ -83,27 +84,55 @@ def run_refresh(
     return wh, written
 
 
-def publish_gold(wh: Warehouse, s: dict[str, DataFrame]) -> dict[tuple[str, str], str]:
+class MultipliedRowsError(ValueError):
+    """A lookup of the gold layer found several matches for a row."""
+
+
+def publish_gold(
+    wh: Warehouse, s: dict[str, DataFrame], counts: LookupCounts | None = None, refuse_multiplied: bool = False
+) -> dict[tuple[str, str], str]:
     """Build both dimensions and the fact from the silver tables ``s`` and release them.
 
-    They become current together, as surrogate keys only fit their own run.
+    They become current together, as surrogate keys only fit their own run. ``counts``
+    takes what the lookups missed or multiplied. With ``refuse_multiplied`` nothing is
+    released if one of them multiplied rows, and gold stays as it was.
     """
+    counts = counts or (LookupCounts() if refuse_multiplied else None)
     spark = wh.spark
     staged = wh.full_refresh_many([
-        (gold.build_dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
+        (gold.build_dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"], counts=counts),
          "gold", "dim_products", GOLD["dim_products"]),
-        (gold.build_dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
+        (gold.build_dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"], counts=counts),
          "gold", "dim_customers", GOLD["dim_customers"]),
     ], staged=True)
     dims = {name: spark.read.parquet(path) for (_, name), path in staged.items()}
-    fact = gold.build_fact_sales(s["crm_sales_details"], dims["dim_products"], dims["dim_customers"])
+    fact = gold.build_fact_sales(s["crm_sales_details"], dims["dim_products"], dims["dim_customers"], counts=counts)
     staged[("gold", "fact_sales")] = wh.full_refresh(fact, "gold", "fact_sales", GOLD["fact_sales"], staged=True)
+    if refuse_multiplied:
+        multiplied = {name: n for name, _, _, n, _ in counts.rows() if n}
+        if multiplied:
+            raise MultipliedRowsError(f"rows with several matches, by lookup: {multiplied}")
     wh.release("gold", {name: path for (_, name), path in staged.items()})
     for name in GOLD:
         wh.publish_view(spark.read.parquet(staged[("gold", name)]), f"gold_{name}")
     return staged
 
 
+def guarded_gold_publish(
+    spark: SparkSession, source_dir: str, root: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF,
+    refuse_multiplied: bool = False,
+) -> DataFrame:
+    """Publish gold from the raw tables; what each of its lookups missed or multiplied."""
+    wh = Warehouse(spark, root or default_root(spark))
+    wh.full_refresh_many([
+        (clean(read_bronze(spark, source_dir, name), as_of), "silver", name, SILVER[name])
+        for name, clean in silver.CLEANERS.items()
+    ])
+    counts = LookupCounts()
+    publish_gold(wh, {name: wh.read("silver", name) for name in SILVER}, counts, refuse_multiplied)
+    return counts.report(spark)
+
+
 def refresh_warehouse(
     spark: SparkSession, source_dir: str, root: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -165,7 +165,7 @@ def test_stopped_refresh_keeps_gold_tables_of_one_run(spark, scratch, monkeypatc
     wh, _ = refresh.run_refresh(spark, first, root=root)
     before = customer_per_line()
     with monkeypatch.context() as patch:
-        patch.setattr(gold, "build_fact_sales", lambda *a: 1 / 0)
+        patch.setattr(gold, "build_fact_sales", lambda *a, **options: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             refresh.run_refresh(spark, second, root=root)
     assert customer_per_line() == before
