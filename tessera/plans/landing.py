@@ -17,14 +17,45 @@ from tessera.schemas import (
     SALES_EXTRACT_COLUMNS,
     SALES_EXTRACT_PREFIX,
 )
+from tessera.session import scratch_path
 from tessera.sources import extracts
 from tessera.sources.tables import read_extract_lines
+from tessera.sources.warehouse import Warehouse
 
 
-def land_bronze_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accepted, typed bronze sales rows parsed from landed sales extract lines."""
-    accepted, _ = extracts.land_sales(read_extract_lines(spark, source_dir))
-    return accepted
+SALES_LINES, CUSTOMER_LINES, REJECTS = "sales_extract_lines", "customer_extract_lines", "extract_rejects"
+
+
+def wrong_headers(lines: DataFrame) -> DataFrame:
+    """Header lines that don't name the declared columns of their source."""
+    headers = extracts.first_landings(lines.where("line_no = 1"))
+    found = None
+    for prefix, columns in (
+        (SALES_EXTRACT_PREFIX, SALES_EXTRACT_COLUMNS), (CUSTOMER_EXTRACT_PREFIX, CUSTOMER_EXTRACT_COLUMNS),
+    ):
+        wrong = headers.where(F.col("file_name").startswith(prefix) & ~extracts.header_ok(F.col("line"), columns))
+        found = found.unionByName(wrong) if found else wrong
+    return found.select("file_name", "line_no", "line", F.lit("wrong_header").alias("reason"))
+
+
+def land_extracts(wh: Warehouse, lines: DataFrame) -> None:
+    """Store landed sales and customer lines, typed, and quarantine what breaks their layout."""
+    sales, sales_rejects = extracts.land_sales(lines)
+    customers, customer_rejects = extracts.land_customers(lines)
+    rejects = sales_rejects.unionByName(
+        customer_rejects.drop("landed_at").dropDuplicates(["file_name", "line_no", "line"])
+    ).unionByName(wrong_headers(lines))
+    wh.full_refresh_many([
+        (sales, "bronze", SALES_LINES, None), (customers, "bronze", CUSTOMER_LINES, None),
+        (rejects, "bronze", REJECTS, None),
+    ])
+
+
+def land_bronze_extracts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Land all extract files in the bronze layer; its typed sales lines."""
+    wh = Warehouse(spark, root or scratch_path(spark, "warehouse"))
+    land_extracts(wh, read_extract_lines(spark, source_dir))
+    return wh.read("bronze", SALES_LINES)
 
 
 CLOSE_DAY = 5
@@ -128,13 +159,6 @@ def apply_customer_changes(base: DataFrame, changes: DataFrame, as_of: dt.dateti
     return merged.withColumn("dwh_create_date", F.lit(as_of).cast("timestamp_ntz"))
 
 
-def merge_customer_changes(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Silver customers with the latest landed customer change applied per id."""
-    base = silver.silver_customers(spark, source_dir, as_of)
-    changes = latest_customer_changes(read_extract_lines(spark, source_dir))
-    return apply_customer_changes(base, changes, as_of)
-
-
 def customer_change_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer change lines that break the declared layout, with the reason."""
     _, rejected = extracts.land_customers(read_extract_lines(spark, source_dir))

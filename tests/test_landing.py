@@ -12,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from tessera.plans import landing
-from tessera.schemas import CUSTOMER_EXTRACT_COLUMNS, SALES_EXTRACT_COLUMNS
+from tessera.plans import landing, updates
+from tessera.schemas import CUSTOMER_EXTRACT_COLUMNS, EXTRACT_LINES, SALES_EXTRACT_COLUMNS
 from tessera.sources import extracts
+from tessera.sources.warehouse import Warehouse
 
 INT = re.compile(r"^-?[0-9]+$")
 
@@ -89,6 +90,24 @@ def test_quotes_inside_fields_and_final_carriage_returns(spark):
     assert [(r.line_no, r.reason) for r in rejected.collect()] == [(4, "bad_sls_price")]
 
 
+def test_landed_lines_and_rejects_are_stored(spark, scratch):
+    """Made-up lines of three files, one with a header that names other columns."""
+    header, day = ",".join(CUSTOMER_EXTRACT_COLUMNS), dt.datetime(2024, 1, 2)
+    files = {
+        "crm/cust_info_20240101_0000001.csv": [header, "1,CU1,Ann,,M,F,2024-01-01", "x,CU2,Bo,,,,"],
+        "crm/cust_info_20240102_0000002.csv": [header.upper(), "2,CU2,Bo,,,,"],
+        "crm/sales_details_20240101_0000001.csv": [",".join(SALES_EXTRACT_COLUMNS) + "\r", "SO1,P,1,,,,5,1,5", "SO2"],
+    }
+    rows = [(f, i, day, line) for f, lines in files.items() for i, line in enumerate(lines, 1)]
+    wh = Warehouse(spark, scratch)
+    landing.land_extracts(wh, spark.createDataFrame(rows, EXTRACT_LINES))
+    assert [r.sls_ord_num for r in wh.read("bronze", landing.SALES_LINES).collect()] == ["SO1"]
+    assert sorted(r.cst_id for r in wh.read("bronze", landing.CUSTOMER_LINES).collect()) == [1, 2]
+    assert sorted((r.file_name[4:8], r.line_no, r.reason) for r in wh.read("bronze", landing.REJECTS).collect()) == [
+        ("cust", 1, "wrong_header"), ("cust", 3, "bad_cst_id"), ("sale", 3, "field_count"),
+    ]
+
+
 def test_landed_columns_follow_declared_order(spark):
     df = landing.land_bronze_extracts(spark, data_dir("sf0.001"))
     assert df.columns == ["file_name", "line_no", *SALES_EXTRACT_COLUMNS]
@@ -157,7 +176,7 @@ def test_merge_customer_changes_latest_landing_wins(spark, sf):
         key = (r["landed_at"], r["file_name"], r["line_no"])
         if cid not in winners or key > winners[cid][0]:
             winners[cid] = (key, _fields(r["line"]))
-    merged = landing.merge_customer_changes(spark, data_dir(sf))
+    merged = updates.merge_customer_changes(spark, data_dir(sf))
     got = {r["cst_id"]: r for r in merged.collect()}
     assert len(got) == merged.count()
     for cid, (_, fields) in winners.items():
@@ -171,7 +190,7 @@ def test_merge_customer_changes_latest_landing_wins(spark, sf):
 
 def test_merge_is_idempotent(spark):
     d = data_dir("sf0.01")
-    once = landing.merge_customer_changes(spark, d)
+    once = updates.merge_customer_changes(spark, d)
     changes = landing.latest_customer_changes(landing.read_extract_lines(spark, d))
     twice = landing.apply_customer_changes(once, changes)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0

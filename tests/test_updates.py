@@ -117,4 +117,4 @@ def test_landed_files_give_the_same_warehouse_in_one_run_or_several(spark, sf, t
         assert wh.read("gold", "fact_sales").count() >= before + added
         assert wh.spark.table("silver.crm_sales_details").count() == before + added
     assert contents[0] == contents[1]
-    assert contents[0]["crm_cust_info"] == rows_of_spark(landing.merge_customer_changes(spark, sf))
+    assert contents[0]["crm_cust_info"] == rows_of_spark(updates.merge_customer_changes(spark, sf))
