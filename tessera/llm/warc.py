@@ -180,6 +180,8 @@ def with_shared_payloads(pages: DataFrame) -> DataFrame:
         .where("n > 1")
         .drop("n")
     )
+    # Written out, so that Spark can split a payload that very many pages share.
+    shared = materialize(shared, "archives")
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id"))
     return rows.join(shared, "payload_digest", "left").select(*rows.columns, refers.alias("refers_to"))
 
