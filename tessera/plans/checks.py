@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import dates, measures, text
 from tessera.operators import quality
-from tessera.operators.lookup import broadcast_if_small
+from tessera.operators.lookup import broadcast_if_small, left_lookup
 from tessera.operators.relational import filter_in_list, preview_rows, sort_rows
 from tessera.operators.versions import end_from_next_start_ts, rank_by_recency, with_next_start
 from tessera.plans import gold, silver
@@ -295,12 +295,17 @@ def sales_line_rejects(spark: SparkSession, source_dir: str, as_of: dt.datetime
 
 
 def rejected_sales_reasons(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    known_products = products.select(F.col("prd_key").alias("_pk")).distinct().withColumn("_pf", F.lit(True))
-    known_customers = customers.select(F.col("cst_id").alias("_ck")).distinct().withColumn("_cf", F.lit(True))
-    flagged = (
-        sales.join(known_products, sales["sls_prd_key"] == known_products["_pk"], "left")
-        .join(known_customers, sales["sls_cust_id"] == known_customers["_ck"], "left")
-    )
+    """``(sls_ord_num, sls_prd_key, sls_cust_id, reason)``: a row for each reason of each line.
+
+    Lines of best-selling products and wholesale customers are spread over many tasks.
+    """
+    hot = gold.hot_sales_keys(sales)
+    flagged = sales
+    for key, known, known_key, flag in (
+        ("sls_prd_key", products, "prd_key", "_pf"), ("sls_cust_id", customers, "cst_id", "_cf"),
+    ):
+        known = known.select(known_key).distinct().withColumn(flag, F.lit(True))
+        flagged = left_lookup(flagged, known, key, known_key, [flag], hot_keys=hot[key])
     amount, qty, price = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     reasons = [
         ("no_order_date", F.col("sls_order_dt").isNull()),

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tessera.functions import csv
 from tessera.plans.refresh import default_root
 from tessera.schemas import BRONZE, CSV_EXPORT_LINES
-from tessera.session import materialize
+from tessera.session import materialize, scratch_path
 from tessera.sources.tables import read_declared, table_path
 from tessera.sources.warehouse import Warehouse
 
@@ -55,14 +55,27 @@ def parse_export(lines: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes)
+
+
 def load_exports(wh: Warehouse, lines: DataFrame) -> dict[str, DataFrame]:
     """Replace the six bronze tables and the quarantine table by what ``lines`` hold.
 
-    Returns the stored tables by name, from which a warehouse refresh can start.
+    Returns the stored tables by name, from which a warehouse refresh can start. Lines of
+    files that are named for none of the tables are quarantined too.
     """
-    tables, rejects = [], None
+    named = F.regexp_extract("file_name", r"^(.*)_[0-9]{3}\.csv$", 1)
+    # Stored by table, so that each table reads its own lines alone.
+    path = scratch_path(wh.spark, "export-lines")
+    lines.withColumn("table_name", F.when(named.isin([*BRONZE]), named)).write.partitionBy("table_name").parquet(path)
+    lines = wh.spark.read.schema(f"{_ddl(lines)}, table_name string").parquet(path)
+    rejects = lines.where("table_name IS NULL").select(
+        "table_name", "file_name", "line_no", "line", F.lit("unknown_table").alias("reason")
+    ).distinct()
+    tables = []
     for name, schema in BRONZE.items():
-        own = lines.where(F.regexp_extract("file_name", r"^(.*)_[0-9]{3}\.csv$", 1) == name)
+        own = lines.where(F.col("table_name") == name)
         # Stored once, as both the accepted and the rejected lines are taken from it.
         parsed = materialize(parse_export(own, schema), "export")
         accepted = parsed.where((F.col("line_no") > 1) & F.col("reject_reason").isNull())
@@ -70,7 +83,7 @@ def load_exports(wh: Warehouse, lines: DataFrame) -> dict[str, DataFrame]:
         rejected = parsed.where(F.col("reject_reason").isNotNull()).select(
             F.lit(name).alias("table_name"), "file_name", "line_no", "line", F.col("reject_reason").alias("reason")
         )
-        rejects = rejects.unionByName(rejected) if rejects else rejected
+        rejects = rejects.unionByName(rejected)
     paths = wh.full_refresh_many([*tables, (rejects, "bronze", REJECTS, None)])
     return {name: wh.spark.read.parquet(path) for (_, name), path in paths.items()}
 

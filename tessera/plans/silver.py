@@ -181,10 +181,13 @@ def silver_sales_as_written(
     that reads no date column would otherwise succeed.
     """
     raw = read_bronze(spark, source_dir, "crm_sales_details")
-    for name in ("sls_order_dt", "sls_ship_dt", "sls_due_dt"):
-        impossible = F.col(name).between(10_000_000, 99_999_999) & dates.int_to_date(name).isNull()
-        if row := raw.where(impossible).select(name).first():
-            raise ValueError(f"{name} holds an impossible date: {row[0]}")
+    impossible = [
+        F.when(F.col(name).between(10_000_000, 99_999_999) & dates.int_to_date(name).isNull(),
+               F.concat(F.lit(f"{name} holds an impossible date: "), F.col(name).cast("string")))
+        for name in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
+    ]
+    if row := raw.select(F.coalesce(*impossible).alias("found")).where("found IS NOT NULL").first():
+        raise ValueError(row.found)
     return clean_sales(raw, as_of, as_written=True)
 
 

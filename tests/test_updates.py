@@ -9,7 +9,7 @@ import pytest
 
 from conftest import data_dir, rows_of_spark
 from tessera.plans import customers, exports, landing, refresh, updates
-from tessera.schemas import BRONZE, SILVER
+from tessera.schemas import BRONZE, CSV_EXPORT_LINES, SILVER
 from tessera.sources.tables import read_extract_lines
 from tessera.sources.warehouse import Warehouse
 
@@ -118,3 +118,14 @@ def test_landed_files_give_the_same_warehouse_in_one_run_or_several(spark, sf, t
         assert wh.spark.table("silver.crm_sales_details").count() == before + added
     assert contents[0] == contents[1]
     assert contents[0]["crm_cust_info"] == rows_of_spark(updates.merge_customer_changes(spark, sf))
+
+
+def test_lines_of_unknown_exports_are_quarantined(spark, scratch):
+    """Made-up lines of a file that is named for none of the tables."""
+    rows = [("hr_staff_000.csv", 1, "id"), ("hr_staff_000.csv", 1, "id"), ("erp_loc_a101_000.csv", 1, "cid,cntry"),
+            ("erp_loc_a101_000.csv", 2, "CU-1,DE")]
+    stored = exports.load_exports(Warehouse(spark, scratch), spark.createDataFrame(rows, CSV_EXPORT_LINES))
+    assert [tuple(r) for r in stored["erp_loc_a101"].collect()] == [("CU-1", "DE")]
+    assert [(r.table_name, r.file_name, r.reason) for r in stored[exports.REJECTS].collect()] == [
+        (None, "hr_staff_000.csv", "unknown_table")
+    ]
