@@ -57,6 +57,32 @@ def hot_key_values(
     return found
 
 
+#: Different values that a stored sketch keeps count of, per column.
+SKETCH_VALUES = 1000
+
+
+def key_sketch(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row that tells the most frequent values of each column, and the number of rows.
+
+    Sketches of several loads can be stored one below the other; ``hot_values_of`` merges
+    them. They take little room however many rows they stand for.
+    """
+    return df.selectExpr(
+        *[f"approx_top_k_accumulate(`{c}`, {SKETCH_VALUES}) AS `{c}`" for c in columns], "count(*) AS n_rows"
+    )
+
+
+def hot_values_of(sketches: DataFrame, columns: Sequence[str], share: float = HOT_SHARE) -> dict[str, list]:
+    """Per column, the values that hold at least ``share`` of all rows behind ``sketches``."""
+    most = round(1 / share)
+    merged = sketches.selectExpr(
+        *[f"approx_top_k_estimate(approx_top_k_combine(`{c}`, {SKETCH_VALUES}), {most}) AS `{c}`" for c in columns],
+        "sum(n_rows) AS n_rows",
+    ).first()
+    least = share * (merged.n_rows or 0)
+    return {c: [v.item for v in merged[c] or [] if v.item is not None and v["count"] >= least] for c in columns}
+
+
 def left_lookup(
     left: DataFrame,
     right: DataFrame,

@@ -146,9 +146,13 @@ def build_dim_products_history(products: DataFrame, categories: DataFrame) -> Da
     )
 
 
+#: Columns of a sales line that point at a dimension.
+SALES_KEYS = ["sls_prd_key", "sls_cust_id"]
+
+
 def hot_sales_keys(sales: DataFrame) -> dict[str, list]:
     """The best-selling products and wholesale customers that lookups have to split."""
-    return hot_key_values(sales, ["sls_prd_key", "sls_cust_id"])
+    return hot_key_values(sales, SALES_KEYS)
 
 
 def build_fact_sales(

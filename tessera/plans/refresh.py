@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.lookup import LookupCounts
+from tessera.operators.lookup import LookupCounts, hot_values_of, key_sketch
 from tessera.operators.quality import text_length_violations
 from tessera.plans import checks, gold, silver
 from tessera.schemas import BRONZE, DEFAULT_AS_OF, GOLD, SILVER, TEXT_LIMIT
@@ -77,6 +77,7 @@ def run_refresh(
     ))
 
     s = {name: spark.read.parquet(written[("silver", name)]) for name in SILVER}
+    wh.full_refresh(key_sketch(s["crm_sales_details"], gold.SALES_KEYS), "silver", SALES_KEY_SKETCHES)
     rejects = checks.rejected_sales_reasons(s["crm_sales_details"], s["crm_prd_info"], s["crm_cust_info"])
     written[("silver", "crm_sales_details_rejects")] = wh.full_refresh(rejects, "silver", "crm_sales_details_rejects")
 
@@ -84,6 +85,17 @@ def run_refresh(
     return wh, written
 
 
+#: The table that holds sketches of the keys in silver sales, one row for each load.
+SALES_KEY_SKETCHES = "crm_sales_details_keys"
+
+
+def stored_hot_keys(wh: Warehouse) -> dict[str, list] | None:
+    """Keys that many sales lines share, from the stored sketches; None if there are none."""
+    if wh.current_path("silver", SALES_KEY_SKETCHES) is None:
+        return None
+    return hot_values_of(wh.read("silver", SALES_KEY_SKETCHES), gold.SALES_KEYS)
+
+
 class MultipliedRowsError(ValueError):
     """A lookup of the gold layer found several matches for a row."""
 
@@ -106,7 +118,9 @@ def publish_gold(
          "gold", "dim_customers", GOLD["dim_customers"]),
     ], staged=True)
     dims = {name: spark.read.parquet(path) for (_, name), path in staged.items()}
-    fact = gold.build_fact_sales(s["crm_sales_details"], dims["dim_products"], dims["dim_customers"], counts=counts)
+    fact = gold.build_fact_sales(
+        s["crm_sales_details"], dims["dim_products"], dims["dim_customers"], hot=stored_hot_keys(wh), counts=counts
+    )
     staged[("gold", "fact_sales")] = wh.full_refresh(fact, "gold", "fact_sales", GOLD["fact_sales"], staged=True)
     if refuse_multiplied:
         multiplied = {name: n for name, _, _, n, _ in counts.rows() if n}

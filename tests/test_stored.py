@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir, rows_of_spark
+from tessera.operators import lookup
 from tessera.plans import gold, refresh, silver, stored
 from tessera.schemas import BRONZE, SILVER, TEXT_LIMIT
 from tessera.sources.catalog import AUDIT_DEFAULT, CatalogTables
@@ -178,3 +179,16 @@ def test_empty_tables_have_a_row_for_each_lookup(spark, scratch):
         spark.createDataFrame([], schema).write.parquet(f"{scratch}/raw/{name}.parquet")
     got = refresh.guarded_gold_publish(spark, f"{scratch}/raw", f"{scratch}/wh", refuse_multiplied=True).collect()
     assert sorted(map(tuple, got)) == [(n, 0, 0, 0, 0) for n in ("category", "customer", "demographics", "location", "product")]
+
+
+def test_hot_keys_come_from_the_sketches_of_all_loads(spark, scratch):
+    """Two loads of made-up keys: one customer is frequent only over both."""
+    wh = Warehouse(spark, scratch)
+    loads = [[7] * 300 + [None] * 500 + list(range(1000, 1800)), [7] * 30 + [8] * 60 + list(range(5000, 6500))]
+    for n, keys in enumerate(loads):
+        rows = spark.createDataFrame([("P", k) for k in keys], "sls_prd_key string, sls_cust_id long")
+        sketch = lookup.key_sketch(rows, gold.SALES_KEYS)
+        write = wh.append if n else wh.full_refresh
+        write(sketch, "silver", refresh.SALES_KEY_SKETCHES)
+    assert refresh.stored_hot_keys(wh) == {"sls_prd_key": ["P"], "sls_cust_id": [7, 8]}
+    assert refresh.stored_hot_keys(Warehouse(spark, f"{scratch}/other")) is None
