@@ -49,8 +49,8 @@ TOP = 2000
 #: Share of the texts that proposes phrases, and the part of the count expected there that is enough.
 SAMPLE, LENIENCE = 0.1, 0.7
 FILTER_BITS = 1 << 26
-#: Bytes of text whose phrases a task counts together.
-TASK_BYTES = 8_000_000
+#: Phrases that a task passes on at a time.
+BATCH_ROWS = 20_000
 SPACES, BREAKS = b" \t", b".,;:!?\n\v\f\r"
 #: A score is twice the share that a phrase has in its parts' occurrences, in millionths.
 SCALE = 2_000_000
@@ -138,13 +138,16 @@ def _counts(rows: DataFrame, filters: Broadcast, longest: int) -> DataFrame:
     """``(lang, size, phrase, f, proposed)`` over all rows, by ``count_phrases``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for b in batches for part in byte_slices(b, 1, TASK_BYTES)):
+        for batch in (part for b in batches for part in byte_slices(b, 1)):
             languages = batch.column(0)
             for size, texts, phrases, n, known in count_phrases(batch.column(1), languages, *filters.value, longest):
-                yield pa.RecordBatch.from_pydict({
+                found = pa.RecordBatch.from_pydict({
                     "lang": languages.take(pa.array(texts)), "size": pa.array(np.full(len(n), size, np.int32)),
                     "phrase": phrases, "f": pa.array(n.astype(np.int64)), "proposed": pa.array(known),
                 })
+                # In small batches, which is all that Spark then has to hold of them.
+                for k in range(0, len(n), BATCH_ROWS):
+                    yield found.slice(k, BATCH_ROWS)
 
     parts = rows.mapInArrow(count, "lang string, size int, phrase binary, f bigint, proposed boolean")
     return parts.groupBy("lang", "size", F.col("phrase").cast("string").alias("phrase")).agg(

@@ -40,13 +40,13 @@ def word_hashes(words: pa.Array) -> np.ndarray:
     return mixed(sums[starts + sizes] - sums[starts])
 
 
-def byte_slices(batch: pa.RecordBatch, column: int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """``batch`` in parts of about ``size`` bytes of the binary ``column``."""
+def byte_slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of about ``SLICE_BYTES`` of the binary ``column``."""
     ends = _offsets(batch.column(column))[1:]
     at = 0
     while at < batch.num_rows:
         before = ends[at - 1] if at else _offsets(batch.column(column))[0]
-        rows = max(1, int(np.searchsorted(ends, before + size, "right")) - at)
+        rows = max(1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")) - at)
         yield batch.slice(at, rows)
         at += rows
 
