@@ -46,11 +46,14 @@ LEAST_COUNT = 30
 COVERED_PERCENT = 80
 #: Phrases reported for each language.
 TOP = 2000
-#: Share of the texts that proposes phrases, and the part of the count expected there that is enough.
-SAMPLE, LENIENCE = 0.1, 0.7
+#: Share of the texts that proposes phrases.
+SAMPLE = 0.1
+#: A proposal needs so many times the count expected in the sample. A wrong one costs memory in
+#: the first pass, by the longer phrases that are counted for it; a missing one is found later.
+CAUTION = 1.5
 FILTER_BITS = 1 << 26
-#: Phrases that a task passes on at a time.
-BATCH_ROWS = 20_000
+#: Phrases that a task passes on at a time, and bytes of text that it counts together.
+BATCH_ROWS, TASK_BYTES = 20_000, 1_500_000
 SPACES, BREAKS = b" \t", b".,;:!?\n\v\f\r"
 #: A score is twice the share that a phrase has in its parts' occurrences, in millionths.
 SCALE = 2_000_000
@@ -138,7 +141,7 @@ def _counts(rows: DataFrame, filters: Broadcast, longest: int) -> DataFrame:
     """``(lang, size, phrase, f, proposed)`` over all rows, by ``count_phrases``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for b in batches for part in byte_slices(b, 1)):
+        for batch in (part for b in batches for part in byte_slices(b, 1, TASK_BYTES)):
             languages = batch.column(0)
             for size, texts, phrases, n, known in count_phrases(batch.column(1), languages, *filters.value, longest):
                 found = pa.RecordBatch.from_pydict({
@@ -208,7 +211,7 @@ def frequent_phrases(
         F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).cast("binary").alias("text")
     ).where("text IS NOT NULL")
     drawn = materialize(rows.sample(sample, seed=12), "phrases")
-    _, proposed = _frequent(drawn, PhraseFilter(), max(2.0, least * sample * LENIENCE), longest - 1)
+    _, proposed = _frequent(drawn, PhraseFilter(), max(2.0, least * sample * CAUTION), longest - 1)
     return _frequent(rows, proposed, least, longest)[0]
 
 
