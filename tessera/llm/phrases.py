@@ -142,6 +142,7 @@ def _counts(rows: DataFrame, filters: Broadcast, longest: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in byte_slices(b, 1, TASK_BYTES)):
+            pa.default_memory_pool().release_unused()  # what earlier parts took
             languages = batch.column(0)
             for size, texts, phrases, n, known in count_phrases(batch.column(1), languages, *filters.value, longest):
                 found = pa.RecordBatch.from_pydict({
