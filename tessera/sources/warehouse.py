@@ -66,12 +66,17 @@ def _run_id(path: str) -> str:
 
 
 class Warehouse:
-    """Layered tables under one root folder (a shared, durable location)."""
+    """Layered tables under one root folder (a shared, durable location).
 
-    def __init__(self, spark: SparkSession, root: str, register: bool = True):
+    The catalog has a database for each layer. ``prefix`` begins their names, so that
+    several warehouses can share a catalog.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, register: bool = True, prefix: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
         self.register = register
+        self.prefix = prefix
 
     # -- paths ---------------------------------------------------------------
     def table_dir(self, layer: str, name: str) -> str:
@@ -220,16 +225,24 @@ class Warehouse:
             self._register(layer, name)
         return path
 
+    def catalog_name(self, layer: str, name: str) -> str:
+        """The name under which any session of the catalog finds a table."""
+        return f"`{self.prefix}{layer}`.`{name}`"
+
+    def store_view(self, layer: str, name: str, query: str) -> None:
+        """Store a view in the catalog, for every session; others never meet a moment without it."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.prefix}{layer}` LOCATION '{self.root}/{layer}'")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(layer, name)} AS {query}")
+
     def _register(self, layer: str, name: str) -> None:
         """Point the catalog's view of a table at its current contents."""
         spark = self.spark
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
         parts = [f"SELECT * FROM parquet.`{self.current_path(layer, name)}`"]
         if increments := self.committed_increments(layer, name):
             folders = ",".join(p.rsplit("/", 1)[-1] for p in increments)
             columns = ", ".join(f"`{c}`" for c in spark.read.parquet(self.current_path(layer, name)).columns)
             parts.append(f"SELECT {columns} FROM parquet.`{self.table_dir(layer, name)}/{{{folders}}}`")
-        spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS {' UNION ALL '.join(parts)}")
+        self.store_view(layer, name, " UNION ALL ".join(parts))
 
     # -- reads ---------------------------------------------------------------
     def read(self, layer: str, name: str) -> DataFrame:
