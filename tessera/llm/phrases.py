@@ -69,14 +69,15 @@ class PhraseFilter:
     def __init__(self, bits: np.ndarray | None = None):
         self.bits = np.zeros(FILTER_BITS // 64, np.uint64) if bits is None else bits
 
+    def _set(self, places: np.ndarray) -> np.ndarray:
+        at = places & np.uint64(FILTER_BITS - 1)
+        return (self.bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+
     def holds(self, hashes: np.ndarray) -> np.ndarray:
         """Whether both bits of each hash are set."""
-        found = np.zeros(len(hashes), bool)
-        left = np.arange(len(hashes))
-        for shift in (0, 32):
-            at = (hashes[left] >> np.uint64(shift)) & np.uint64(FILTER_BITS - 1)
-            left = left[(self.bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1]
-        found[left] = True
+        found = self._set(hashes)
+        left = np.flatnonzero(found)
+        found[left] = self._set(hashes[left] >> np.uint64(32))
         return found
 
     def __getstate__(self) -> bytes:
@@ -124,7 +125,9 @@ def count_phrases(
         if size < longest:
             now[border] = proposed.holds(runs[border])
             if counted is not None:
-                before[border[old]] = counted.holds(runs[border[old]])
+                # Only proposed phrases can be parts of longer ones.
+                known = border[old & now[border]]
+                before[known] = counted.holds(runs[known])
         if not len(chosen):
             continue
         _, first, group, n = np.unique(runs[chosen], return_index=True, return_inverse=True, return_counts=True)
