@@ -7,13 +7,19 @@ deadline among the released blocks meets all of them, so at any slot a source is
 less than one block away from its target share.
 
 The weights are kept exactly however long the data is, as every block has a release
-and deadline of its own. The driver works through one small entry per block, not
-per document; documents find their block's slot by a join. A source that ends early
-leaves its slots to blocks already released, or empty, and the others keep their
-proportions. Every document is kept.
+and deadline of its own. Blocks grow with the data, so that there are at most about
+``MOST_BLOCKS`` and one small entry for each fits the driver; documents find their
+block's slot by a join. A source that ends early leaves its slots to blocks already
+released, or empty, and the others keep their proportions. Every document is kept.
+
+Documents stay whole. One that runs past the end of its block takes up the room of
+the blocks behind it, whose slots stay as short or empty as that leaves them. So by
+text length a source is less than one block behind its share, and ahead of it by less
+than one block and one text.
 
 Nulls and odd rows: documents without a source form a source of their own; null
-and empty texts take no room in a block. Repeated rows are kept, side by side.
+and empty texts take no room in a block. Documents without an id take their place in
+the random order from their text and source. Repeated rows are kept, side by side.
 """
 
 from __future__ import annotations
@@ -23,14 +29,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import read_table
 from tessera.session import materialize
 
-#: Characters of one block.
+#: Least characters of one block.
 BLOCK_CHARS = 100_000
+#: Full blocks of all sources together, at most; scheduling them takes a few seconds.
+MOST_BLOCKS = 1_000_000
 #: Weights follow the sources' text lengths to this power: below 1, small sources gain.
 TEMPERATURE = 0.5
 #: Documents in one bucket of the random order, about.
@@ -64,11 +72,18 @@ def schedule(weights: list[float], blocks: list[int]) -> Iterator[tuple[int, int
             heapq.heappush(coming, ((block + 1) * whole // parts[source], source, block + 1))
 
 
+def _draw(id_col: str, source_col: str, text_col: str) -> Column:
+    """A document's place in the random order: from its id, or without one from what it holds."""
+    held = F.when(F.col(id_col).isNull(), F.xxhash64(text_col, source_col))
+    return F.xxhash64(id_col, held, F.lit("mix"))
+
+
 def mixed_order(
     documents: DataFrame, weights: dict[str, float] | None = None, id_col: str = "doc_id",
     source_col: str = "source", text_col: str = "text", block_chars: int = BLOCK_CHARS,
+    most_blocks: int = MOST_BLOCKS,
 ) -> DataFrame:
-    """``(id_col, mix_source, block, slot, place)``: slot by slot, and by place within one.
+    """``(id_col, mix_source, block, slot, place, draw)``: slot by slot, and by place within one.
 
     By default every source has a weight of its own, from its size. ``weights`` maps
     sources to other target weights; sources it doesn't name are then mixed as one
@@ -80,7 +95,7 @@ def mixed_order(
     rows = materialize(
         documents.select(
             F.col(id_col).alias("id"), name.alias("source"), length.alias("size"),
-            F.xxhash64(id_col, F.lit("mix")).alias("draw"),
+            _draw(id_col, source_col, text_col).alias("draw"),
         ),
         "mix",
     )
@@ -93,6 +108,7 @@ def mixed_order(
     if weights is None:
         weights = {s: max(1, n) ** TEMPERATURE for s, n in lengths.items()}
     names, least = sorted(lengths), min(weights.values(), default=1.0)
+    block_chars = max(block_chars, -(-sum(lengths.values()) // most_blocks))
     # An empty text behind a source's last full block begins one more.
     turns = np.fromiter(
         schedule([weights.get(s, least) for s in names], [lengths[s] // block_chars + 1 for s in names]),
@@ -113,19 +129,22 @@ def mixed_order(
     within = Window.partitionBy("mix_source", "bucket").orderBy("draw", "id", "size")
     start = F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     placed = mixed.withColumn("start", start).join(offsets, ["mix_source", "bucket"]).select(
-        "id", "mix_source", (F.col("before") + F.col("start")).alias("start"),
+        "id", "draw", "mix_source", (F.col("before") + F.col("start")).alias("start"),
     ).select("*", F.floor(F.col("start") / block_chars).alias("block"))
     return placed.join(table, ["mix_source", "block"]).select(
         F.col("id").alias(id_col), F.regexp_replace("mix_source", "^s:", "").alias("mix_source"),
-        "block", "slot", (F.col("start") % block_chars).alias("place"),
+        "block", "slot", (F.col("start") % block_chars).alias("place"), "draw",
     )
 
 
 def in_mixed_order(documents: DataFrame) -> DataFrame:
     """``documents`` sorted so that its rows, read in order, follow the target weights."""
-    first = mixed_order(documents).groupBy("doc_id").agg(F.min(F.struct("slot", "place")).alias("_at"))
-    columns = [F.col(f"`{c}`") for c in documents.columns]
-    return documents.join(first, "doc_id", "left").orderBy("_at", "doc_id").select(*columns)
+    first = mixed_order(documents).groupBy("draw").agg(F.min(F.struct("slot", "place")).alias("at"))
+    rows = documents.select(
+        F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"),
+        _draw("doc_id", "source", "text").alias("draw"),
+    )
+    return rows.join(first, "draw").orderBy("at", "row.doc_id").select("row.*")
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -345,6 +345,36 @@ def test_mixed_order_keeps_every_document(spark):
     assert mixing.mixed_order(docs.limit(0)).count() == 0
 
 
+def test_long_texts_keep_their_source_near_its_share(spark):
+    sizes = {"a": [30, 950, 10, 0, 2500, 40], "b": [100], "c": [399, 401]}
+    rows = [(i, "x" * sizes[s][i % len(sizes[s])], None, s, 0) for s in sizes for i in range(ord(s), 1200, 3)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    weights, total = {"a": 5.0, "b": 1.0, "c": 2.0}, 8.0
+    placed = mixing.mixed_order(docs, weights, block_chars=500).join(
+        docs.select("doc_id", F.length("text").alias("size")), "doc_id").collect()
+    ends = min(max(r.slot for r in placed if r.mix_source == s) for s in sizes)
+    assert len(placed) == len(rows) and ends > 40
+    for slot in range(ends):
+        for source, weight in weights.items():
+            given = sum(r.size for r in placed if r.mix_source == source and r.slot < slot)
+            assert -500 <= given - slot * 500 * weight / total <= 500 + max(sizes[source])
+
+
+def test_blocks_grow_with_the_data(spark):
+    docs = spark.createDataFrame([(i, "x" * 100, "en", f"s{i % 2}", 0) for i in range(2000)], SCHEMA)
+    placed = mixing.mixed_order(docs, block_chars=100, most_blocks=50)
+    assert placed.count() == 2000 and placed.select("slot").distinct().count() == 50
+
+
+def test_documents_without_id_are_mixed_like_others(spark):
+    rows = [(None if i % 2 else i, f"text {i} " * 20, "en", f"s{i % 3}", 0, i) for i in range(1200)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", slot int")  # a column named like one of the order
+    assert mixing.mixed_order(docs).select("draw").distinct().count() == 1200
+    mixed = mixing.in_mixed_order(docs).collect()
+    assert sorted(r.slot for r in mixed) == list(range(1200))
+    assert 200 < sum(r.doc_id is None for r in mixed[:600]) < 400
+
+
 def test_small_sources_keep_their_own_weights(spark):
     rows = [(i, "x" * 100, "en", f"small{i}" if i < 2500 else "big", 0) for i in range(5000)]
     placed = mixing.mixed_order(spark.createDataFrame(rows, SCHEMA), block_chars=100).collect()
