@@ -6,9 +6,11 @@ a letter, a digit nor beyond ASCII counted as a gap between words. Every run of
 item) becomes a pattern of one Aho-Corasick automaton, which reads each document
 once. Matches are mapped back to byte offsets of the original text.
 
-The benchmark is read in blocks of at most ``BLOCK_WORDS`` words, so the
-automaton's memory is bounded whatever the size of the benchmark; each batch of
-documents is scanned once per block.
+A benchmark of up to ``BLOCK_WORDS`` words is one automaton, which each worker process
+builds once and keeps for all its tasks. A longer benchmark would outgrow a worker's
+memory. It is cut into blocks of that many words with an automaton each; a worker
+holds one at a time and scans each batch of documents once per block, with the same
+results.
 
 Nulls and odd rows: a null or wordless text has no words and no hits; an item
 without words has no pattern; the words of an item without an id still count as
@@ -19,12 +21,13 @@ is listed once. Repeated documents each get their own row.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +79,18 @@ def build_automaton(items: list[tuple[str | None, bytes]], window: int) -> ahoco
     return automaton
 
 
+#: The automaton this worker process used last, by the name of its block.
+_kept: dict[str, ahocorasick.Automaton] = {}
+
+
+def _kept_automaton(name: str, block: Broadcast, window: int) -> ahocorasick.Automaton:
+    """The automaton of ``block``, built only if the process doesn't hold it yet."""
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = build_automaton(block.value, window)
+    return _kept[name]
+
+
 def _word_offsets(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     inside = np.frombuffer(text.translate(_NORMAL), np.uint8) != 32
     edges = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False])).astype(np.int8)))
@@ -144,24 +159,22 @@ def benchmark_matches(
         spark.sparkContext.broadcast(block)
         for block in _blocks(benchmark, item_id_col, item_text_col)
     ]
+    name = uuid.uuid4().hex
     documents = documents.drop("matches")
     at = documents.columns.index(text_col)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        @lru_cache(maxsize=1)
-        def automaton(k: int) -> ahocorasick.Automaton:
-            return build_automaton(blocks[k].value, window)
-
         for batch in batches:
             texts = batch.column(at).cast(pa.binary())
             runs: list[list] = [[] for _ in range(len(texts))]
             ids: list[set] = [set() for _ in range(len(texts))]
             words = [0] * len(texts)
-            for k in range(len(blocks)):
+            for k, block in enumerate(blocks):
+                automaton = _kept_automaton(f"{name}-{k}", block, window)
                 for i, text in enumerate(texts):
                     normal = normalise(text.as_py() or b"")
                     words[i] = max(0, normal.count(" ") - 1)
-                    new, owners = _hits(automaton(k), normal)
+                    new, owners = _hits(automaton, normal)
                     runs[i] += new
                     ids[i] |= owners
             out = []
@@ -185,7 +198,6 @@ def benchmark_matches(
     return documents.mapInArrow(scan, schema.schema)
 
 
-
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark item occurs, with their own columns."""
     return benchmark_matches(documents, benchmark).where("matches.n_hit = 0").select(
