@@ -4,6 +4,12 @@
 documents that its predecessor kept and the folder of the source tables, and
 returns what goes on. Between stages documents are written as Parquet and read
 again, so each stage starts from files and a lost executor costs one stage at most.
+
+Nulls and odd rows: documents without a letter are in no known language and go first.
+Of near-duplicates the smallest id stays, with all its rows, and so do documents without
+an id. The last stage stores them all, but returns one row for each different ``doc_id``
+and none for documents without one. Extra columns go along up to the last stage. Empty
+tables give an empty result.
 """
 
 from __future__ import annotations
