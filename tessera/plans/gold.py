@@ -183,7 +183,12 @@ def build_fact_sales(
     )
     if counts:
         with_both = counts.watch(with_both, ["product", "customer"])
-    return with_both.select(
+    return fact_columns(with_both, *product_columns, *customer_columns, *keep)
+
+
+def fact_columns(sales: DataFrame, *others: str) -> DataFrame:
+    """The fact's columns of sales lines that hold both surrogate keys, then ``others``."""
+    return sales.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("product_key"),
         F.col("customer_key"),
@@ -193,9 +198,7 @@ def build_fact_sales(
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
-        *product_columns,
-        *customer_columns,
-        *keep,
+        *others,
     )
 
 

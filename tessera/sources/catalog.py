@@ -50,11 +50,14 @@ class CatalogTables:
     def create(
         self, name: str, schema: T.StructType, text_limit: int | None = None,
         defaults: Mapping[str, str] | None = None, partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (), buckets: int = 1,
     ) -> None:
         """Declare an empty table.
 
         With ``text_limit`` text columns take that many characters at most.
-        ``defaults`` gives SQL expressions for columns that an insert leaves out.
+        ``defaults`` gives SQL expressions for columns that an insert leaves out. Rows equal
+        in ``bucket_by`` share one of ``buckets`` buckets, so joins on those columns needn't
+        shuffle the table.
         """
         limited = text_columns(schema) if text_limit else []
         columns = ", ".join(
@@ -63,7 +66,13 @@ class CatalogTables:
             for f in schema.fields
         )
         parted = f" PARTITIONED BY ({_quoted(partition_by)})" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE {self.full_name(name)} ({columns}) USING parquet{parted}")
+        bucketed = f" CLUSTERED BY ({_quoted(bucket_by)}) INTO {buckets} BUCKETS" if bucket_by else ""
+        self.spark.sql(f"CREATE TABLE {self.full_name(name)} ({columns}) USING parquet{parted}{bucketed}")
+
+    def buckets(self, name: str) -> int:
+        """How many buckets a table was declared with."""
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name(name)}")
+        return int(described.where("col_name = 'Num Buckets'").first().data_type)
 
     def set_default(self, name: str, column: str, value: str) -> None:
         """Change the default of later inserts; rows that are in keep what they have."""
