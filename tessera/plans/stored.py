@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ SALES = "crm_sales_details"
 REJECTS = "crm_sales_details_rejects"
 FACT = "fact_sales_by_year"
 LINE = ("file_name", "line_no")
+#: Loads that run side by side. A load is small, and most of its time is not spent on rows.
+LOADERS = 12
 
 
 # -- silver sales, load by load ---------------------------------------------------
@@ -35,16 +39,41 @@ def _load_days(lines: DataFrame) -> DataFrame:
     return files.join(again, "day", "left")
 
 
-def load_sales_by_day(tables: CatalogTables, lines: DataFrame, since: dt.date | None = None) -> None:
-    """Append each landing day's new sales lines to silver sales, in order of the days.
+def _loaded_by_day(spark: SparkSession, accepted: DataFrame, schema: T.StructType) -> DataFrame:
+    """The cleaned rows of each load, with the audit value that its insert gave them.
 
     Inserts leave out the audit column. Its default is set to the load's time before each
-    load. A load replaces its own partition, so loading again from any day on (``since``)
-    gives the same table.
+    load. A default holds for a whole table, so each loader has a table of its own.
+    """
+    # One entry for each day.
+    days = [r.load_day for r in accepted.select("load_day").distinct().orderBy("load_day").collect()]
+    loaders = max(1, min(LOADERS, len(days)))
+    loads = CatalogTables.fresh(spark, "loads")
+    names = [f"loader_{i}" for i in range(loaders)]
+    for name in names:
+        loads.create(name, schema, defaults=AUDIT_DEFAULT, partition_by=["load_day"])
+
+    def load(i: int) -> None:
+        for day in days[i::loaders]:
+            loads.set_default(names[i], LOAD_TIME, f"TIMESTAMP_NTZ '{day + dt.timedelta(days=1)} 00:00:00'")
+            new = silver.clean_sales(accepted.where(F.col("load_day") == F.lit(day)), as_of=None)
+            loads.insert(new, names[i], partition={"load_day": f"DATE '{day}'"})
+
+    with ThreadPoolExecutor(loaders) as pool:
+        list(pool.map(load, range(loaders)))
+    return reduce(DataFrame.unionByName, [loads.read(name) for name in names])
+
+
+def load_sales_by_day(tables: CatalogTables, lines: DataFrame, since: dt.date | None = None) -> None:
+    """Append each landing day's new sales lines to silver sales, one load for each day.
+
+    A load replaces its own partition, so loading again from any day on (``since``) gives
+    the same table. Silver sales changes once all loads are complete.
     """
     day = T.StructField("load_day", T.DateType())
+    schema = T.StructType([*SILVER[SALES].fields, day])
     if not tables.exists(SALES):
-        tables.create(SALES, T.StructType([*SILVER[SALES].fields, day]), defaults=AUDIT_DEFAULT, partition_by=["load_day"])
+        tables.create(SALES, schema, defaults=AUDIT_DEFAULT, partition_by=["load_day"])
         columns = "file_name string, line_no int, line string, reason string, load_day date"
         tables.create(REJECTS, T.StructType.fromDDL(columns), partition_by=["load_day"])
     spark, path = tables.spark, scratch_path(tables.spark, "loads")
@@ -56,15 +85,9 @@ def load_sales_by_day(tables: CatalogTables, lines: DataFrame, since: dt.date |
     parsed = spark.read.schema(parsed.schema).parquet(path)
 
     rejected = parsed.where("reject_reason IS NOT NULL").withColumnRenamed("reject_reason", "reason")
-    tables.replace_partitions(rejected, REJECTS)
-    accepted = parsed.where("reject_reason IS NULL")
-    # One entry for each day.
-    for (load_day,) in accepted.select("load_day").distinct().orderBy("load_day").collect():
-        midnight = load_day + dt.timedelta(days=1)
-        tables.set_default(SALES, LOAD_TIME, f"TIMESTAMP_NTZ '{midnight} 00:00:00'")
-        new = silver.clean_sales(accepted.where(F.col("load_day") == F.lit(load_day)), as_of=None)
-        tables.insert(new, SALES, partition={"load_day": f"DATE '{load_day}'"})
-    tables.set_default(SALES, LOAD_TIME, AUDIT_DEFAULT[LOAD_TIME])
+    tables.replace_partitions(rejected.hint("rebalance", "load_day"), REJECTS)
+    loaded = _loaded_by_day(spark, parsed.where("reject_reason IS NULL"), schema)
+    tables.replace_partitions(loaded.hint("rebalance", "load_day"), SALES)
 
 
 def replay_landed_sales(spark: SparkSession, source_dir: str, tables: CatalogTables | None = None) -> DataFrame:

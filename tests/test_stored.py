@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import os
+import threading
 from collections import Counter, defaultdict
 
 import pytest
@@ -23,6 +24,10 @@ CATEGORY = SILVER["erp_px_cat_g1v2"]
 
 @pytest.fixture
 def tables(spark):
+    # Listings of a database also show the session's temporary views, which other tests may leave.
+    for view in spark.catalog.listTables():
+        if view.isTemporary:
+            spark.catalog.dropTempView(view.name)
     return CatalogTables.fresh(spark, "test")
 
 
@@ -192,3 +197,21 @@ def test_hot_keys_come_from_the_sketches_of_all_loads(spark, scratch):
         write(sketch, "silver", refresh.SALES_KEY_SKETCHES)
     assert refresh.stored_hot_keys(wh) == {"sls_prd_key": ["P"], "sls_cust_id": [7, 8]}
     assert refresh.stored_hot_keys(Warehouse(spark, f"{scratch}/other")) is None
+
+
+def test_loads_of_several_days_run_side_by_side(spark, tables, monkeypatch):
+    """Each load waits for another one to begin, which never happens if they run in turn."""
+    lines = [
+        (f"crm/sales_details_2024010{d}_0000001.csv", 2, dt.datetime(2024, 1, d, 9), f"SO{d},P,1,20240101,,,{d},1,{d}")
+        for d in range(1, 5)
+    ]
+    meeting, insert = threading.Barrier(2, timeout=60), CatalogTables.insert
+
+    def met(*args, **options):
+        meeting.wait()
+        return insert(*args, **options)
+
+    monkeypatch.setattr(CatalogTables, "insert", met)
+    stored.load_sales_by_day(tables, spark.createDataFrame(lines, "file_name string, line_no int, landed_at timestamp_ntz, line string"))
+    rows = tables.read(stored.SALES).select("sls_ord_num", "dwh_create_date").collect()
+    assert sorted(rows) == [(f"SO{d}", dt.datetime(2024, 1, d + 1)) for d in range(1, 5)]
