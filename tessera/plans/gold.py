@@ -2,10 +2,10 @@
 
 Dimensions are numbered with gap-free surrogate keys in a total order over
 their columns, so a run's keys are reproducible and identical rows are the
-only interchangeable ones. The fact looks up both keys with left joins; the
-join strategy is chosen at run time by adaptive execution from real sizes
-(broadcast of a small dimension, otherwise a sort-merge join whose skewed
-partitions, such as one wholesale customer's lines, are split).
+only interchangeable ones. The fact looks up both keys with left joins.
+Customers come first, while sales lines are narrow: if there are many, this join
+shuffles the sales. Products, of which there are far fewer, are then sent to every
+executor, so that sales are shuffled once at most.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from tessera.session import materialize
 
 # A category list is a few dozen rows; broadcast it only under this bound.
 CATEGORY_BROADCAST_ROWS = 100_000
+#: Products or product versions that are sent to every executor, at most (some 200 bytes each).
+BROADCAST_PRODUCTS = 1_000_000
 
 CUSTOMER_COLUMNS = [
     "customer_id", "customer_number", "firstname", "lastname", "country",
@@ -167,19 +169,19 @@ def build_fact_sales(
 ) -> DataFrame:
     """Every cleaned order line with the surrogate keys of its product and customer.
 
-    Both lookups split hot keys (best-selling products, the wholesale
+    Lookups that shuffle the sales split hot keys (best-selling products, the wholesale
     customer) over several partitions and scatter NULL keys. Attributes that a
     report needs come along in the same lookups, behind the fact's own columns, and
     so do the columns of ``sales`` named in ``keep``.
     """
     hot = hot or hot_sales_keys(sales)
-    with_product = _counted_lookup(
-        counts, "product", sales, dim_products, "sls_prd_key", "product_number", ["product_key", *product_columns],
-        hot_keys=hot["sls_prd_key"],
+    with_customer = _counted_lookup(
+        counts, "customer", sales, dim_customers, "sls_cust_id", "customer_id", ["customer_key", *customer_columns],
+        hot_keys=hot["sls_cust_id"],
     )
     with_both = _counted_lookup(
-        counts, "customer", with_product, dim_customers, "sls_cust_id", "customer_id", ["customer_key", *customer_columns],
-        hot_keys=hot["sls_cust_id"],
+        counts, "product", with_customer, dim_products, "sls_prd_key", "product_number", ["product_key", *product_columns],
+        hot_keys=hot["sls_prd_key"], broadcast_rows=BROADCAST_PRODUCTS,
     )
     if counts:
         with_both = counts.watch(with_both, ["product", "customer"])

@@ -68,7 +68,7 @@ def build_fact_point_in_time(sales: DataFrame, customers: DataFrame, products: D
     )
     found = left_lookup(
         found, products, "sls_prd_key", "product_number", ["product_version_key", "product_id"],
-        hot_keys=hot["sls_prd_key"], valid_on=valid_on,
+        hot_keys=hot["sls_prd_key"], valid_on=valid_on, broadcast_rows=gold.BROADCAST_PRODUCTS,
     )
     return found.select(
         F.col("sls_ord_num").alias("order_number"),

@@ -80,3 +80,23 @@ def test_sales_point_at_both_dimensions(silver):
     assert sorted(((r.order_number, r.product_key, r.customer_key, r.sales_amount) for r in fact.collect()), key=str) == [
         ("SO1", 2, 1, 100), ("SO1", 2, 2, 100), ("SO1", 2, 3, 100), ("SO2", 1, None, None), ("SO3", None, None, 5),
     ]
+
+
+def _shuffles(df) -> int:
+    """How often rows are shuffled by key if no table is small enough to be broadcast by itself."""
+    spark = df.sparkSession
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # A new DataFrame, as a plan is made only once.
+        return df.select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_sales_are_shuffled_for_customers_alone(spark, silver):
+    products = spark.createDataFrame([(1, "P1", "Tent")], "product_key long, product_number string, product_name string")
+    customers = spark.createDataFrame([(1, 10, "DE")], "customer_key long, customer_id long, country string")
+    fact = gold.build_fact_sales(silver["sales"], products, customers, ["product_name"], ["country"])
+    # The sales and the customers.
+    assert _shuffles(fact) == 2

@@ -340,3 +340,21 @@ def test_left_lookup_with_hot_and_null_keys(spark, split):
     )
     if split:
         assert "HOT" in hot
+
+
+@pytest.mark.parametrize("most", [6, 5])
+def test_left_lookup_in_a_small_table_leaves_rows_in_place(spark, most):
+    from tessera.operators.lookup import left_lookup
+
+    # Made-up rows with missing and repeated keys. The table has six rows.
+    left = spark.createDataFrame([(1, "A"), (2, "A"), (3, None), (4, "Z"), (5, "B")], "id long, k string")
+    right = spark.createDataFrame(
+        [("A", 1), ("A", 2), ("B", 3), (None, 4), ("C", 5), ("D", 6)], "rk string, v int"
+    )
+    got = left_lookup(left, right, "k", "rk", ["v"], hot_keys=["A"], broadcast_rows=most)
+    assert got.columns == ["id", "k", "v"]
+    assert sorted(got.fillna(-1, ["v"]).select("id", "v").collect()) == [
+        (1, 1), (1, 2), (2, 1), (2, 2), (3, -1), (4, -1), (5, 3)
+    ]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert ("strategy=broadcast" in plan) == (most == 6)
