@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from tessera.plans import gold
+from tessera.plans import checks, gold
 from tessera.schemas import SILVER
 
 DAY = dt.date(2024, 3, 1)
@@ -100,3 +100,8 @@ def test_sales_are_shuffled_for_customers_alone(spark, silver):
     fact = gold.build_fact_sales(silver["sales"], products, customers, ["product_name"], ["country"])
     # The sales and the customers.
     assert _shuffles(fact) == 2
+
+
+def test_unknown_keys_are_found_without_shuffling_sales(spark, silver):
+    products = spark.createDataFrame([("P1",)], "prd_key string")
+    assert _shuffles(checks.rejected_sales_reasons(silver["sales"], products, silver["customers"])) == 0

@@ -10,6 +10,7 @@ import pytest
 from conftest import data_dir, rows_of_spark
 from tessera.plans import customers, exports, landing, refresh, updates
 from tessera.schemas import BRONZE, CSV_EXPORT_LINES, SILVER
+from tessera.sources import extracts
 from tessera.sources.tables import read_extract_lines
 from tessera.sources.warehouse import Warehouse
 
@@ -129,3 +130,15 @@ def test_lines_of_unknown_exports_are_quarantined(spark, scratch):
     assert [(r.table_name, r.file_name, r.reason) for r in stored[exports.REJECTS].collect()] == [
         (None, "hr_staff_000.csv", "unknown_table")
     ]
+
+
+def test_landed_sales_lines_are_parsed_once(spark, scratch, sf, monkeypatch):
+    wh, _ = refresh.run_refresh(spark, sf, scratch)
+    parsed = []
+    parse = extracts.parse_sales_lines
+    monkeypatch.setattr(extracts, "parse_sales_lines", lambda lines: parsed.append(1) or parse(lines))
+    updates.load_landed_files(wh, read_extract_lines(spark, sf))
+    assert len(parsed) == 1
+    accepted, rejected = extracts.land_sales(read_extract_lines(spark, sf))
+    assert sorted(accepted.inputFiles()) == sorted(rejected.inputFiles())
+    assert not any(name.endswith("extract_lines.parquet") for name in accepted.inputFiles())
