@@ -76,8 +76,10 @@ def load_exports(wh: Warehouse, lines: DataFrame) -> dict[str, DataFrame]:
     tables = []
     for name, schema in BRONZE.items():
         own = lines.where(F.col("table_name") == name)
-        # Stored once, as both the accepted and the rejected lines are taken from it.
-        parsed = materialize(parse_export(own, schema), "export")
+        # Stored once, as both the accepted and the rejected lines are taken from it. Only
+        # the latter need their text.
+        text = F.when(F.col("reject_reason").isNotNull(), F.col("line"))
+        parsed = materialize(parse_export(own, schema).withColumn("line", text), "export")
         accepted = parsed.where((F.col("line_no") > 1) & F.col("reject_reason").isNull())
         tables.append((accepted, "bronze", name, schema))
         rejected = parsed.where(F.col("reject_reason").isNotNull()).select(
