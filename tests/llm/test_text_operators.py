@@ -289,6 +289,17 @@ def test_repeated_strings_equal_brute_force(spark, group_blocks):
     assert found == Counter(brute_strings(rows, 400))
 
 
+def test_monotonous_text_makes_few_blocks(spark):
+    one = prose(20, 60)
+    text = f"{one} {'word ' * 3000}{prose(21, 60)}".encode()
+    assert len(list(substring_dedup.block_ranks(text))) < 150
+    # Strings of many lengths again and again, alone and in several texts.
+    rows = [(i, one[:i % 7 * 20] + (one[:size] * 3000)[:1500 + i] + prose(i, 20))
+            for i, size in enumerate([1, 2, 5, 16, 90, 127, 128, 129, 200, 390, 5, 5, 90, 200, 128])]
+    got = substring_dedup.without_repeated_strings(documents(spark, rows)).collect()
+    assert Counter((*r[:4], bytes(r[4])) for r in got) == Counter(brute_strings(rows, 400))
+
+
 def test_repeated_passages_stay_once(spark):
     passage = prose(9, 60)
     rows = [(1, f"{prose(10, 40)}. {passage}"), (2, f"{prose(11, 40)}. {passage}\n{prose(12, 20)}"), (3, None),
